@@ -190,3 +190,33 @@ def validate_profiles(profiles: DataFrame, roots: DataFrame) -> DataFrame:
         F.explode(F.array(*[F.when(cond, F.lit(name)) for name, cond in checks.items()]))
         .alias("problem"))
     return flagged.filter(F.col("problem").isNotNull())
+
+
+def processed_without_upload(entries: DataFrame, blobs: DataFrame, rules: DataFrame,
+                             ledger: DataFrame) -> DataFrame:
+    """Archived folders whose resolved id is not recorded as uploaded.
+
+    Archived folders are the direct children of a root's ``processed``
+    folder. Their id comes from the root's metadata files, read at
+    ``{archived_path}/{metadata file}``, else the folder name.
+    """
+    archived = (entries
+                .filter((F.col("folder") == ARCHIVE_FOLDER) & F.col("is_dir")
+                        & (F.col("relative_path") != "") & ~F.col("relative_path").contains("/"))
+                .select("root", F.concat_ws("/", "session_path", "relative_path")
+                        .alias("archived_path"), F.col("relative_path").alias("name"))
+                .distinct())
+    with_rules = archived.join(rules.select("root", "profile", "metadata_files"), "root", "left")
+    keys = ["archived_path", "profile"]
+    targets = (with_rules.filter(F.col("profile").isNotNull())
+               .select(*keys, F.posexplode("metadata_files").alias("pos", "blob_relative_path"))
+               .withColumn("blob_session_path", F.col("archived_path")))
+    found = first_metadata_ids(targets, blobs, rules, keys)
+    resolved = (with_rules.join(found, keys, "left")
+                .groupBy("archived_path")
+                .agg(F.min(F.coalesce(F.col("hit.meta_id"), F.col("name"))).alias("session_id")))
+    uploaded = ledger.filter(F.col("status") == "uploaded").select("session_id")
+    statuses = ledger.select("session_id", F.col("status").alias("ledger_status"))
+    return (resolved.join(uploaded, "session_id", "left_anti")
+            .join(statuses, "session_id", "left")
+            .select("archived_path", "session_id", "ledger_status"))

@@ -55,3 +55,8 @@ def append_new(df: DataFrame, path: str, keys: list[str], batch_column: str,
 def write_quarantine(rows: DataFrame, path: str) -> None:
     """Replace the quarantine table at ``path`` with ``rows`` (each with a reason)."""
     rows.write.mode("overwrite").parquet(path)
+
+
+def write_table(df: DataFrame, path: str) -> None:
+    """Replace the Parquet table at ``path`` with ``df`` in one write."""
+    df.write.mode("overwrite").parquet(path)

@@ -13,8 +13,8 @@ import pytest
 
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
-from folderflow.schemas import TABLES  # noqa: E402
-from folderflow.session import build_session  # noqa: E402
+from folderflow.schemas import TABLES
+from folderflow.session import build_session
 
 
 def data_root() -> str:
