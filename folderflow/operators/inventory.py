@@ -17,11 +17,15 @@ from folderflow.functions.globs import matches
 from folderflow.schemas import ARCHIVE_FOLDER
 from folderflow.session import broadcast_if_small
 
-EPOCH = F.lit("1970-01-01 00:00:00").cast("timestamp")
 SESSION_KEYS = ["session_path", "profile"]
 FILE_KEYS = ["session_path", "profile", "relative_path"]
 
 
+def epoch() -> F.Column:
+    """1970-01-01 00:00:00 UTC, the newest mtime of a folder without files."""
+    return F.timestamp_micros(F.lit(0))
+
+
 def entries_with_rules(entries: DataFrame, rules: DataFrame) -> DataFrame:
     """Entries below a root's child folders that may be sessions, with the rule columns.
 
@@ -92,7 +96,7 @@ def fingerprints(files: DataFrame, sessions: DataFrame) -> DataFrame:
             .select(*SESSION_KEYS,
                     F.coalesce("file_count", F.lit(0)).cast("long").alias("file_count"),
                     F.coalesce("total_size", F.lit(0)).cast("long").alias("total_size"),
-                    F.coalesce("max_mtime", EPOCH).alias("max_mtime")))
+                    F.coalesce("max_mtime", epoch()).alias("max_mtime")))
 
 
 def snapshot_sessions(files: DataFrame, sessions: DataFrame, now) -> DataFrame:
