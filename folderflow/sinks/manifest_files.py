@@ -62,8 +62,15 @@ def _writer(target: str):
             names = []
             for row in pdf.to_dict("records"):
                 name = file_name(row["session_id"], row["manifest_hash"])
+                parts = name.split("/")
+                if name.startswith("/") or ".." in parts:
+                    # An id that would leave the target folder is not written.
+                    names.append(None)
+                    continue
                 final = f"{base}/{name}"
-                staging = f"{base}/.{name}.{uuid.uuid4().hex}.tmp"
+                parent = final.rsplit("/", 1)[0]
+                filesystem.create_dir(parent, recursive=True)
+                staging = f"{parent}/.{parts[-1]}.{uuid.uuid4().hex}.tmp"
                 with filesystem.open_output_stream(staging) as out:
                     out.write(manifest_document(row).encode("utf-8"))
                 filesystem.move(staging, final)

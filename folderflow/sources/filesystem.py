@@ -37,13 +37,19 @@ _CHILD = T.StructType([
 _ENTRY_COLUMNS = [f.name for f in FS_ENTRIES.fields]
 
 
+def os_error_text(exc: OSError) -> str:
+    """``Kind: [Errno n] message``, without the path, as listings record errors."""
+    if exc.errno is None:
+        return f"{type(exc).__name__}: {exc}"
+    return f"{type(exc).__name__}: [Errno {exc.errno}] {exc.strerror}"
+
+
 def _stat_row(path: str) -> tuple[bool | None, int | None, int | None, str | None]:
     try:
         st = os.stat(path)
     except OSError as exc:
-        return None, None, None, f"{type(exc).__name__}: {exc.strerror or exc}"
-    is_dir = stat.S_ISDIR(st.st_mode)
-    return is_dir, (0 if is_dir else st.st_size), st.st_mtime_ns // 1000, None
+        return None, None, None, os_error_text(exc)
+    return stat.S_ISDIR(st.st_mode), st.st_size, st.st_mtime_ns // 1000, None
 
 
 def _list_children(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -55,7 +61,7 @@ def _list_children(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 names = sorted(os.listdir(base))
             except OSError as exc:
                 rows.append((root, None, None, None, None,
-                             f"{type(exc).__name__}: {exc.strerror or exc}"))
+                             os_error_text(exc)))
                 continue
             for name in names:
                 is_dir, size, mtime, error = _stat_row(os.path.join(base, name))
@@ -94,7 +100,7 @@ def _walk_folders(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 except OSError as exc:
                     rows.append((rec.root, rec.folder, session_path, rel_dir,
                                  os.path.basename(rel_dir), True, None, None,
-                                 f"{type(exc).__name__}: {exc.strerror or exc}"))
+                                 os_error_text(exc)))
                     continue
                 for name in names:
                     rel = f"{rel_dir}/{name}" if rel_dir else name
@@ -114,8 +120,8 @@ def list_entries(roots: DataFrame, partitions: int | None = None) -> DataFrame:
     """Recursive listing of every root in the ``root`` column of ``roots``.
 
     One row per child of a root (``relative_path = ''``) and per file or
-    directory below it, with POSIX relative path, base name, size (0 for
-    directories), mtime in microseconds and an error text for entries that
+    directory below it, with POSIX relative path, base name, size (as ``stat``
+    reports it, also for directories), mtime in microseconds and an error text for entries that
     could not be read. Empty files, hidden and ``_`` names are kept. A root
     that cannot be listed gives one row with only ``root`` and ``error``.
     Roots are listed as given (repeats are listed once).
@@ -170,7 +176,7 @@ def _checksum(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 rows.append((rec.session_path, rec.relative_path, size, digest, None))
             except OSError as exc:
                 rows.append((rec.session_path, rec.relative_path, None, None,
-                             f"{type(exc).__name__}: {exc.strerror or exc}"))
+                             os_error_text(exc)))
         yield pd.DataFrame(rows, columns=_SUMS.fieldNames())
 
 
@@ -184,3 +190,31 @@ def checksum_paths(files: DataFrame, partitions: int | None = None) -> DataFrame
     return (files.select("session_path", "relative_path")
             .repartition(n, "session_path", "relative_path")
             .mapInPandas(_checksum, _SUMS))
+
+
+_BLOBS = T.StructType([
+    T.StructField("session_path", T.StringType()),
+    T.StructField("relative_path", T.StringType()),
+    T.StructField("content", T.BinaryType()),
+])
+
+
+def _read_files(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for pdf in batches:
+        rows = []
+        for rec in pdf.itertuples(index=False):
+            try:
+                with open(os.path.join(rec.session_path, rec.relative_path), "rb") as f:
+                    rows.append((rec.session_path, rec.relative_path, f.read()))
+            except OSError:
+                continue
+        yield pd.DataFrame(rows, columns=_BLOBS.fieldNames())
+
+
+def read_blobs(files: DataFrame) -> DataFrame:
+    """Whole bytes of the listed files (session_path, relative_path), as a blob table.
+
+    Meant for small files such as metadata; unreadable files are left out,
+    so the session falls back to its folder name.
+    """
+    return files.select("session_path", "relative_path").distinct().mapInPandas(_read_files, _BLOBS)
