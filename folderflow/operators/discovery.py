@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from folderflow.functions.globs import glob_regexes_udf, globs_regex_udf, matches
 from folderflow.functions.metadata import session_id_from_metadata
 from folderflow.schemas import ARCHIVE_FOLDER
-from folderflow.session import broadcast_if_small
+from folderflow.session import broadcast_if_small, materialize
 
 RULE_LISTS = ["required_markers", "ignore_patterns", "metadata_files"]
 
@@ -44,14 +44,15 @@ def session_rules(roots: DataFrame, profiles: DataFrame) -> DataFrame:
     """attach_profiles plus the ignore globs compiled to regexes.
 
     ``ignore_regex`` matches when any pattern matches; ``ignore_regexes`` holds
-    one regex per pattern, in profile order. The table is tiny and broadcast.
+    one regex per pattern, in profile order. The table is tiny: it is
+    materialized once, so the glob translation runs once per job, and broadcast.
     """
     rules = attach_profiles(roots, profiles).select(
         "*",
         globs_regex_udf("ignore_patterns").alias("ignore_regex"),
         glob_regexes_udf("ignore_patterns").alias("ignore_regexes"),
     )
-    return broadcast_if_small(rules)
+    return broadcast_if_small(materialize(rules))
 
 
 def filter_session_dirs(entries: DataFrame, rules: DataFrame) -> DataFrame:
@@ -112,8 +113,8 @@ def resolve_session_ids(sessions: DataFrame, blobs: DataFrame, rules: DataFrame)
         *keys, F.posexplode("metadata_files").alias("pos", "blob_relative_path")
     ).withColumn("blob_session_path", F.col("session_path"))
     found = first_metadata_ids(targets, blobs, rules, keys)
-    return (sessions.select(*keys, "folder").distinct()
-            .join(found, keys, "left")
+    folders = sessions.groupBy(*keys).agg(F.min("folder").alias("folder"))
+    return (folders.join(found, keys, "left")
             .select(*keys,
                     F.coalesce(F.col("hit.meta_id"), F.col("folder")).alias("session_id"),
                     F.col("hit.blob_relative_path").alias("source")))

@@ -26,24 +26,31 @@ def epoch() -> F.Column:
     return F.timestamp_micros(F.lit(0))
 
 
-def entries_with_rules(entries: DataFrame, rules: DataFrame) -> DataFrame:
-    """Entries below a root's child folders that may be sessions, with the rule columns.
+def session_file_rules(sessions: DataFrame) -> DataFrame:
+    """One row per (session_path, profile) with the ignore rules its files obey."""
+    return (sessions.select(*SESSION_KEYS, "ignore_patterns", "ignore_regex", "ignore_regexes")
+            .dropDuplicates(SESSION_KEYS))
 
-    The folder check is the one of filter_session_dirs; a semi-join with the
-    session list later confirms that the folder itself is a readable directory.
+
+def entries_with_rules(entries: DataFrame, sessions: DataFrame) -> DataFrame:
+    """Entries below each session folder, once per profile judging that folder.
+
+    Entries attach to sessions by ``session_path``. The session side has one
+    row per folder and profile; the join shuffles on ``session_path``, and
+    AQE broadcasts the session side at run time when it is small and splits
+    the partition of a very large folder when it is skewed.
     """
-    keep = (F.col("folder") != ARCHIVE_FOLDER) & ~matches(F.col("folder"), F.col("ignore_regex"))
     return (entries.filter(F.col("relative_path") != "")
-            .join(rules, "root").filter(keep))
+            .join(session_file_rules(sessions), "session_path"))
 
 
-def readable_files(entries: DataFrame, rules: DataFrame) -> DataFrame:
-    """One row per readable file (not a directory, no error) of each candidate folder.
+def readable_files(entries: DataFrame, sessions: DataFrame) -> DataFrame:
+    """One row per readable file (not a directory, no error) of each session folder.
 
     Repeated listings of a path collapse into one row; if they disagree, the
     largest size and latest mtime are kept.
     """
-    rows = entries_with_rules(entries, rules).filter(
+    rows = entries_with_rules(entries, sessions).filter(
         (F.col("is_dir") == F.lit(False)) & F.col("error").isNull())
     return (rows.groupBy(*FILE_KEYS)
             .agg(F.max("name").alias("name"), F.max("size").alias("size"),
@@ -128,9 +135,9 @@ def check_markers(entries: DataFrame, sessions: DataFrame, rules: DataFrame) ->
             .withColumn("markers_ok", F.size("missing") == 0))
 
 
-def session_inventory_summary(entries: DataFrame, rules: DataFrame, sessions: DataFrame) -> DataFrame:
+def session_inventory_summary(entries: DataFrame, sessions: DataFrame) -> DataFrame:
     """Per session: readable files, directories, ignored files, unreadable rows, bytes."""
-    rows = entries_with_rules(entries, rules).select(
+    rows = entries_with_rules(entries, sessions).select(
         *FILE_KEYS, "name", "is_dir", "size", "mtime", "error", "ignore_regex").distinct()
     readable_file = (F.col("is_dir") == F.lit(False)) & F.col("error").isNull()
     ignored = matches(F.col("name"), F.col("ignore_regex")) | matches(

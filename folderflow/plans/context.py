@@ -8,6 +8,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from folderflow.operators import discovery, inventory
+from folderflow.session import materialize
 from folderflow.sources.tables import read_table
 
 # Default evaluation time of jobs that take ``now``: just after the period
@@ -39,11 +40,12 @@ class Tables:
 
     @cached_property
     def sessions(self) -> DataFrame:
-        return discovery.sessions_with_rules(self.read("fs_entries"), self.rules)
+        """Session folders with their rules, written once: most jobs read them twice or more."""
+        return materialize(discovery.sessions_with_rules(self.read("fs_entries"), self.rules))
 
     @cached_property
     def files(self) -> DataFrame:
-        return inventory.readable_files(self.read("fs_entries"), self.rules)
+        return inventory.readable_files(self.read("fs_entries"), self.sessions)
 
     def candidates(self, now=DEFAULT_NOW) -> DataFrame:
         return discovery.discover_sessions(

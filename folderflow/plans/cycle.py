@@ -41,7 +41,7 @@ from folderflow.plans.context import DEFAULT_NOW, DEFAULT_PREFIX, Tables
 from folderflow.plans.manifests import DEFAULT_LAB_ID, DEFAULT_MACHINE_ID
 from folderflow.schemas import (FOLDER_SNAPSHOTS, LEDGER_CHANGES, MARKERS_PRESENT, STATUS_FAILED, STATUS_READY,
                                 STATUS_UPLOADED, STATUS_UPLOADING, STATUS_WAITING)
-from folderflow.session import fresh_dir
+from folderflow.session import fresh_dir, materialize
 from folderflow.sinks.tables import overwrite_partition, read_if_exists
 
 
@@ -84,9 +84,10 @@ def plan_cycle(entries: DataFrame, blobs: DataFrame, rules: DataFrame, current:
     observations, the manifests and manifest entries of the folders to
     publish, and the ledger changes of the deciding steps.
     """
-    sessions = discovery.sessions_with_rules(entries, rules)
-    files = inventory.readable_files(entries, rules)
-    ids = discovery.resolve_session_ids(sessions, blobs, rules)
+    # Each of these is read by several branches below: write it once.
+    sessions = materialize(discovery.sessions_with_rules(entries, rules))
+    files = materialize(inventory.readable_files(entries, sessions))
+    ids = materialize(discovery.resolve_session_ids(sessions, blobs, rules))
     keys = inventory.SESSION_KEYS
 
     owner = ids.groupBy("session_id").agg(F.min("session_path").alias("owner_path"))
@@ -115,6 +116,7 @@ def plan_cycle(entries: DataFrame, blobs: DataFrame, rules: DataFrame, current:
             ["session_path", "relative_path", "size", "modified_time"], "left")
     else:
         entry_rows = entry_rows.withColumn("sha256", F.lit(None).cast("string"))
+    entry_rows = materialize(entry_rows)
     hashes = manifests.stream_manifest_hashes(ids, entry_rows, settings.machine_id, settings.lab_id)
 
     plan = (routed.join(decisions, "session_path", "left")
@@ -129,9 +131,9 @@ def plan_cycle(entries: DataFrame, blobs: DataFrame, rules: DataFrame, current:
               .when(F.col("reason") != MARKERS_PRESENT, "wait")
               .when(F.col("unsafe").isNotNull(), "unsafe_id")
               .otherwise("publish"))
-    plan = plan.select("session_id", *keys, "existing_status", "route", "reason", "anchor_at",
-                       "manifest_hash", "file_count", "total_bytes", "unsafe",
-                       action.alias("action"))
+    plan = materialize(plan.select("session_id", *keys, "existing_status", "route", "reason",
+                                   "anchor_at", "manifest_hash", "file_count", "total_bytes",
+                                   "unsafe", action.alias("action")))
 
     to_publish = plan.filter(F.col("action") == "publish")
     built = manifests.build_manifests(
@@ -313,9 +315,9 @@ def run_cycle(spark: SparkSession, roots: DataFrame, profiles: DataFrame, store:
     s = settings or CycleSettings()
     stamp = _stamp(now)
     rules = discovery.session_rules(roots, profiles)
-    entries = list_entries(roots).checkpoint(eager=True)
-    files = inventory.readable_files(entries, rules)
+    entries = materialize(list_entries(roots))
     sessions = discovery.sessions_with_rules(entries, rules)
+    files = inventory.readable_files(entries, sessions)
     meta_names = sessions.select("session_path",
                                  F.explode("metadata_files").alias("relative_path")).distinct()
     blobs = read_blobs(files.join(meta_names, ["session_path", "relative_path"], "left_semi"))
@@ -333,7 +335,7 @@ def run_cycle(spark: SparkSession, roots: DataFrame, profiles: DataFrame, store:
     current = current.withColumn("status", F.when(F.col("status") == STATUS_UPLOADING,
                                                   STATUS_FAILED).otherwise(F.col("status")))
     out = plan_cycle(entries, blobs, rules, current, history, sums, now, s)
-    plan = out["plan"].checkpoint(eager=True)
+    plan = out["plan"]
     overwrite_partition(out["observed"], store.observations, "cycle", stamp)
 
     to_publish = plan.filter(F.col("action") == "publish")

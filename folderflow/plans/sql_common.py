@@ -64,8 +64,8 @@ meta_hit AS (
   GROUP BY ALL
 ),
 ids AS (
-  SELECT s.session_path, s.profile, s.root, s.folder,
+  SELECT s.session_path, s.profile, s.folder,
          coalesce(h.meta_id, s.folder) AS session_id, h.source
-  FROM (SELECT DISTINCT session_path, profile, root, folder FROM sessions) s
+  FROM (SELECT session_path, profile, min(folder) AS folder FROM sessions GROUP BY ALL) s
   LEFT JOIN meta_hit h ON h.session_path = s.session_path AND h.profile = s.profile
 )"""

@@ -90,6 +90,21 @@ def shared_dir(spark: SparkSession) -> str:
     return local
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the shared checkpoint folder and cut its lineage.
+
+    Used for intermediate tables that several branches of a job read (the
+    session list, the per-session file table, a cycle's plan), so the
+    listing is scanned and joined once, and a lost executor recomputes from
+    the checkpoint rather than from the start of the job.
+    """
+    spark = df.sparkSession
+    sc = spark.sparkContext
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(shared_dir(spark))
+    return df.checkpoint(eager=True)
+
+
 def fresh_dir(spark: SparkSession, label: str) -> str:
     """A new, unused folder under the shared folder for one run of a job."""
     path = os.path.join(shared_dir(spark), "folderflow", f"{label}-{uuid.uuid4().hex}")

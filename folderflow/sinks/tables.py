@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from folderflow.session import shared_dir
 
@@ -30,7 +31,7 @@ def read_if_exists(spark: SparkSession, path: str, schema) -> DataFrame:
     jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
     fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
     if fs.exists(jvm_path):
-        return spark.read.parquet(path)
+        return spark.read.schema(schema).parquet(path)
     return spark.createDataFrame([], schema)
 
 
@@ -42,14 +43,15 @@ def append_new(df: DataFrame, path: str, keys: list[str], batch_column: str,
     whole, so a retried batch cannot write twice. Returns the appended rows.
     """
     spark = df.sparkSession
-    existing = read_if_exists(spark, path, df.schema)
-    if batch_column in existing.columns:
-        existing = existing.filter(F.col(batch_column) != batch_value)
+    with_batch = StructType(df.schema.fields + [StructField(batch_column, StringType())])
+    existing = (read_if_exists(spark, path, with_batch)
+                .filter(F.col(batch_column) != batch_value))
     shared_dir(spark)
     # Materialise before writing: the table being appended to is also read.
     fresh = df.join(existing.select(*keys).distinct(), keys, "left_anti").checkpoint(eager=True)
     overwrite_partition(fresh, path, batch_column, batch_value)
-    return spark.read.parquet(path).filter(F.col(batch_column) == batch_value).drop(batch_column)
+    return (spark.read.schema(with_batch).parquet(path)
+            .filter(F.col(batch_column) == batch_value).drop(batch_column))
 
 
 def write_quarantine(rows: DataFrame, path: str) -> None:
