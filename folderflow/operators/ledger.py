@@ -138,16 +138,57 @@ def replay_ledger(changes: DataFrame) -> DataFrame:
                       "created_at", "updated_at", "uploaded_at")
 
 
-def ledger_status_history(changes: DataFrame) -> DataFrame:
-    """Status intervals per id: each change of status, valid until the next one."""
-    c = applicable_changes(changes).filter(F.col("op").isin("upsert", "status"))
-    by_seq = Window.partitionBy("session_id").orderBy("seq")
-    steps = (c.withColumn("prev_status", F.lag("status").over(by_seq))
-             .withColumn("rn", F.row_number().over(by_seq))
-             .filter((F.col("rn") == 1) | ~F.col("status").eqNullSafe(F.col("prev_status"))))
-    return steps.select(
-        "session_id", "seq", "status", F.col("changed_at").alias("valid_from"),
-        F.lead("changed_at").over(by_seq).alias("valid_to"))
+def seq_ranges(changes: DataFrame, n_ranges: int = 256) -> DataFrame:
+    """Adds ``bucket``: the position of ``seq`` among approximate global seq quantiles.
+
+    Cuts every id's history into ordered ranges of similar size, so a window
+    over one id's changes runs as many small scans instead of one task
+    holding a very busy id. The boundaries are one small row, joined back by
+    a constant key as a broadcast.
+    """
+    if n_ranges <= 1:
+        return changes.withColumn("bucket", F.lit(0))
+    probs = [i / n_ranges for i in range(1, n_ranges)]
+    bounds = (changes.agg(F.percentile_approx("seq", probs, 10_000).alias("bounds"))
+              .withColumn("_k", F.lit(1)))
+    bucket = F.size(F.filter(F.col("bounds"), lambda b: b <= F.col("seq")))
+    return (changes.withColumn("_k", F.lit(1))
+            .join(F.broadcast(bounds), "_k")
+            .withColumn("bucket", bucket)
+            .drop("_k", "bounds"))
+
+
+def ledger_status_history(changes: DataFrame, n_ranges: int = 256) -> DataFrame:
+    """Status intervals per id: each change of status, valid until the next one.
+
+    A two-level scan: each (id, seq range) is scanned on its own, and a
+    per-range summary carries the last status of the previous range and the
+    first kept change of the following ranges across range borders.
+    """
+    c = seq_ranges(applicable_changes(changes).filter(F.col("op").isin("upsert", "status")),
+                   n_ranges)
+    in_range = Window.partitionBy("session_id", "bucket").orderBy("seq")
+    by_range = Window.partitionBy("session_id").orderBy("bucket")
+    scanned = (c.withColumn("prev_in", F.lag("status").over(in_range))
+               .withColumn("rn", F.row_number().over(in_range)))
+    edges = (c.groupBy("session_id", "bucket")
+             .agg(F.max_by("status", "seq").alias("last_status"))
+             .withColumn("prev_last", F.lag("last_status").over(by_range))
+             .withColumn("first_range", F.row_number().over(by_range) == 1)
+             .drop("last_status"))
+    joined = scanned.join(edges, ["session_id", "bucket"])
+    prev = F.when(F.col("rn") == 1, F.col("prev_last")).otherwise(F.col("prev_in"))
+    starts_history = (F.col("rn") == 1) & F.col("first_range")
+    kept = joined.filter(starts_history | ~F.col("status").eqNullSafe(prev))
+    kept = kept.withColumn("next_in", F.lead("changed_at").over(in_range))
+    firsts = (kept.groupBy("session_id", "bucket")
+              .agg(F.min_by("changed_at", "seq").alias("first_at"))
+              .withColumn("next_range_first", F.first("first_at", ignorenulls=True).over(
+                  by_range.rowsBetween(1, Window.unboundedFollowing)))
+              .drop("first_at"))
+    return (kept.join(firsts, ["session_id", "bucket"])
+            .select("session_id", "seq", "status", F.col("changed_at").alias("valid_from"),
+                    F.coalesce("next_in", "next_range_first").alias("valid_to")))
 
 
 def validate_ledger_changes(changes: DataFrame) -> DataFrame:

@@ -232,7 +232,7 @@ def late_writes_after_upload(ledger: DataFrame, entries: DataFrame) -> DataFrame
     """Files modified after their session was uploaded."""
     files = (entries.filter((F.col("is_dir") == F.lit(False)) & (F.col("relative_path") != "")
                             & F.col("error").isNull())
-             .select("session_path", "relative_path", "mtime", "size").distinct())
+             .select("session_path", "relative_path", "mtime", "size"))
     uploaded = (ledger.filter(F.col("status") == STATUS_UPLOADED)
                 .select("session_id", "session_path", "uploaded_at"))
     late = (uploaded.join(files, "session_path")

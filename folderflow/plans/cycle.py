@@ -19,8 +19,7 @@ Two ways to run it:
   bytes, the ledger and the observation history): the same decisions, as a
   plan of what the cycle does to each session, without file I/O.
 
-Departures from the single-machine service this replaces, each to avoid
-losing data or announcing a false commit: a failed manifest or marker write
+Safety rules, each so that no data is lost and no false commit is announced: a failed manifest or marker write
 fails the session; ``uploading`` rows left by a crashed cycle are resumed;
 a session is tried at most once per cycle and stops at its retry budget;
 a folder whose id is already uploaded is archived only when its manifest

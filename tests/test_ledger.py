@@ -119,3 +119,10 @@ def test_replay_equals_sequential_updates(spark):
     assert set(got) == set(expected)
     for sid, row in expected.items():
         assert {k: getattr(got[sid], k) for k in row} == row, sid
+
+
+def test_status_history_is_the_same_for_any_range_count(spark):
+    changes = spark.createDataFrame(random_changes(4, 600), LEDGER_CHANGES)
+    one = sorted(map(tuple, L.ledger_status_history(changes, n_ranges=1).collect()), key=repr)
+    many = sorted(map(tuple, L.ledger_status_history(changes, n_ranges=64).collect()), key=repr)
+    assert one == many and len(one) > 50
