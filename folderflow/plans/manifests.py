@@ -17,7 +17,7 @@ from folderflow.operators import manifests as ops
 from folderflow.operators.discovery import resolve_session_ids
 from folderflow.operators.inventory import SESSION_KEYS, check_markers, filter_ignored_files
 from folderflow.plans.context import Tables
-from folderflow.session import fresh_dir
+from folderflow.session import fresh_dir, materialize
 from folderflow.sinks.manifest_files import write_manifest_files
 from folderflow.sinks.tables import append_new
 
@@ -57,8 +57,8 @@ def build_manifests(spark: SparkSession, tables_dir: str, machine_id: str = DEFA
     ignore globs); checksums come from stored bytes or earlier manifests.
     """
     t = Tables(spark, tables_dir)
-    ids = resolve_session_ids(t.sessions, t.file_blobs, t.rules)
-    entries = manifest_entries_of_sessions(t, t.sessions)
+    ids = materialize(resolve_session_ids(t.sessions, t.file_blobs, t.rules))
+    entries = materialize(manifest_entries_of_sessions(t, t.sessions))
     built = ops.build_manifests(ids, entries, machine_id, lab_id)
     hashes = ops.stream_manifest_hashes(ids, entries, machine_id, lab_id)
     return built.join(hashes.select(*SESSION_KEYS, "manifest_hash"), SESSION_KEYS)
@@ -107,8 +107,9 @@ def print_folder_manifest(spark: SparkSession, tables_dir: str,
              .groupBy("session_path", "relative_path")
              .agg(F.max("size").alias("size"), F.max("mtime").alias("mtime"))
              .withColumn("profile", F.lit("")))
-    entries = ops.known_checksums(ops.checksum_blobs(t.file_blobs), ops.entry_rows(files),
-                                  ops.hash_stored_manifests(t.manifest_cache))
+    entries = materialize(ops.known_checksums(ops.checksum_blobs(t.file_blobs),
+                                              ops.entry_rows(files),
+                                              ops.hash_stored_manifests(t.manifest_cache)))
     built = ops.build_manifests(sessions, entries, machine_id, lab_id)
     hashes = ops.stream_manifest_hashes(sessions, entries, machine_id, lab_id)
     return (built.join(hashes.select(*SESSION_KEYS, "manifest_hash"), SESSION_KEYS)
