@@ -3,10 +3,10 @@
 Spark's ``binaryFile`` source skips empty files and names starting with
 ``_`` or ``.``, truncates mtimes to milliseconds and lists no directories;
 marker files are often exactly such files. The listing is therefore done
-here, in two distributed stages: each root's children are listed first,
-spread over tasks by folder, and each folder is then walked on its own, so
-the work grows with the number of folders rather than gathering a root in
-one task. Failures become rows with ``error`` set, never task failures.
+here, in distributed stages: each root's children are named first, then
+folders are walked in rounds spread over tasks, each task listing a bounded
+number of entries and handing the directories it did not reach to the next
+round, so neither a root nor one very large folder is listed by one task. Failures become rows with ``error`` set, never task failures.
 
 Executors must see the shares at the same paths as the driver names them.
 """
@@ -24,18 +24,19 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from folderflow.schemas import FS_ENTRIES
+from folderflow.session import materialize
 
 _CHILD = T.StructType([
     T.StructField("root", T.StringType()),
     T.StructField("folder", T.StringType()),
-    T.StructField("is_dir", T.BooleanType()),
-    T.StructField("size", T.LongType()),
-    T.StructField("mtime_us", T.LongType()),
     T.StructField("error", T.StringType()),
 ])
 
 _ENTRY_COLUMNS = [f.name for f in FS_ENTRIES.fields]
 
+# Entries one task lists before handing the rest of its folder to the next round.
+WALK_BUDGET = 50_000
+
 
 def os_error_text(exc: OSError) -> str:
     """``Kind: [Errno n] message``, without the path, as listings record errors."""
@@ -53,6 +54,7 @@ def _stat_row(path: str) -> tuple[bool | None, int | None, int | None, str | Non
 
 
 def _list_children(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Names of each root's children; the children are examined by later tasks."""
     for pdf in batches:
         rows = []
         for root in pdf["root"]:
@@ -60,16 +62,14 @@ def _list_children(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             try:
                 names = sorted(os.listdir(base))
             except OSError as exc:
-                rows.append((root, None, None, None, None,
-                             os_error_text(exc)))
+                rows.append((root, None, os_error_text(exc)))
                 continue
-            for name in names:
-                is_dir, size, mtime, error = _stat_row(os.path.join(base, name))
-                rows.append((root, name, is_dir, size, mtime, error))
+            rows.extend((root, name, None) for name in names)
         yield pd.DataFrame(rows, columns=_CHILD.fieldNames())
 
 
 _WALK = T.StructType([
+    T.StructField("kind", T.StringType()),
     T.StructField("root", T.StringType()),
     T.StructField("folder", T.StringType()),
     T.StructField("session_path", T.StringType()),
@@ -82,65 +82,101 @@ _WALK = T.StructType([
 ])
 
 
-def _walk_folders(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for pdf in batches:
-        rows: list[tuple] = []
-        for rec in pdf.itertuples(index=False):
-            session_path = rec.session_path
-            rows.append((rec.root, rec.folder, session_path, "", rec.folder, rec.is_dir,
-                         rec.size, rec.mtime_us, rec.error))
-            if not rec.is_dir:
-                continue
-            stack = [""]
-            while stack:
-                rel_dir = stack.pop()
-                full_dir = os.path.join(session_path, rel_dir) if rel_dir else session_path
-                try:
-                    names = sorted(os.listdir(full_dir))
-                except OSError as exc:
-                    rows.append((rec.root, rec.folder, session_path, rel_dir,
-                                 os.path.basename(rel_dir), True, None, None,
-                                 os_error_text(exc)))
-                    continue
-                for name in names:
-                    rel = f"{rel_dir}/{name}" if rel_dir else name
-                    is_dir, size, mtime, error = _stat_row(os.path.join(full_dir, name))
-                    rows.append((rec.root, rec.folder, session_path, rel, name, is_dir, size,
-                                 mtime, error))
-                    if is_dir:
-                        stack.append(rel)
-            if len(rows) >= 10_000:
+def _walker(budget: int):
+    """Walk folders up to ``budget`` entries per input row; hand on what is left.
+
+    An input row is a folder to start (``relative_path`` null: stat the
+    folder itself first) or a directory below it still to be listed. Output
+    rows are ``entry`` rows and ``pending`` directories for the next round.
+    """
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            rows: list[tuple] = []
+            for rec in pdf.itertuples(index=False):
+                session_path = rec.session_path
+                if rec.relative_path is None:
+                    is_dir, size, mtime, error = _stat_row(session_path)
+                    rows.append(("entry", rec.root, rec.folder, session_path, "", rec.folder,
+                                 is_dir, size, mtime, error))
+                    if not is_dir:
+                        continue
+                    stack = [""]
+                else:
+                    stack = [rec.relative_path]
+                emitted = 0
+                while stack:
+                    if emitted >= budget:
+                        rows.extend(("pending", rec.root, rec.folder, session_path, rel, None,
+                                     True, None, None, None) for rel in stack)
+                        break
+                    rel_dir = stack.pop()
+                    full_dir = os.path.join(session_path, rel_dir) if rel_dir else session_path
+                    try:
+                        names = sorted(os.listdir(full_dir))
+                    except OSError as exc:
+                        rows.append(("entry", rec.root, rec.folder, session_path, rel_dir,
+                                     os.path.basename(rel_dir), True, None, None,
+                                     os_error_text(exc)))
+                        continue
+                    for name in names:
+                        rel = f"{rel_dir}/{name}" if rel_dir else name
+                        is_dir, size, mtime, error = _stat_row(os.path.join(full_dir, name))
+                        rows.append(("entry", rec.root, rec.folder, session_path, rel, name,
+                                     is_dir, size, mtime, error))
+                        emitted += 1
+                        if is_dir:
+                            stack.append(rel)
+                if len(rows) >= 10_000:
+                    yield pd.DataFrame(rows, columns=_WALK.fieldNames())
+                    rows = []
+            if rows:
                 yield pd.DataFrame(rows, columns=_WALK.fieldNames())
-                rows = []
-        if rows:
-            yield pd.DataFrame(rows, columns=_WALK.fieldNames())
+    return run
 
 
-def list_entries(roots: DataFrame, partitions: int | None = None) -> DataFrame:
+def list_entries(roots: DataFrame, partitions: int | None = None,
+                 budget: int = WALK_BUDGET) -> DataFrame:
     """Recursive listing of every root in the ``root`` column of ``roots``.
 
     One row per child of a root (``relative_path = ''``) and per file or
     directory below it, with POSIX relative path, base name, size (as ``stat``
-    reports it, also for directories), mtime in microseconds and an error text for entries that
-    could not be read. Empty files, hidden and ``_`` names are kept. A root
-    that cannot be listed gives one row with only ``root`` and ``error``.
-    Roots are listed as given (repeats are listed once).
+    reports it, also for directories), mtime in microseconds and an error
+    text for entries that could not be read. Empty files, hidden and ``_``
+    names are kept. A root that cannot be listed gives one row with only
+    ``root`` and ``error``. Repeated roots are listed once.
+
+    The walk runs in rounds: a task lists at most ``budget`` entries of a
+    folder and hands the directories it did not reach to the next round,
+    where they are spread over tasks again, so a folder holding a large share
+    of all files is listed by many tasks. Each round is checkpointed; the
+    driver only checks whether another round is needed.
     """
     spark = roots.sparkSession
     n = partitions or spark.sparkContext.defaultParallelism
-    distinct_roots = roots.select("root").distinct()
-    children = distinct_roots.repartition(n, "root").mapInPandas(_list_children, _CHILD)
+    children = materialize(roots.select("root").distinct().repartition(n, "root")
+                           .mapInPandas(_list_children, _CHILD))
     unreadable = (children.filter(F.col("folder").isNull())
                   .select("root", *[F.lit(None).cast(f.dataType).alias(f.name)
                                     for f in FS_ENTRIES.fields if f.name not in ("root", "error")],
                           "error"))
     base = F.regexp_replace(F.col("root"), "/+$", "")
-    folders = (children.filter(F.col("folder").isNotNull())
-               .withColumn("session_path", F.concat(F.when(base == "", "").otherwise(base),
-                                                    F.lit("/"), F.col("folder")))
-               .repartition(n, "session_path"))
-    walked = folders.mapInPandas(_walk_folders, _WALK)
-    listed = walked.select(*[F.timestamp_micros("mtime_us").alias("mtime") if c == "mtime"
+    todo = (children.filter(F.col("folder").isNotNull())
+            .select("root", "folder",
+                    F.concat(base, F.lit("/"), F.col("folder")).alias("session_path"),
+                    F.lit(None).cast("string").alias("relative_path")))
+    found = []
+    while True:
+        walked = materialize(todo.repartition(n, "session_path", "relative_path")
+                             .mapInPandas(_walker(budget), _WALK))
+        found.append(walked.filter(F.col("kind") == "entry"))
+        todo = (walked.filter(F.col("kind") == "pending")
+                .select("root", "folder", "session_path", "relative_path"))
+        if todo.isEmpty():
+            break
+    listed = found[0]
+    for more in found[1:]:
+        listed = listed.unionByName(more)
+    listed = listed.select(*[F.timestamp_micros("mtime_us").alias("mtime") if c == "mtime"
                              else F.col(c) for c in _ENTRY_COLUMNS])
     return listed.unionByName(unreadable.select(*_ENTRY_COLUMNS))
 

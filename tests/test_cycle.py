@@ -128,3 +128,22 @@ def test_walker_keeps_empty_hidden_and_underscore_files(spark, tmp_path):
     assert len(missing) == 1 and missing[0].error.startswith("FileNotFoundError")
     assert all(r.mtime is not None for r in rows if r.error is None)
     assert list_entries(roots).filter(F.col("error").isNull()).count() == len(rows) - 1
+
+
+def test_walk_in_small_rounds_lists_the_same(spark, tmp_path):
+    root = tmp_path / "share"
+    for s in range(3):
+        for d in range(4):
+            sub = root / f"s{s}" / f"d{d}" / "deeper"
+            sub.mkdir(parents=True)
+            (sub / "f.bin").write_bytes(b"x" * d)
+            (root / f"s{s}" / f"d{d}" / "g.txt").write_bytes(b"")
+    roots = spark.createDataFrame([(str(root), "p")], WATCH_ROOTS)
+
+    def rows(df):
+        return sorted((r.session_path, r.relative_path, r.is_dir, r.size, r.mtime)
+                      for r in df.collect())
+
+    whole = rows(list_entries(roots))
+    assert len(whole) == 3 * (1 + 4 * 4)
+    assert rows(list_entries(roots, budget=2)) == whole
