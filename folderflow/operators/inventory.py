@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from folderflow.functions.globs import matches
-from folderflow.schemas import ARCHIVE_FOLDER
 from folderflow.session import broadcast_if_small
 
 SESSION_KEYS = ["session_path", "profile"]
