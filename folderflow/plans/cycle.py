@@ -385,7 +385,7 @@ def run_cycle(spark: SparkSession, roots: DataFrame, profiles: DataFrame, store:
                                .select("session_id", "session_path")))
     archive = publish.archive_plan(
         to_archive.withColumn("status", F.lit(STATUS_UPLOADED)), entries)
-    moved = move_folders(archive.filter(F.col("outcome") == "moved"))
+    moved = move_folders(archive)
     audit = (cycle_audit(plan, now, outcomes)
              .unionByName(moved.select(
                  _ts(now).alias("cycle_at"),

@@ -1,7 +1,8 @@
 """Table sinks whose reruns are safe.
 
 Jobs can be retried and executors lost at any time, so every write either
-replaces a deterministic partition or skips rows already present.
+replaces a partition keyed by its batch (written by an earlier attempt of
+the same batch), skips rows already present, or creates a new table.
 """
 
 from __future__ import annotations
@@ -55,10 +56,15 @@ def append_new(df: DataFrame, path: str, keys: list[str], batch_column: str,
 
 
 def write_quarantine(rows: DataFrame, path: str) -> None:
-    """Replace the quarantine table at ``path`` with ``rows`` (each with a reason)."""
-    rows.write.mode("overwrite").parquet(path)
+    """Write the quarantined rows (each with a reason) as a new table at ``path``."""
+    write_table(rows, path)
 
 
 def write_table(df: DataFrame, path: str) -> None:
-    """Replace the Parquet table at ``path`` with ``df`` in one write."""
-    df.write.mode("overwrite").parquet(path)
+    """Write ``df`` as a new Parquet table at ``path`` in one write.
+
+    The folder must not exist yet: a table that is already there is never
+    replaced, so a job can be pointed at any folder without risk to its
+    contents. Jobs default to a fresh folder of the shared checkpoint folder.
+    """
+    df.write.mode("errorifexists").parquet(path)

@@ -147,3 +147,25 @@ def test_walk_in_small_rounds_lists_the_same(spark, tmp_path):
     whole = rows(list_entries(roots))
     assert len(whole) == 3 * (1 + 4 * 4)
     assert rows(list_entries(roots, budget=2)) == whole
+
+
+def test_empty_folder_gets_marker_only_and_existing_archive_is_kept(spark, tmp_path):
+    root = tmp_path / "share"
+    (root / "empty_001").mkdir(parents=True)
+    (root / "run_7").mkdir()
+    (root / "run_7" / "a.csv").write_bytes(b"1,2\n")
+    (root / "processed" / "run_7").mkdir(parents=True)  # archive target already taken
+    roots = spark.createDataFrame([(str(root), "bare")], WATCH_ROOTS)
+    profiles = spark.createDataFrame([("bare", [], [], [])], INGEST_PROFILES)
+    dest, store = str(tmp_path / "bucket"), ServiceStore(str(tmp_path / "state"))
+    settings = CycleSettings(window_seconds=0, prefix="")
+    run_cycle(spark, roots, profiles, store, dest, T1, settings)
+    audit = run_cycle(spark, roots, profiles, store, dest, T1 + dt.timedelta(minutes=1), settings)
+    assert objects_under(dest) == ["empty_001/_COMPLETE", "run_7/_COMPLETE", "run_7/a.csv",
+                                   "run_7/manifest.json"]
+    ledger = ledger_of(spark, store)
+    assert ledger["empty_001"].status == "uploaded" and ledger["run_7"].status == "uploaded"
+    assert (root / "run_7" / "a.csv").exists() and (root / "processed" / "run_7").is_dir()
+    assert (root / "processed" / "empty_001").is_dir()
+    events = {(r.session_id, r.event) for r in audit.collect()}
+    assert ("run_7", "session_move_failed") in events
