@@ -143,19 +143,16 @@ def seq_ranges(changes: DataFrame, n_ranges: int = 256) -> DataFrame:
 
     Cuts every id's history into ordered ranges of similar size, so a window
     over one id's changes runs as many small scans instead of one task
-    holding a very busy id. The boundaries are one small row, joined back by
-    a constant key as a broadcast.
+    holding a very busy id. The boundaries are at most ``n_ranges - 1``
+    numbers from one approximate-percentile pass; they are used as a literal.
     """
     if n_ranges <= 1:
         return changes.withColumn("bucket", F.lit(0))
     probs = [i / n_ranges for i in range(1, n_ranges)]
-    bounds = (changes.agg(F.percentile_approx("seq", probs, 10_000).alias("bounds"))
-              .withColumn("_k", F.lit(1)))
-    bucket = F.size(F.filter(F.col("bounds"), lambda b: b <= F.col("seq")))
-    return (changes.withColumn("_k", F.lit(1))
-            .join(F.broadcast(bounds), "_k")
-            .withColumn("bucket", bucket)
-            .drop("_k", "bounds"))
+    bounds = changes.agg(F.percentile_approx("seq", probs, 10_000)).first()[0] or []
+    edges = F.array(*[F.lit(int(b)).cast("long") for b in sorted(set(bounds))]) if bounds \
+        else F.array().cast("array<bigint>")
+    return changes.withColumn("bucket", F.size(F.filter(edges, lambda b: b <= F.col("seq"))))
 
 
 def ledger_status_history(changes: DataFrame, n_ranges: int = 256) -> DataFrame:
