@@ -138,6 +138,56 @@ def replay_ledger(changes: DataFrame) -> DataFrame:
                       "created_at", "updated_at", "uploaded_at")
 
 
+# Sequence number of a current ledger row replayed as the start of an id's history.
+SEED_SEQ = -(2 ** 63)
+
+
+def continue_ledger(current: DataFrame, changes: DataFrame) -> DataFrame:
+    """The ledger rows after applying ``changes`` on top of ``current`` rows.
+
+    Every change must come after all changes ``current`` already reflects
+    (a stream's on-time changes); the current row then stands for the id's
+    whole earlier history. Ids absent from ``current`` start at their first
+    upsert, as in :func:`replay_ledger`. Returns rows of the ids in either
+    input that have been upserted.
+    """
+    extras = {"seed_retry": "long", "seed_created": "timestamp", "seed_uploaded": "timestamp"}
+    seeds = current.select(
+        "session_id", F.lit(SEED_SEQ).cast("long").alias("seq"),
+        F.col("updated_at").alias("changed_at"), F.lit("seed").alias("op"),
+        *UPSERT_FIELDS, F.col("last_error").alias("error"),
+        F.col("retry_count").alias("seed_retry"), F.col("created_at").alias("seed_created"),
+        F.col("uploaded_at").alias("seed_uploaded"))
+    fresh = (changes.select("session_id", "seq", "changed_at", "op", *UPSERT_FIELDS, "error")
+             .distinct().filter(F.col("op").isin(*KNOWN_OPS))
+             .select("*", *[F.lit(None).cast(t).alias(n) for n, t in extras.items()]))
+    rows = fresh.unionByName(seeds)
+    op, seq = F.col("op"), F.col("seq")
+    first = (rows.filter(op.isin("upsert", "seed")).groupBy("session_id")
+             .agg(F.min("seq").alias("first_seq"),
+                  F.min_by(F.coalesce("seed_created", "changed_at"), "seq").alias("created_at")))
+    c = rows.join(first, "session_id").filter(seq >= F.col("first_seq"))
+    is_first = seq == F.col("first_seq")
+    uploaded = (op == "status") & (F.col("status") == STATUS_UPLOADED)
+    agg = c.groupBy("session_id").agg(
+        F.max_by(F.struct(*[c_ for c_ in UPSERT_FIELDS if c_ != "status"]),
+                 F.when(op.isin("upsert", "seed"), seq)).alias("u"),
+        F.max_by("status", F.when(op.isin("upsert", "status", "seed"), seq)).alias("status"),
+        F.max_by(F.when(op.isin("status", "seed"), F.col("error")),
+                 F.when(op.isin("status", "seed") | is_first, seq)).alias("last_error"),
+        F.max_by(F.when(op == "status", F.col("changed_at"))
+                 .when(op == "seed", F.col("seed_uploaded")),
+                 F.when(uploaded | (op == "seed") | is_first, seq)).alias("uploaded_at"),
+        (F.count_if(op == "retry") + F.coalesce(F.max("seed_retry"), F.lit(0)))
+        .cast("long").alias("retry_count"),
+        F.first("created_at").alias("created_at"),
+        F.max_by("changed_at", seq).alias("updated_at"),
+    )
+    return agg.select("session_id", "u.session_path", "u.profile", "u.manifest_hash", "status",
+                      "u.file_count", "u.total_bytes", "retry_count", "last_error",
+                      "created_at", "updated_at", "uploaded_at")
+
+
 def seq_ranges(changes: DataFrame, n_ranges: int = 256) -> DataFrame:
     """Adds ``bucket``: the position of ``seq`` among approximate global seq quantiles.
 

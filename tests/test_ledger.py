@@ -126,3 +126,37 @@ def test_status_history_is_the_same_for_any_range_count(spark):
     one = sorted(map(tuple, L.ledger_status_history(changes, n_ranges=1).collect()), key=repr)
     many = sorted(map(tuple, L.ledger_status_history(changes, n_ranges=64).collect()), key=repr)
     assert one == many and len(one) > 50
+
+
+def test_ledger_stream_over_real_changes_in_arrival_order(spark, tmp_path):
+    import os
+
+    import pyarrow.parquet as pq
+
+    from folderflow.plans.streams import LEDGER_CHANGES_STREAM_SQL, ledger_changes_stream
+    from helpers import duckdb_rows, spark_rows, tables_dir
+
+    for scale in ["sf0.01", "odd"]:
+        folder = tables_dir(scale)
+        table = pq.read_table(os.path.join(folder, "ledger_changes.parquet"))
+        source = tmp_path / scale / "tables" / "ledger_changes.parquet"
+        source.mkdir(parents=True)
+        step = -(-table.num_rows // 7)
+        for i in range(7):  # stored order: out-of-order and re-delivered rows included
+            pq.write_table(table.slice(i * step, step), str(source / f"part-{i:03d}.parquet"))
+        got = ledger_changes_stream(spark, str(source.parent), work_dir=str(tmp_path / scale / "w"),
+                                    max_files_per_trigger=1)
+        assert spark_rows(got) == duckdb_rows(LEDGER_CHANGES_STREAM_SQL, folder), scale
+
+
+def test_continue_equals_replay_for_any_cut(spark):
+    changes = random_changes(8, 500)
+    ordered = sorted(set(changes), key=lambda c: c[1])
+    cut = ordered[len(ordered) // 2][1]
+    before = spark.createDataFrame([c for c in changes if c[1] < cut], LEDGER_CHANGES)
+    after = spark.createDataFrame([c for c in changes if c[1] >= cut], LEDGER_CHANGES)
+    got = by_id(L.continue_ledger(L.replay_ledger(before), after))
+    expected = sequential(changes)
+    assert set(got) == set(expected)
+    for sid, row in expected.items():
+        assert {k: getattr(got[sid], k) for k in row} == row, sid
