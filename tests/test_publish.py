@@ -70,3 +70,36 @@ def test_reconcile_matches_ids_containing_slashes(spark):
     got = sorted((r.session_id, r.problem, r.n_data)
                  for r in P.reconcile_published_objects(ledger, o, "lab").collect())
     assert got == [("c", "missing_manifest", 1), ("c", "missing_marker", 1)]
+
+
+def test_committed_stream_emits_each_id_once_across_restarts(spark, tmp_path):
+    import os
+    import shutil
+
+    import pyarrow.parquet as pq
+
+    from folderflow.plans.publish import COMMITTED_SESSIONS_SQL
+    from folderflow.plans.streams import committed_sessions_stream
+    from helpers import duckdb_rows, spark_rows, tables_dir
+
+    folder = tables_dir("sf0.01")
+    table = pq.read_table(os.path.join(folder, "store_objects.parquet"))
+    staged = tmp_path / "staged"
+    staged.mkdir()
+    step = -(-table.num_rows // 6)
+    for i in range(6):
+        pq.write_table(table.slice(i * step, step), str(staged / f"part-{i:03d}.parquet"))
+    source = tmp_path / "tables" / "store_objects.parquet"
+    source.mkdir(parents=True)
+    work = str(tmp_path / "w")
+    names = sorted(os.listdir(staged))
+    for name in names[:3]:
+        shutil.copy(staged / name, source / name)
+    committed_sessions_stream(spark, str(source.parent), work_dir=work, max_files_per_trigger=1)
+    for name in names[3:]:
+        shutil.copy(staged / name, source / name)
+    got = committed_sessions_stream(spark, str(source.parent), work_dir=work,
+                                    max_files_per_trigger=1)
+    rows = spark_rows(got)
+    assert len({r[0] for r in rows}) == len(rows)
+    assert rows == duckdb_rows(COMMITTED_SESSIONS_SQL, folder)
