@@ -8,6 +8,7 @@ window scan.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from folderflow.operators import completion as ops
 from folderflow.plans.context import DEFAULT_NOW, Tables
@@ -103,3 +104,36 @@ CLEAN_SNAPSHOTS_SQL = """
 SELECT DISTINCT * FROM folder_snapshots
 WHERE file_count >= 0 AND total_size >= 0 AND NOT (file_count = 0 AND total_size > 0)
   AND max_mtime <= snapshot_at + INTERVAL 1 DAY"""
+
+
+def publish_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How long uploaded sessions took: first sight → first complete observation → upload.
+
+    One row per uploaded ledger row whose folder has observations. Splits the
+    wait into stabilising (until the first complete observation, window 300 s)
+    and publishing (from there to ``uploaded_at``); the second part is null
+    when no observation was complete.
+    """
+    t = Tables(spark, tables_dir)
+    latency = ops.completion_latency(_decisions(spark, tables_dir))
+    uploaded = t.session_ledger.filter(F.col("status") == "uploaded").select(
+        "session_id", "session_path", "uploaded_at")
+
+    def seconds(a, b):
+        return (F.unix_micros(a) - F.unix_micros(b)) / F.lit(1_000_000.0)
+
+    return uploaded.join(latency, "session_path").select(
+        "session_id", "session_path", "first_seen", "completed_at", "uploaded_at",
+        seconds(F.col("completed_at"), F.col("first_seen")).alias("seconds_to_complete"),
+        seconds(F.col("uploaded_at"), F.col("completed_at")).alias("seconds_to_upload"))
+
+
+PUBLISH_LATENCY_SQL = "WITH" + DECISIONS_CTE + """,
+done AS (SELECT session_path, min(snapshot_at) AS completed_at
+         FROM decisions WHERE reason = 'markers_present' GROUP BY 1),
+seen AS (SELECT session_path, min(snapshot_at) AS first_seen FROM decisions GROUP BY 1)
+SELECT l.session_id, l.session_path, s.first_seen, d.completed_at, l.uploaded_at,
+       (epoch_us(d.completed_at) - epoch_us(s.first_seen)) / 1e6 AS seconds_to_complete,
+       (epoch_us(l.uploaded_at) - epoch_us(d.completed_at)) / 1e6 AS seconds_to_upload
+FROM session_ledger l JOIN seen s USING (session_path) LEFT JOIN done d USING (session_path)
+WHERE l.status = 'uploaded'"""
