@@ -55,6 +55,9 @@ class CycleSettings:
     max_retries: int = ledger.DEFAULT_MAX_RETRIES
     attempts: int = 3
     backoff_seconds: float = 1.0
+    # Wait instead of publishing when a file could not be hashed (it changed
+    # or vanished while being read); off for tables that lack some checksums.
+    require_checksums: bool = True
 
 
 def _ts(now) -> F.Column:
@@ -72,16 +75,18 @@ def _seq(now: dt.datetime, step: int) -> F.Column:
 
 
 def plan_cycle(entries: DataFrame, blobs: DataFrame, rules: DataFrame, current: DataFrame,
-               history: DataFrame, checksums: DataFrame, now: dt.datetime,
+               history: DataFrame, add_checksums, now: dt.datetime,
                settings: CycleSettings) -> dict[str, DataFrame]:
     """Decide what one cycle does to every session folder.
 
     ``entries`` is the listing, ``blobs`` metadata bytes, ``current`` the
-    ledger, ``history`` earlier observations and ``checksums`` known file
-    checksums (session_path, relative_path, size, modified_time, sha256) or
-    None to leave them null. Returns the plan (one row per folder), the new
-    observations, the manifests and manifest entries of the folders to
-    publish, and the ledger changes of the deciding steps.
+    ledger and ``history`` earlier observations. ``add_checksums(rows)`` adds
+    ``sha256`` to file rows (session_path, profile, relative_path, size,
+    mtime, modified_time); it is called only for folders that need a
+    manifest now (complete ones, and ones whose id is already uploaded), so
+    file bytes are read only for those. Returns the plan (one row per
+    folder), the new observations, the manifests and manifest entries of
+    the folders to publish, and the ledger changes of the deciding steps.
     """
     # Each of these is read by several branches below: write it once.
     sessions = materialize(discovery.sessions_with_rules(entries, rules))
@@ -106,20 +111,21 @@ def plan_cycle(entries: DataFrame, blobs: DataFrame, rules: DataFrame, current:
                  .filter(F.col("snapshot_at") == _ts(now))
                  .select("session_path", "reason", "anchor_at").distinct())
 
-    # Manifests of folders that are complete or claim an uploaded id.
-    kept = inventory.filter_ignored_files(files, sessions, "manifest")
-    entry_rows = manifests.entry_rows(kept)
-    if checksums is not None:
-        entry_rows = entry_rows.join(
-            checksums.select("session_path", "relative_path", "size", "modified_time", "sha256"),
-            ["session_path", "relative_path", "size", "modified_time"], "left")
-    else:
-        entry_rows = entry_rows.withColumn("sha256", F.lit(None).cast("string"))
-    entry_rows = materialize(entry_rows)
-    hashes = manifests.stream_manifest_hashes(ids, entry_rows, settings.machine_id, settings.lab_id)
-
-    plan = (routed.join(decisions, "session_path", "left")
-            .join(hashes.select(*keys, "manifest_hash", "file_count", "total_bytes"), keys, "left"))
+    # Manifests only of folders that are complete or claim an uploaded id:
+    # the cheap checks above decide whose bytes are read.
+    judged = materialize(routed.join(decisions, "session_path", "left"))
+    needy = judged.filter((F.col("reason") == MARKERS_PRESENT) | (F.col("route") == "archive"))
+    kept = (inventory.filter_ignored_files(files, sessions, "manifest")
+            .join(needy.select(*keys), keys, "left_semi"))
+    entry_rows = materialize(add_checksums(manifests.entry_rows(kept)))
+    hashes = manifests.stream_manifest_hashes(ids.join(needy.select(*keys), keys, "left_semi"),
+                                              entry_rows, settings.machine_id, settings.lab_id)
+
+    unhashed = (entry_rows.filter(F.col("sha256").isNull()).select(*keys).distinct()
+                .withColumn("unhashed", F.lit(True)))
+    plan = (judged.join(hashes.select(*keys, "manifest_hash", "file_count", "total_bytes"),
+                        keys, "left")
+            .join(unhashed, keys, "left"))
     exhausted = (F.col("existing_status") == STATUS_FAILED) & (
         F.col("retry_count") >= settings.max_retries)
     action = (F.when(F.col("session_path") != F.col("owner_path"), "id_conflict")
@@ -128,6 +134,7 @@ def plan_cycle(entries: DataFrame, blobs: DataFrame, rules: DataFrame, current:
                     .otherwise("id_conflict"))
               .when(exhausted, "retry_exhausted")
               .when(F.col("reason") != MARKERS_PRESENT, "wait")
+              .when(F.lit(settings.require_checksums) & F.col("unhashed").isNotNull(), "wait")
               .when(F.col("unsafe").isNotNull(), "unsafe_id")
               .otherwise("publish"))
     plan = materialize(plan.select("session_id", *keys, "existing_status", "route", "reason",
@@ -185,13 +192,16 @@ def ingest_cycle(spark: SparkSession, tables_dir: str, now=DEFAULT_NOW,
     ``wait``, ``publish``, ``archive``, ``id_conflict``, ``unsafe_id`` or
     ``retry_exhausted`` (``skip`` rows of a live run are resumed here).
     """
-    s = settings or CycleSettings()
+    s = settings or CycleSettings(require_checksums=False)
     t = Tables(spark, tables_dir)
     blob_sums = manifests.checksum_blobs(t.file_blobs)
-    known = manifests.known_checksums(blob_sums, manifests.entry_rows(t.files),
-                                      manifests.hash_stored_manifests(t.manifest_cache))
+    stored = manifests.hash_stored_manifests(t.manifest_cache)
+
+    def add_checksums(rows: DataFrame) -> DataFrame:
+        return manifests.known_checksums(blob_sums, rows, stored)
+
     out = plan_cycle(t.fs_entries, t.file_blobs, t.rules, t.session_ledger, t.folder_snapshots,
-                     known, now, s)
+                     add_checksums, now, s)
     return out["plan"]
 
 
@@ -204,7 +214,7 @@ def retry_failed(spark: SparkSession, tables_dir: str, now=DEFAULT_NOW,
     not complete now, ``folder_missing`` when it is gone, and
     ``retry_exhausted`` at the budget.
     """
-    s = settings or CycleSettings()
+    s = settings or CycleSettings(require_checksums=False)
     plan = ingest_cycle(spark, tables_dir, now, s)
     failed = Tables(spark, tables_dir).session_ledger.filter(F.col("status") == STATUS_FAILED)
     j = failed.select("session_id", "retry_count", F.col("session_path").alias("ledger_path")).join(
@@ -320,12 +330,15 @@ def run_cycle(spark: SparkSession, roots: DataFrame, profiles: DataFrame, store:
     meta_names = sessions.select("session_path",
                                  F.explode("metadata_files").alias("relative_path")).distinct()
     blobs = read_blobs(files.join(meta_names, ["session_path", "relative_path"], "left_semi"))
-    kept = inventory.filter_ignored_files(files, sessions, "manifest")
-    sums = (checksum_paths(kept).filter(F.col("error").isNull())
-            .join(manifests.entry_rows(kept).select("session_path", "relative_path",
-                                                    "modified_time").distinct(),
-                  ["session_path", "relative_path"])
-            .checkpoint(eager=True))
+
+    def add_checksums(rows: DataFrame) -> DataFrame:
+        sums = checksum_paths(rows).select("session_path", "relative_path",
+                                           F.col("size").alias("read_size"), "sha256")
+        # A file whose length changed since it was listed keeps no checksum;
+        # its copy then records what was read.
+        return (rows.join(sums, ["session_path", "relative_path"], "left")
+                .withColumn("sha256", F.when(F.col("read_size") == F.col("size"), F.col("sha256")))
+                .drop("read_size"))
     history = read_if_exists(spark, store.observations, FOLDER_SNAPSHOTS).select(
         *completion.OBS_COLUMNS)
     history = history.filter(F.col("snapshot_at") != _ts(now))
@@ -333,7 +346,7 @@ def run_cycle(spark: SparkSession, roots: DataFrame, profiles: DataFrame, store:
     # Rows left uploading by an earlier, interrupted cycle are resumed.
     current = current.withColumn("status", F.when(F.col("status") == STATUS_UPLOADING,
                                                   STATUS_FAILED).otherwise(F.col("status")))
-    out = plan_cycle(entries, blobs, rules, current, history, sums, now, s)
+    out = plan_cycle(entries, blobs, rules, current, history, add_checksums, now, s)
     plan = out["plan"]
     overwrite_partition(out["observed"], store.observations, "cycle", stamp)
 
@@ -357,8 +370,8 @@ def run_cycle(spark: SparkSession, roots: DataFrame, profiles: DataFrame, store:
              .join(committed.select("session_id", "marker_written",
                                     F.col("error").alias("commit_error")), "session_id", "left")
              .withColumn("ok", F.coalesce("success", F.lit(True)) & F.col("marker_written"))
-             .withColumn("error", F.coalesce("copy_error", "commit_error"))
-             .checkpoint(eager=True))
+             .withColumn("error", F.coalesce("copy_error", "commit_error")))
+    final = materialize(final)
     done = final.filter("ok")
     failed = final.filter("not ok")
     changes = (out["changes"]

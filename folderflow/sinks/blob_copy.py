@@ -15,6 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+from folderflow.session import materialize
 from folderflow.sinks.objects import open_target, put_bytes
 
 _OUT = T.StructType([
@@ -49,7 +50,6 @@ def _writer(dest: str):
 def copy_blobs(plan: DataFrame, dest: str, partitions: int | None = None) -> DataFrame:
     """Write ``content`` of each (session_id, relative_path, key) row to ``dest/key``."""
     n = partitions or plan.sparkSession.sparkContext.defaultParallelism
-    return (plan.select("session_id", "relative_path", "key", "content")
-            .repartition(n, "key")
-            .mapInPandas(_writer(dest), _OUT)
-            .checkpoint(eager=True))
+    return materialize(plan.select("session_id", "relative_path", "key", "content")
+                       .repartition(n, "key")
+                       .mapInPandas(_writer(dest), _OUT))

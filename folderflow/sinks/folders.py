@@ -16,6 +16,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+from folderflow.session import materialize
+
 _OUT = T.StructType([
     T.StructField("session_id", T.StringType()),
     T.StructField("src", T.StringType()),
@@ -51,5 +53,4 @@ def move_folders(plan: DataFrame) -> DataFrame:
 
     The outcomes are checkpointed so that later actions do not move again.
     """
-    return (plan.select("session_id", "src", "dest")
-            .mapInPandas(_mover, _OUT).checkpoint(eager=True))
+    return materialize(plan.select("session_id", "src", "dest").mapInPandas(_mover, _OUT))

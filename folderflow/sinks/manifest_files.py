@@ -20,6 +20,8 @@ from pyarrow import fs as pafs
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+from folderflow.session import materialize
+
 FIELDS = ["session_id", "machine_id", "lab_id", "session_path", "files", "file_count",
           "total_bytes", "schema_version"]
 
@@ -87,4 +89,4 @@ def write_manifest_files(hashed: DataFrame, target: str) -> DataFrame:
     checkpoint of the result, so later actions do not write again.
     """
     written = hashed.select(*FIELDS, "manifest_hash").mapInPandas(_writer(target), _OUT)
-    return written.checkpoint(eager=True)
+    return materialize(written)

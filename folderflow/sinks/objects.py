@@ -24,8 +24,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from folderflow.operators.publish import object_key
 from folderflow.schemas import COMPLETE_MARKER, MANIFEST_OBJECT
+from folderflow.session import materialize
 from folderflow.sinks.manifest_files import manifest_document
 
 # Error kinds worth another attempt: time-outs, dropped connections, I/O.
@@ -128,8 +128,7 @@ def copy_files(plan: DataFrame, dest: str, attempts: int = DEFAULT_ATTEMPTS,
     cols = ["session_id", "relative_path", "source", "key", "size"]
     sha = F.col("sha256") if "sha256" in plan.columns else F.lit(None).cast("string")
     prepared = plan.select(*cols, sha.alias("sha256")).repartition(n, "key")
-    return prepared.mapInPandas(_copier(dest, attempts, backoff_seconds), _COPY_OUT).checkpoint(
-        eager=True)
+    return materialize(prepared.mapInPandas(_copier(dest, attempts, backoff_seconds), _COPY_OUT))
 
 
 _STEP_OUT = T.StructType([
@@ -186,12 +185,12 @@ def commit_objects(plan: DataFrame, manifests: DataFrame, dest: str, prefix: str
     p = (prefix or "").strip("/")
     wanted = plan.filter("manifest_written").select("session_id")
     docs = wanted.join(manifests, "session_id", "left")
-    manifest_done = docs.mapInPandas(_manifest_writer(dest, p), _STEP_OUT).checkpoint(eager=True)
+    manifest_done = materialize(docs.mapInPandas(_manifest_writer(dest, p), _STEP_OUT))
     state = (plan.join(manifest_done.select("session_id", F.col("ok").alias("m_ok"),
                                             F.col("error").alias("m_error")), "session_id", "left"))
     may_mark = F.col("marker_written") & (~F.col("manifest_written") | F.coalesce("m_ok", F.lit(False)))
-    marks = (state.filter(may_mark).select("session_id")
-             .mapInPandas(_marker_writer(dest, p), _STEP_OUT).checkpoint(eager=True))
+    marks = materialize(state.filter(may_mark).select("session_id")
+                        .mapInPandas(_marker_writer(dest, p), _STEP_OUT))
     done = state.join(marks.select("session_id", F.col("ok").alias("k_ok"),
                                    F.col("error").alias("k_error")), "session_id", "left")
     return done.select(
@@ -199,8 +198,3 @@ def commit_objects(plan: DataFrame, manifests: DataFrame, dest: str, prefix: str
         (F.col("manifest_written") & F.coalesce("m_ok", F.lit(False))).alias("manifest_written"),
         F.coalesce("k_ok", F.lit(False)).alias("marker_written"),
         F.coalesce("m_error", "k_error").alias("error"))
-
-
-def planned_keys(plan: DataFrame, prefix: str) -> DataFrame:
-    """Object keys of a transfer plan, for callers that build plans by hand."""
-    return plan.withColumn("key", object_key(prefix, F.col("session_id"), F.col("relative_path")))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from folderflow.session import shared_dir
+from folderflow.session import materialize
 
 
 def overwrite_partition(df: DataFrame, path: str, column: str, value: str) -> None:
@@ -47,9 +47,8 @@ def append_new(df: DataFrame, path: str, keys: list[str], batch_column: str,
     with_batch = StructType(df.schema.fields + [StructField(batch_column, StringType())])
     existing = (read_if_exists(spark, path, with_batch)
                 .filter(F.col(batch_column) != batch_value))
-    shared_dir(spark)
     # Materialise before writing: the table being appended to is also read.
-    fresh = df.join(existing.select(*keys).distinct(), keys, "left_anti").checkpoint(eager=True)
+    fresh = materialize(df.join(existing.select(*keys).distinct(), keys, "left_anti"))
     overwrite_partition(fresh, path, batch_column, batch_value)
     return (spark.read.schema(with_batch).parquet(path)
             .filter(F.col(batch_column) == batch_value).drop(batch_column))
