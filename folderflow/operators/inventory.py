@@ -197,23 +197,27 @@ def oversized_sessions(files: DataFrame, sessions: DataFrame) -> DataFrame:
             .select(*SESSION_KEYS, "total_bytes", "max_file"))
 
 
+UNKNOWN_SIZE_RANK = 2 ** 63 - 1
+
+
 def file_size_quantiles(entries: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Exact file count and approximate p50/p90/p99 file size per root.
 
-    All readable files of a root count, inside or outside sessions. The
-    percentile sketch merges map-side, so a large root does not gather in one
-    task.
+    Every distinct readable file row of a root counts, inside or outside
+    sessions. The percentile sketch (rank error at most 1/``accuracy`` of
+    the count) merges map-side, so a large root does not gather in one task.
     """
     files = (entries.filter((F.col("is_dir") == F.lit(False)) & (F.col("relative_path") != "")
                             & F.col("error").isNull())
-             .groupBy("root", "session_path", "relative_path")
-             .agg(F.max("size").alias("size")))
-    q = F.percentile_approx("size", [0.5, 0.9, 0.99], accuracy)
+             .distinct())
+    # Files of unknown size rank after all others, as they do in the count.
+    last = F.lit(UNKNOWN_SIZE_RANK).cast("long")
+    q = F.percentile_approx(F.coalesce(F.col("size"), last), [0.5, 0.9, 0.99], accuracy)
+    known = [F.when(F.col("q")[i] != last, F.col("q")[i]) for i in range(3)]
     return (files.groupBy("root")
             .agg(F.count("*").alias("n_files"), q.alias("q"))
-            .select("root", "n_files",
-                    F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"),
-                    F.col("q")[2].alias("p99")))
+            .select("root", "n_files", known[0].alias("p50"), known[1].alias("p90"),
+                    known[2].alias("p99")))
 
 
 def scan_error_report(entries: DataFrame) -> DataFrame:
