@@ -169,3 +169,21 @@ def test_empty_folder_gets_marker_only_and_existing_archive_is_kept(spark, tmp_p
     assert (root / "processed" / "empty_001").is_dir()
     events = {(r.session_id, r.event) for r in audit.collect()}
     assert ("run_7", "session_move_failed") in events
+
+
+def test_failed_marker_write_fails_the_session(spark, tmp_path):
+    root = str(tmp_path / "share")
+    make_session(root)
+    dest, store = tmp_path / "bucket", ServiceStore(str(tmp_path / "state"))
+    (dest / "lab" / "SES-001" / "_COMPLETE").mkdir(parents=True)  # the marker cannot be written
+    roots, profiles = config(spark, root)
+    settings = CycleSettings(window_seconds=0, prefix="lab", backoff_seconds=0)
+    run_cycle(spark, roots, profiles, store, str(dest), T1, settings)
+    audit = run_cycle(spark, roots, profiles, store, str(dest), T1 + dt.timedelta(minutes=1),
+                      settings)
+    row = ledger_of(spark, store)["SES-001"]
+    assert (row.status, row.retry_count) == ("failed", 1)
+    assert (dest / "lab" / "SES-001" / "manifest.json").is_file()
+    assert (dest / "lab" / "SES-001" / "data.csv").is_file()
+    assert os.path.isdir(os.path.join(root, "session_001"))  # not archived
+    assert ("SES-001", "session_failed") in {(r.session_id, r.event) for r in audit.collect()}
