@@ -95,18 +95,20 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` once to the shared checkpoint folder and cut its lineage.
+    """Write ``df`` once as Parquet under the shared folder and read it back.
 
     Used for intermediate tables that several branches of a job read (the
-    session list, the per-session file table, a cycle's plan), so the
-    listing is scanned and joined once, and a lost executor recomputes from
-    the checkpoint rather than from the start of the job.
+    session list, the per-session file table, a cycle's plan) and for the
+    outcomes of side-effecting stages, so each is computed exactly once: the
+    write is a single job, later actions read the files, and a lost
+    executor recomputes from them rather than from the start of the job.
+    (A reliable ``checkpoint()`` of an uncached frame would run its plan a
+    second time to write the checkpoint, repeating side effects.)
     """
     spark = df.sparkSession
-    sc = spark.sparkContext
-    if sc.getCheckpointDir() is None:
-        sc.setCheckpointDir(shared_dir(spark))
-    return df.checkpoint(eager=True)
+    path = fresh_dir(spark, "table")
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def fresh_dir(spark: SparkSession, label: str) -> str:
