@@ -67,13 +67,16 @@ def known_checksums(blob_sums: DataFrame, files: DataFrame, stored: DataFrame) -
     """Best known SHA-256 of each listed file.
 
     A stored blob counts when its length equals the listed size; otherwise an
-    entry of an earlier manifest of the same folder with the same path, size
-    and mtime text is reused. Files with neither keep a null checksum.
-    ``files`` needs session_path, relative_path, size and modified_time.
+    entry of an earlier manifest (``stored``, nested as saved) of the same
+    folder with the same path, size and mtime text is reused. Files with
+    neither keep a null checksum. ``files`` needs session_path,
+    relative_path, size and modified_time.
     """
     keys = ["session_path", "relative_path", "size"]
     from_blobs = (blob_sums.groupBy(*keys).agg(F.min("sha256").alias("blob_sha")))
-    from_cache = (manifest_entries(stored)
+    from_cache = (stored.select("session_path", F.explode("files").alias("e"))
+                  .select("session_path", "e.relative_path", "e.size", "e.modified_time",
+                          "e.sha256")
                   .groupBy(*keys, "modified_time").agg(F.min("sha256").alias("cached_sha")))
     return (files.join(from_blobs, keys, "left")
             .join(from_cache, keys + ["modified_time"], "left")

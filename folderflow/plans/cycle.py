@@ -38,10 +38,15 @@ from pyspark.sql import functions as F
 from folderflow.operators import completion, discovery, inventory, ledger, manifests, publish
 from folderflow.plans.context import DEFAULT_NOW, DEFAULT_PREFIX, Tables
 from folderflow.plans.manifests import DEFAULT_LAB_ID, DEFAULT_MACHINE_ID
-from folderflow.schemas import (FOLDER_SNAPSHOTS, LEDGER_CHANGES, MARKERS_PRESENT, STATUS_FAILED, STATUS_READY,
-                                STATUS_UPLOADED, STATUS_UPLOADING, STATUS_WAITING)
+from folderflow.schemas import (FOLDER_SNAPSHOTS, LEDGER_CHANGES, MARKERS_PRESENT, STATUS_FAILED,
+                                STATUS_READY, STATUS_UPLOADED, STATUS_UPLOADING, STATUS_WAITING)
 from folderflow.session import fresh_dir, materialize
-from folderflow.sinks.tables import overwrite_partition, read_if_exists
+from folderflow.sinks import objects as object_store
+from folderflow.sinks.blob_copy import copy_blobs
+from folderflow.sinks.folders import move_folders
+from folderflow.sinks.objects import commit_objects
+from folderflow.sinks.tables import append_new, overwrite_partition, read_if_exists
+from folderflow.sources.filesystem import checksum_paths, list_entries, read_blobs
 
 
 @dataclass
@@ -195,10 +200,9 @@ def ingest_cycle(spark: SparkSession, tables_dir: str, now=DEFAULT_NOW,
     s = settings or CycleSettings(require_checksums=False)
     t = Tables(spark, tables_dir)
     blob_sums = manifests.checksum_blobs(t.file_blobs)
-    stored = manifests.hash_stored_manifests(t.manifest_cache)
 
     def add_checksums(rows: DataFrame) -> DataFrame:
-        return manifests.known_checksums(blob_sums, rows, stored)
+        return manifests.known_checksums(blob_sums, rows, t.manifest_cache)
 
     out = plan_cycle(t.fs_entries, t.file_blobs, t.rules, t.session_ledger, t.folder_snapshots,
                      add_checksums, now, s)
@@ -316,11 +320,6 @@ def run_cycle(spark: SparkSession, roots: DataFrame, profiles: DataFrame, store:
     audit rows are each written as the partition of this cycle, so rerunning
     a cycle with the same ``now`` replaces rather than repeats them.
     """
-    from folderflow.sinks.folders import move_folders
-    from folderflow.sinks.objects import commit_objects, copy_files
-    from folderflow.sinks.tables import append_new
-    from folderflow.sources.filesystem import checksum_paths, list_entries, read_blobs
-
     s = settings or CycleSettings()
     stamp = _stamp(now)
     rules = discovery.session_rules(roots, profiles)
@@ -356,7 +355,7 @@ def run_cycle(spark: SparkSession, roots: DataFrame, profiles: DataFrame, store:
         to_publish.select("session_path", "profile", "session_id"), entry_rows, s.prefix
     ).join(entry_rows.select("session_path", "profile", "relative_path", "size", "sha256"),
            ["session_path", "profile", "relative_path"])
-    outcomes = copy_files(transfer, dest, s.attempts, s.backoff_seconds)
+    outcomes = object_store.copy_files(transfer, dest, s.attempts, s.backoff_seconds)
     summary = publish.summarize_transfers(outcomes)
     commit_plan = (to_publish.select("session_id")
                    .join(publish.commit_plan(outcomes), "session_id", "left")
@@ -429,7 +428,6 @@ def copy_files(spark: SparkSession, tables_dir: str, dest: str | None = None,
     stored contents is copied once, from its largest). One outcome per file,
     with the digest of what was written, so the copy can be verified.
     """
-    from folderflow.sinks.blob_copy import copy_blobs
     t = Tables(spark, tables_dir)
     kept = inventory.filter_ignored_files(t.files, t.sessions, "manifest")
     plan = publish.plan_object_keys(t.candidates(now), kept, prefix)

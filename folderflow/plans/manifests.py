@@ -46,7 +46,7 @@ def manifest_entries_of_sessions(t: Tables, sessions: DataFrame) -> DataFrame:
     """Kept files (manifest scope) of ``sessions`` with ISO mtime and best known checksum."""
     kept = filter_ignored_files(t.files, sessions, "manifest")
     return ops.known_checksums(ops.checksum_blobs(t.file_blobs), ops.entry_rows(kept),
-                               ops.hash_stored_manifests(t.manifest_cache))
+                               t.manifest_cache)
 
 
 def build_manifests(spark: SparkSession, tables_dir: str, machine_id: str = DEFAULT_MACHINE_ID,
@@ -108,8 +108,7 @@ def print_folder_manifest(spark: SparkSession, tables_dir: str,
              .agg(F.max("size").alias("size"), F.max("mtime").alias("mtime"))
              .withColumn("profile", F.lit("")))
     entries = materialize(ops.known_checksums(ops.checksum_blobs(t.file_blobs),
-                                              ops.entry_rows(files),
-                                              ops.hash_stored_manifests(t.manifest_cache)))
+                                              ops.entry_rows(files), t.manifest_cache))
     built = ops.build_manifests(sessions, entries, machine_id, lab_id)
     hashes = ops.stream_manifest_hashes(sessions, entries, machine_id, lab_id)
     return (built.join(hashes.select(*SESSION_KEYS, "manifest_hash"), SESSION_KEYS)
