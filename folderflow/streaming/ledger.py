@@ -21,7 +21,8 @@ from pyspark.sql import types as T
 from folderflow.operators.ledger import continue_ledger, replay_ledger
 from folderflow.schemas import LEDGER_CHANGES, SESSION_LEDGER
 from folderflow.session import materialize
-from folderflow.streaming.tables import BATCH, batch_ids, latest, read_all, write_batch
+from folderflow.streaming.tables import (BATCH, COMPACT_EVERY, batch_ids, compact, latest,
+                                         read_all, write_batch)
 
 
 FRONTIER = T.StructType(SESSION_LEDGER.fields + [
@@ -33,8 +34,9 @@ FRONTIER = T.StructType(SESSION_LEDGER.fields + [
 class LedgerState:
     """Folders of the state tables of one ledger stream."""
 
-    def __init__(self, spark: SparkSession, work_dir: str):
+    def __init__(self, spark: SparkSession, work_dir: str, compact_every: int = COMPACT_EVERY):
         self.spark = spark
+        self.compact_every = compact_every
         self.changes = f"{work_dir}/changes"
         self.ledger = f"{work_dir}/ledger"
         self.frontier = f"{work_dir}/frontier"
@@ -88,6 +90,7 @@ class LedgerState:
                         F.col("created_at").isNotNull().alias("upserted")))
         kept = front.join(touched.select("session_id"), "session_id", "left_anti")
         write_batch(kept.unionByName(seen), self.frontier, batch_id)
+        compact(spark, self.ledger, SESSION_LEDGER, ["session_id"], batch_id, self.compact_every)
 
 
 def run_ledger_stream(changes: DataFrame, state: LedgerState, trigger: dict | None = None) -> None:

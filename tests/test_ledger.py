@@ -145,7 +145,7 @@ def test_ledger_stream_over_real_changes_in_arrival_order(spark, tmp_path):
         for i in range(7):  # stored order: out-of-order and re-delivered rows included
             pq.write_table(table.slice(i * step, step), str(source / f"part-{i:03d}.parquet"))
         got = ledger_changes_stream(spark, str(source.parent), work_dir=str(tmp_path / scale / "w"),
-                                    max_files_per_trigger=1)
+                                    max_files_per_trigger=1, compact_every=2)
         assert spark_rows(got) == duckdb_rows(LEDGER_CHANGES_STREAM_SQL, folder), scale
 
 
