@@ -51,7 +51,7 @@ from folderflow.sources.filesystem import checksum_paths, list_entries, read_blo
 
 @dataclass
 class CycleSettings:
-    """Parameters of the service; defaults are those it ships with."""
+    """Parameters of an ingestion deployment, with their defaults."""
 
     window_seconds: float = completion.DEFAULT_WINDOW_SECONDS
     prefix: str = DEFAULT_PREFIX

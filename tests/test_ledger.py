@@ -67,7 +67,7 @@ def test_duplicate_truth_table(spark):
 
 
 def sequential(changes):
-    """Apply changes one at a time, in seq order, the way the service updates its ledger."""
+    """Apply changes one at a time, in seq order, as a row-by-row ledger store would."""
     ledger = {}
     for c in sorted(set(changes), key=lambda c: c[1]):
         sid, _, at, op = c[0], c[1], c[2], c[3]
