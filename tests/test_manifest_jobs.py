@@ -141,3 +141,23 @@ def test_written_manifests_read_back(spark, tmp_path):
         expected = {k: rows[w.manifest_hash][k] for k in KEYS}
         assert doc == expected
         assert text == json.dumps(expected, sort_keys=True, indent=2)
+
+
+FOLDER_TOTALS = """
+WITH d AS (SELECT DISTINCT session_path FROM fs_entries
+           WHERE relative_path = '' AND is_dir AND error IS NULL AND session_path IS NOT NULL),
+f AS (SELECT session_path, relative_path, max(size) AS size FROM fs_entries
+      WHERE is_dir = false AND relative_path <> '' AND error IS NULL GROUP BY ALL)
+SELECT d.session_path, split_part(d.session_path, '/', -1), count(f.relative_path),
+       coalesce(sum(f.size), 0)
+FROM d LEFT JOIN f USING (session_path) GROUP BY ALL"""
+
+
+def test_printed_manifests_use_folder_names_and_every_file(spark):
+    folder = tables_dir("sf0.01")
+    got = PM.print_folder_manifest(spark, folder).select(
+        "session_path", "session_id", "file_count", "total_bytes")
+    expected = duckdb.connect()
+    expected.execute(f"CREATE VIEW fs_entries AS SELECT * FROM "
+                     f"read_parquet('{os.path.join(folder, 'fs_entries.parquet')}')")
+    assert spark_rows(got) == rows_of(expected, FOLDER_TOTALS)
