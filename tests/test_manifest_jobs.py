@@ -161,3 +161,22 @@ def test_printed_manifests_use_folder_names_and_every_file(spark):
     expected.execute(f"CREATE VIEW fs_entries AS SELECT * FROM "
                      f"read_parquet('{os.path.join(folder, 'fs_entries.parquet')}')")
     assert spark_rows(got) == rows_of(expected, FOLDER_TOTALS)
+
+
+def test_ready_sessions_count_their_kept_files(spark):
+    from folderflow.plans.discovery import RESOLVE_SESSION_IDS_SQL
+    from folderflow.plans.inventory import CHECK_MARKERS_SQL, FILTER_IGNORED_FILES_SQL
+    from helpers import duckdb_rows
+
+    folder = tables_dir("sf0.01")
+    sql = f"""
+    WITH kept AS ({FILTER_IGNORED_FILES_SQL}), marks AS ({CHECK_MARKERS_SQL}),
+         ids AS ({RESOLVE_SESSION_IDS_SQL})
+    SELECT i.session_id, m.session_path, m.profile, count(k.relative_path),
+           coalesce(sum(k.size), 0)
+    FROM marks m JOIN ids i USING (session_path, profile)
+    LEFT JOIN kept k USING (session_path, profile)
+    WHERE m.markers_ok GROUP BY ALL"""
+    got = PM.ready_session_manifests(spark, folder).select(
+        "session_id", "session_path", "profile", "file_count", "total_bytes")
+    assert spark_rows(got) == duckdb_rows(sql, folder)
