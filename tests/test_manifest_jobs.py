@@ -180,3 +180,22 @@ def test_ready_sessions_count_their_kept_files(spark):
     got = PM.ready_session_manifests(spark, folder).select(
         "session_id", "session_path", "profile", "file_count", "total_bytes")
     assert spark_rows(got) == duckdb_rows(sql, folder)
+
+
+def test_built_manifests_list_kept_files_in_path_order(spark):
+    from folderflow.plans.discovery import RESOLVE_SESSION_IDS_SQL
+    from folderflow.plans.inventory import FILTER_IGNORED_FILES_SQL
+    from helpers import duckdb_rows
+
+    folder = tables_dir("sf0.01")
+    sql = f"""
+    WITH kept AS ({FILTER_IGNORED_FILES_SQL}), ids AS ({RESOLVE_SESSION_IDS_SQL})
+    SELECT i.session_id, i.session_path, i.profile,
+           coalesce(list_sort(list(k.relative_path) FILTER (WHERE k.relative_path IS NOT NULL)),
+                    []::VARCHAR[]),
+           count(k.relative_path), coalesce(sum(k.size), 0)
+    FROM ids i LEFT JOIN kept k USING (session_path, profile) GROUP BY ALL"""
+    built = PM.build_manifests(spark, folder).selectExpr(
+        "session_id", "session_path", "profile", "transform(files, f -> f.relative_path)",
+        "file_count", "total_bytes")
+    assert spark_rows(built) == duckdb_rows(sql, folder)
