@@ -16,7 +16,7 @@ from folderflow.operators import publish as ops
 from folderflow.operators.inventory import filter_ignored_files
 from folderflow.operators.manifests import hash_stored_manifests
 from folderflow.plans.context import DEFAULT_NOW, DEFAULT_PREFIX, Tables
-from folderflow.plans.sql_common import IDS_CTE
+from folderflow.plans.sql_common import IDS_CTE, META_BLOBS_CTE, RULES_CTE
 from folderflow.session import fresh_dir
 from folderflow.sinks.objects import commit_objects
 from folderflow.sinks.tables import append_new
@@ -268,3 +268,25 @@ FROM uploaded_files u LEFT JOIN session_ledger l USING (session_id) GROUP BY 1""
 def processed_without_upload(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return disc.processed_without_upload(t.fs_entries, t.file_blobs, t.rules, t.session_ledger)
+
+
+PROCESSED_WITHOUT_UPLOAD_SQL = "WITH" + RULES_CTE + "," + META_BLOBS_CTE + """,
+arch AS (SELECT DISTINCT root, session_path || '/' || relative_path AS archived_path,
+                relative_path AS name
+         FROM fs_entries
+         WHERE folder = 'processed' AND is_dir AND relative_path <> ''
+           AND NOT contains(relative_path, '/')),
+tries AS (SELECT a.archived_path, r.profile, m.name AS meta, m.pos
+          FROM arch a JOIN rules r USING (root),
+               unnest(r.metadata_files) WITH ORDINALITY AS m(name, pos)),
+hit AS (SELECT t.archived_path, t.profile, arg_min(b.meta_id, t.pos) AS meta_id
+        FROM tries t JOIN meta_blobs b
+          ON b.session_path = t.archived_path AND b.relative_path = t.meta
+        GROUP BY ALL),
+res AS (SELECT a.archived_path, min(coalesce(h.meta_id, a.name)) AS session_id
+        FROM arch a LEFT JOIN rules r USING (root)
+        LEFT JOIN hit h ON h.archived_path = a.archived_path AND h.profile = r.profile
+        GROUP BY 1)
+SELECT res.archived_path, res.session_id, l.status AS ledger_status
+FROM res LEFT JOIN session_ledger l USING (session_id)
+WHERE res.session_id NOT IN (SELECT session_id FROM session_ledger WHERE status = 'uploaded')"""
