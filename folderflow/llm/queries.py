@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from folderflow.llm import bpe, language, mixing, secret_scan
+from folderflow.llm import bpe, jaccard, language, mixing, secret_scan
 
 
 def read_table(spark: SparkSession, tables: str, name: str) -> DataFrame:
@@ -69,3 +69,8 @@ def document_secrets(spark: SparkSession, tables: str) -> DataFrame:
         F.sha2(secret_scan.describe_spans(base), 256).alias("base_sha256"),
         secret_scan.describe_spans(spans).alias("spans"),
         F.size(F.filter(spans, lambda s: s["live"])).cast("long").alias("n_live"))
+
+
+def near_duplicate_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """The group of near duplicates that each document belongs to."""
+    return jaccard.near_duplicate_groups(read_table(spark, tables, "documents"))
