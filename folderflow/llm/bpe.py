@@ -31,7 +31,7 @@ from pyspark.sql.types import BinaryType, StringType, StructField, StructType
 
 from folderflow.llm.storage import map_batches
 
-MEMORY_WORDS = 600_000
+MEMORY_WORDS = 400_000
 NO_RANK = 1 << 60
 
 
