@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from folderflow.llm import bpe, language, mixing, secret_scan
+from folderflow.llm import bpe, jaccard, language, mixing, secret_scan
 from folderflow.llm.queries import cycled_weights, read_table
 from folderflow.llm.storage import materialize
 
@@ -27,6 +27,11 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     return language.identify_languages(docs, model).where(~F.col("rejected")).select(docs.columns)
 
 
+def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """One document of each group of near duplicates, and all others."""
+    return jaccard.keep_one_of_each_group(docs)
+
+
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, with live-looking secrets masked and ``n_chars`` brought up to date."""
     return secret_scan.mask_live_secrets(docs).withColumn(
@@ -48,6 +53,7 @@ def to_token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 STAGES = [
     ("language_id", keep_known_languages),
+    ("jaccard_join", drop_near_duplicates),
     ("secret_scan", mask_secrets),
     ("mix_sources", mix),
     ("bpe_encode", to_token_ids),
