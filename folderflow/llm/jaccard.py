@@ -5,12 +5,13 @@ similarity of at least 0.75. The join finds every such link between different
 sets, or proves that both ends are already connected.
 
 1. Documents with equal sets collapse into one *node*, named by a hash of the set.
-2. Sets that similar must share a shingle among the first quarter of each set, if
-   all sets are sorted alike. Shingles that many documents share sort last, so
-   that this quarter is rarely shared by chance. Only nodes that share such a
-   shingle can link.
-3. Each node is compared with the smallest node that shares a shingle with it.
-   This connects most copies without comparing all pairs of a large group.
+2. If all sets are sorted alike, sets that similar must share several shingles
+   among the first third of each (see :func:`least_support`). Shingles that many
+   documents share sort last, so that this part is rarely shared by chance. Nodes
+   with too few shared shingles there cannot link and leave the join.
+3. Each node is compared with one leader per shared shingle, then, where groups
+   remain apart, with another leader, until a round connects nothing more. This
+   connects most copies without comparing all pairs of a large group.
 4. Nodes that share a shingle but are still unconnected meet in tiles, sorted by
    size, where only sizes within the limit are compared. Each set has a bitmap of
    1,024 parity bits; the number of differing bits bounds the overlap of two sets
@@ -45,11 +46,13 @@ from folderflow.session import broadcast_if_small
 SHINGLE_WORDS = 5
 PERCENT = 75
 BITMAP_BITS = 1024
-FREQUENT_SHARE = 1000
-FREQUENT_MAX = 500_000
+FREQUENT_SHARE = 10_000
+FREQUENT_MAX = 1_000_000
 SEEN_NODES = 500_000
 COUNTED_SHINGLES = 2_000_000
 TILE_ROWS = 1024
+SHORT_RUN = 64
+LEADER_ROUNDS = 8
 
 
 def shingle_sets(part: pa.RecordBatch) -> Iterator[np.ndarray]:
@@ -77,13 +80,24 @@ def least_overlap(total: np.ndarray) -> np.ndarray:
     return -(-PERCENT * total // (100 + PERCENT))
 
 
+def least_support(size):
+    """Shingles that linked sets share at least among their first ones.
+
+    At most a quarter of a set is missing from a set it links with. So the first
+    ``size / 4 + s`` shingles of a set hold at least ``s`` common ones, and these
+    are the first common ones in the shared order. For sets of different size,
+    the smaller ``s`` counts.
+    """
+    return size // 16 + 1
+
+
 def _frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Shingles in at least one of ``FREQUENT_SHARE`` documents of a run, with that count."""
+    """Shingles in at least two, and one of ``FREQUENT_SHARE``, documents of a run, with that count."""
     held, size = [], 0
 
     def counted() -> pa.RecordBatch:
         found, n = np.unique(np.concatenate(held), return_counts=True)
-        common = n >= max(3, len(held) / FREQUENT_SHARE)
+        common = n >= max(2, len(held) / FREQUENT_SHARE)
         return pa.RecordBatch.from_pydict({
             "shingle": pa.array(found[common].view(np.int64)), "n": pa.array(n[common].astype(np.int64))})
 
@@ -135,7 +149,7 @@ def _sign(keys: int, names: list[str], frequent):
                         ordered = np.concatenate((shingles[~late], shingles[late]))
                     else:
                         ordered = shingles
-                    prefixes.append(ordered[:n + -PERCENT * n // 100 + 1].view(np.int64))
+                    prefixes.append(ordered[:n + -PERCENT * n // 100 + least_support(n)].view(np.int64))
                     bitmaps.append(parity_bitmap(shingles))
                 if len(seen) > SEEN_NODES:
                     seen.clear()
@@ -167,6 +181,25 @@ def _filter_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             yield batch.select(["a", "b"]).filter(pa.array(keep))
 
 
+def _pairs(a_size, a_node, b_size, b_node) -> pa.RecordBatch:
+    return pa.RecordBatch.from_pydict({
+        "a": pa.array(np.minimum(a_node, b_node)), "b": pa.array(np.maximum(a_node, b_node)),
+        "support": pa.array(least_support(np.minimum(a_size, b_size)))})
+
+
+def _short_runs(batch: pa.RecordBatch, keys: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """The same pairs for many shingles with few rows each, one distance between rows at a time."""
+    size, node, label = (batch.column(c).to_numpy() for c in ("size", "node", "label"))
+    bits = _bitmap_rows(batch.column("bits"))
+    for distance in range(1, SHORT_RUN):
+        i = np.flatnonzero(keys[:-distance] == keys[distance:])
+        if not len(i):
+            break
+        i = i[label[i] != label[i + distance]]
+        i = i[_similar_enough(size[i], size[i + distance], bits[i], bits[i + distance])]
+        yield _pairs(size[i], node[i], size[i + distance], node[i + distance])
+
+
 def _tile_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Pairs of unconnected nodes that may link, from rows sorted by shingle and size.
 
@@ -175,9 +208,17 @@ def _tile_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """
     key, held = None, None
     for batch in batches:
+        if not batch.num_rows:
+            continue
         keys = batch.column("key").to_numpy()
-        cuts = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1]))) if len(keys) else []
-        for start, end in zip(cuts, [*cuts[1:], len(keys)]):
+        cuts = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1])))
+        ends = np.append(cuts[1:], len(keys))
+        # Runs at the edges of a batch may go on in its neighbours.
+        short = (ends - cuts <= SHORT_RUN) & (cuts > 0) & (ends < len(keys))
+        if short.any():
+            rows = np.repeat(short, ends - cuts)
+            yield from _short_runs(batch.filter(pa.array(rows)), keys[rows])
+        for start, end in zip(cuts[~short], ends[~short]):
             if keys[start] != key:
                 key, held = keys[start], None
             for at in range(start, end, TILE_ROWS):
@@ -198,9 +239,7 @@ def _tile_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                         size[:, None], rows[0], bits[:, None], rows[3])
                     i, j = np.nonzero(fits)
                     if len(i):
-                        yield pa.RecordBatch.from_pydict({
-                            "a": pa.array(np.minimum(node[i], rows[1][j])),
-                            "b": pa.array(np.maximum(node[i], rows[1][j]))})
+                        yield _pairs(size[i], node[i], rows[0][j], rows[1][j])
 
 
 def _sets_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -238,20 +277,28 @@ def near_duplicate_groups(documents: DataFrame, *, key: str = "doc_id", text: st
         StructType([texts.schema["key"], StructField("size", LongType()), StructField("node", LongType()),
                     StructField("prefix", ArrayType(LongType())), StructField("bits", BinaryType())])))
 
-    # Nodes that share an early shingle with another node, and the smallest such node.
+    # Nodes that share early shingles with others.
     by_shingle = Window.partitionBy("shingle")
-    sharing = materialize(signed.where("prefix is not null").select(
-        "node", F.explode("prefix").alias("shingle")).withColumn(
-        "least", F.min("node").over(by_shingle)).withColumn(
-        "most", F.max("node").over(by_shingle)).where("least < most").select("shingle", "node", "least"))
-    nodes = sharing.select("node").distinct()
+
+    def shared(rows: DataFrame, name: str) -> DataFrame:
+        return rows.withColumn("least", F.min(name).over(by_shingle)).withColumn(
+            "most", F.max(name).over(by_shingle)).where("least < most").drop("most")
+
+    early = materialize(shared(signed.where("prefix is not null").select(
+        "node", F.explode("prefix").alias("shingle")), "node").select("shingle", "node"))
+    support = early.groupBy("node").agg(F.count("*").alias("support"))
+    smallest_partner = F.ceil(PERCENT * F.col("size") / 100).cast("long")
     described = materialize(signed.where("bits is not null").select("node", "size", "bits").join(
-        nodes, "node", "left_semi").dropDuplicates(["node"]))
+        support, "node").where(F.col("support") >= F.floor(smallest_partner / 16) + 1).drop(
+        "support").dropDuplicates(["node"]))
+    sharing = materialize(shared(early.join(described, "node", "left_semi").distinct(), "node").select(
+        "shingle", "node"))
+    nodes = sharing.select("node").distinct()
     holders = broadcast_if_small(materialize(signed.join(nodes, "node", "left_semi").groupBy("node").agg(
         F.min("key").alias("key"))))
     sets = materialize(map_batches(
         texts.join(holders, texts["key"].eqNullSafe(holders["key"])).select("node", "text"),
-        _sets_of, "node long, shingles binary").dropDuplicates(["node"]))
+        _sets_of, "node long, shingles binary"))
 
     def side(table: DataFrame, name: str) -> DataFrame:
         return table.toDF(*[name if c == "node" else f"{c}_{name}" for c in table.columns])
@@ -261,25 +308,33 @@ def near_duplicate_groups(documents: DataFrame, *, key: str = "doc_id", text: st
             pairs.join(side(sets, "b"), "b").join(side(sets, "a"), "a").select(
                 "a", "b", "shingles_a", "shingles_b"), _exact, "a long, b long"))
 
-    first = sharing.where("node <> least").select(F.col("least").alias("a"), F.col("node").alias("b")).distinct()
-    links = linked(map_batches(
-        first.join(side(described, "b"), "b").join(side(described, "a"), "a").select(
-            "a", "b", "size_a", "size_b", "bits_a", "bits_b"), _filter_pairs, "a long, b long"))
-
-    joined = sharing.select("shingle", "node").distinct().join(
-        connected_components(links), "node", "left").select(
-        "shingle", "node", F.coalesce("component", "node").alias("label"))
-    apart = joined.withColumn("least", F.min("label").over(by_shingle)).withColumn(
-        "most", F.max("label").over(by_shingle)).where("least < most").join(described, "node").select(
+    links, labelled = None, sharing.withColumn("label", F.col("node"))
+    for attempt in range(LEADER_ROUNDS):
+        # A different order of nodes makes another node of each shingle the leader.
+        leader = F.min(F.struct(F.xxhash64("node", F.lit(attempt)).alias("order"), "node", "label")).over(by_shingle)
+        pairs = shared(labelled, "label").withColumn("leader", leader).where(
+            F.col("label") != F.col("leader.label")).select(
+            F.least("node", "leader.node").alias("a"), F.greatest("node", "leader.node").alias("b")).distinct()
+        found = linked(map_batches(
+            pairs.join(side(described, "b"), "b").join(side(described, "a"), "a").select(
+                "a", "b", "size_a", "size_b", "bits_a", "bits_b"), _filter_pairs, "a long, b long"))
+        if found.isEmpty():
+            break
+        links = found if links is None else links.unionByName(found)
+        labelled = materialize(sharing.join(connected_components(links), "node", "left").select(
+            "shingle", "node", F.coalesce("component", "node").alias("label")))
+    links = found if links is None else links
+    apart = shared(labelled, "label").join(described, "node").select(
         F.col("shingle").alias("key"), "node", "label", "size", "bits")
     tiles = apart.repartition("key").sortWithinPartitions("key", "size", "node")
-    more = linked(map_batches(tiles, _tile_pairs, "a long, b long").distinct())
+    more = linked(map_batches(tiles, _tile_pairs, "a long, b long, support long").groupBy("a", "b", "support").agg(
+        F.count("*").alias("shared")).where("shared >= support").select("a", "b"))
 
     groups = connected_components(links.unionByName(more))
-    labelled = signed.select("key", "size", "node").join(groups, "node", "left").select(
+    members = signed.select("key", "size", "node").join(groups, "node", "left").select(
         "key", "size", F.coalesce("component", "node").alias("label"))
-    names = labelled.where("label is not null").groupBy("label").agg(F.min("key").alias("component_id"))
-    return labelled.join(names, "label", "left").select(
+    names = members.where("label is not null").groupBy("label").agg(F.min("key").alias("component_id"))
+    return members.join(names, "label", "left").select(
         F.col("key").alias(key), F.col("size").alias("n_shingles"),
         F.coalesce("component_id", "key").alias("component_id"))
 
