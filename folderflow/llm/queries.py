@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from folderflow.llm import bpe, jaccard, language, mixing, secret_scan
+from folderflow.llm import bpe, huffman, jaccard, language, mixing, neighbours, repeats, secret_scan, simhash, toxicity
+from folderflow.session import fresh_dir
 
 
 def read_table(spark: SparkSession, tables: str, name: str) -> DataFrame:
@@ -74,3 +75,35 @@ def document_secrets(spark: SparkSession, tables: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, tables: str) -> DataFrame:
     """The group of near duplicates that each document belongs to."""
     return jaccard.near_duplicate_groups(read_table(spark, tables, "documents"))
+
+
+def token_files(spark: SparkSession, tables: str) -> DataFrame:
+    """Position, length and checksum of every document's ids, read back from written token files."""
+    path = fresh_dir(spark, "tokens")
+    huffman.write_token_files(read_table(spark, tables, "documents"), path)
+    return huffman.read_token_files(spark, path, keep_ids=False)
+
+
+def document_toxicity(spark: SparkSession, tables: str) -> DataFrame:
+    """Toxicity of every document, learned from the labels of two thirds of them."""
+    documents = read_table(spark, tables, "documents")
+    held_out = fold("doc_id", 3) == 1
+    labels = read_table(spark, tables, "labels").select("doc_id", "toxic")
+    model = toxicity.fit_toxicity(documents.select("doc_id", "text").join(labels, "doc_id").where(~held_out))
+    scored = toxicity.score_toxicity(documents.select("doc_id", held_out.alias("held_out"), "text"), model)
+    return scored.select("doc_id", "held_out", "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def document_fingerprints(spark: SparkSession, tables: str) -> DataFrame:
+    """Fingerprint of every document, beside those of a half-replaced copy and of the next document."""
+    return simhash.compare_with_edits(read_table(spark, tables, "documents"))
+
+
+def embedding_neighbours(spark: SparkSession, tables: str) -> DataFrame:
+    """The ten nearest other vectors of every hundredth vector."""
+    return neighbours.nearest_neighbours(read_table(spark, tables, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def documents_without_repeats(spark: SparkSession, tables: str) -> DataFrame:
+    """What remains of every document without the passages that occur more than once."""
+    return repeats.remove_repeats(read_table(spark, tables, "documents"), keep_text=False)
