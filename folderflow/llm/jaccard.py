@@ -178,7 +178,7 @@ def _filter_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         if batch.num_rows:
             keep = _similar_enough(batch.column("size_a").to_numpy(), batch.column("size_b").to_numpy(),
                                    _bitmap_rows(batch.column("bits_a")), _bitmap_rows(batch.column("bits_b")))
-            yield batch.select(["a", "b"]).filter(pa.array(keep))
+            yield batch.select(["a", "b", "label_a", "label_b"]).filter(pa.array(keep))
 
 
 def _pairs(a_size, a_node, b_size, b_node) -> pa.RecordBatch:
@@ -261,7 +261,7 @@ def _exact(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             both.sort(kind="stable")
             common = int(np.count_nonzero(both[1:] == both[:-1]))
             keep.append(100 * common >= PERCENT * (len(both) - common))
-        yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+        yield batch.drop_columns(["shingles_a", "shingles_b"]).filter(pa.array(keep, pa.bool_()))
 
 
 def near_duplicate_groups(documents: DataFrame, *, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -304,28 +304,32 @@ def near_duplicate_groups(documents: DataFrame, *, key: str = "doc_id", text: st
         return table.toDF(*[name if c == "node" else f"{c}_{name}" for c in table.columns])
 
     def linked(pairs: DataFrame) -> DataFrame:
+        names = ", ".join(f"{c} long" for c in pairs.columns)
         return materialize(map_batches(
             pairs.join(side(sets, "b"), "b").join(side(sets, "a"), "a").select(
-                "a", "b", "shingles_a", "shingles_b"), _exact, "a long, b long"))
+                *pairs.columns, "shingles_a", "shingles_b"), _exact, names))
 
+    # ``labelled`` keeps only shingles whose nodes are not all connected yet, so it shrinks every round.
     links, labelled = None, sharing.withColumn("label", F.col("node"))
     for attempt in range(LEADER_ROUNDS):
         # A different order of nodes makes another node of each shingle the leader.
         leader = F.min(F.struct(F.xxhash64("node", F.lit(attempt)).alias("order"), "node", "label")).over(by_shingle)
-        pairs = shared(labelled, "label").withColumn("leader", leader).where(
-            F.col("label") != F.col("leader.label")).select(
-            F.least("node", "leader.node").alias("a"), F.greatest("node", "leader.node").alias("b")).distinct()
+        pairs = labelled.withColumn("leader", leader).where(F.col("label") != F.col("leader.label")).select(
+            F.col("node").alias("a"), F.col("leader.node").alias("b"), F.col("label").alias("label_a"),
+            F.col("leader.label").alias("label_b")).distinct()
         found = linked(map_batches(
             pairs.join(side(described, "b"), "b").join(side(described, "a"), "a").select(
-                "a", "b", "size_a", "size_b", "bits_a", "bits_b"), _filter_pairs, "a long, b long"))
+                *pairs.columns, "size_a", "size_b", "bits_a", "bits_b"), _filter_pairs,
+            "a long, b long, label_a long, label_b long"))
         if found.isEmpty():
             break
         links = found if links is None else links.unionByName(found)
-        labelled = materialize(sharing.join(connected_components(links), "node", "left").select(
-            "shingle", "node", F.coalesce("component", "node").alias("label")))
-    links = found if links is None else links
-    apart = shared(labelled, "label").join(described, "node").select(
-        F.col("shingle").alias("key"), "node", "label", "size", "bits")
+        merged = connected_components(found.select(F.col("label_a").alias("a"), F.col("label_b").alias("b")))
+        labelled = materialize(shared(labelled.join(merged, labelled["label"] == merged["node"], "left").select(
+            "shingle", labelled["node"], F.coalesce("component", "label").alias("label")), "label").select(
+            "shingle", "node", "label"))
+    links = (found if links is None else links).select("a", "b")
+    apart = labelled.join(described, "node").select(F.col("shingle").alias("key"), "node", "label", "size", "bits")
     tiles = apart.repartition("key").sortWithinPartitions("key", "size", "node")
     more = linked(map_batches(tiles, _tile_pairs, "a long, b long, support long").groupBy("a", "b", "support").agg(
         F.count("*").alias("shared")).where("shared >= support").select("a", "b"))

@@ -70,9 +70,12 @@ def gram_counts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 
 def _vectors(counts: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    vectors = np.log1p(counts) * weights
-    norms = np.linalg.norm(vectors, axis=1, keepdims=True)
-    return vectors / np.where(norms == 0, 1, norms)
+    """Scaled TF-IDF vectors, computed in place of the counts."""
+    np.log1p(counts, out=counts)
+    counts *= weights
+    norms = np.linalg.norm(counts, axis=1, keepdims=True)
+    counts /= np.where(norms == 0, 1, norms)
+    return counts
 
 
 def _count_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -110,9 +113,9 @@ def _cluster(vectors: np.ndarray, k: int, rounds: int = 12) -> np.ndarray:
     return found.astype(np.float32)
 
 
-def _floors(counts: np.ndarray, nearest: np.ndarray) -> np.ndarray:
+def _floors(grams: np.ndarray, nearest: np.ndarray) -> np.ndarray:
     """A quarter of the lowest similarity seen among texts of each length or longer."""
-    size = np.log2(np.maximum(counts.sum(axis=1), 1)).astype(int)
+    size = np.log2(np.maximum(grams, 1)).astype(int)
     floors = np.full(64, np.inf)
     np.minimum.at(floors, size, nearest / 4)
     floors = np.minimum.accumulate(floors[::-1])[::-1]
@@ -145,15 +148,19 @@ def fit_languages(labelled: DataFrame, *, text: str = "text", language: str = "l
     share = F.create_map(*[F.lit(x) for name, n in sizes.items() for x in (name, min(1.0, each / n))])
     picked = rows.where(F.pmod("pick", F.lit(1 << 20)) < share[F.col("language")] * (1 << 20))
     sample = map_batches(picked.select("language", "text"), _sampled_counts,
-                         "language string, counts binary").collect()
-    if not sample:
+                         "language string, counts binary").toArrow()
+    if not len(sample):
         return None
-    counts = np.stack([np.frombuffer(r["counts"], np.float32) for r in sample])
-    labels = np.array([r["language"] for r in sample])
+    labels = np.array(sample.column("language").to_pylist())
+    counts = np.empty((len(labels), DIMENSIONS), np.float32)
+    for row, value in enumerate(sample.column("counts")):
+        counts[row] = np.frombuffer(value.as_buffer(), np.float32)
+    del sample
+    grams = counts.sum(axis=1)
     vectors = _vectors(counts, weights)
     names, found = [], []
     for name in sorted(set(labels)):
-        own = vectors[(labels == name) & (counts.sum(axis=1) > 0)]
+        own = vectors[(labels == name) & (grams > 0)]
         if len(own):
             # A fixed order makes the clustering independent of how rows arrive.
             clusters = _cluster(own[np.lexsort(own[:, :8].T)], centroids)
@@ -163,8 +170,8 @@ def fit_languages(labelled: DataFrame, *, text: str = "text", language: str = "l
         return None
     stacked = np.concatenate(found)
     nearest = (vectors @ stacked.T).max(axis=1)
-    known = counts.sum(axis=1) > 0
-    return LanguageModel(tuple(names), stacked, weights, _floors(counts[known], nearest[known]))
+    known = grams > 0
+    return LanguageModel(tuple(names), stacked, weights, _floors(grams[known], nearest[known]))
 
 
 def _has_letter(part: pa.RecordBatch, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -198,11 +205,12 @@ def identify_languages(texts: DataFrame, model: LanguageModel | None, *,
                 score, rejected = np.zeros(part.num_rows), np.ones(part.num_rows, bool)
                 if model:
                     counts = gram_counts(data, offsets)
+                    grams = counts.sum(axis=1)
                     cosine = _vectors(counts, model.weights) @ model.centroids.T
                     known = _has_letter(part, data, offsets)
                     best = np.where(known, np.argmax(cosine, axis=1), best)
                     score = np.where(known, np.clip(cosine.max(axis=1), 0, 1), 0.0)
-                    size = np.log2(np.maximum(counts.sum(axis=1), 1)).astype(int)
+                    size = np.log2(np.maximum(grams, 1)).astype(int)
                     rejected = ~known | (score < model.floors[size])
                 yield pa.RecordBatch.from_arrays(
                     [*part.columns, pa.array(names[best], pa.string()),

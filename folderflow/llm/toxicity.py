@@ -153,7 +153,7 @@ def train(texts: pa.Array, toxic: np.ndarray) -> ToxicityModel:
 
 
 def fit_toxicity(labelled: DataFrame, *, text: str = "text", label: str = "toxic", key: str = "doc_id",
-                 sample_rows: int = 4000) -> ToxicityModel | None:
+                 sample_rows: int = 2000) -> ToxicityModel | None:
     """Fit a model to rows labelled 0 or 1; ``None`` unless both labels occur.
 
     The sample is chosen by a hash of the key and holds about ``sample_rows``
