@@ -27,38 +27,21 @@ def _char(c: str) -> str:
 
 
 def _set_items(body: str) -> list[tuple[str, str]]:
-    """Split a bracket-set body into (low, high) items; singles have low == high."""
-    # Split on hyphens that form ranges. A hyphen at the very start is literal,
-    # and the character after a range hyphen always ends that range.
-    chunks: list[str] = []
-    start, k = 0, 1
-    while True:
-        k = body.find("-", k)
-        if k < 0:
-            break
-        chunks.append(body[start:k])
-        start = k + 1
-        k = k + 3
-    tail = body[start:]
-    if tail:
-        chunks.append(tail)
-    elif chunks:
-        chunks[-1] += "-"
-    else:
-        chunks.append("-")
-    # Ranges whose bounds are reversed match nothing: drop both bounds.
-    for k in range(len(chunks) - 1, 0, -1):
-        if chunks[k - 1] and chunks[k] and chunks[k - 1][-1] > chunks[k][0]:
-            chunks[k - 1] = chunks[k - 1][:-1] + chunks[k][1:]
-            del chunks[k]
-    items: list[tuple[str, str]] = []
-    for idx, chunk in enumerate(chunks):
-        chars = list(chunk)
-        if idx > 0 and items and chars:
-            low = items.pop()[0]
-            items.append((low, chars[0]))
-            chars = chars[1:]
-        items.extend((c, c) for c in chars)
+    """The (low, high) items of a bracket set; single characters have low == high.
+
+    Read from the left, a character followed by a hyphen and another character is
+    a range, and everything else stands for itself. Reversed ranges match nothing.
+    """
+    items, at = [], 0
+    while at < len(body):
+        if body[at + 1:at + 2] == "-" and at + 2 < len(body):
+            low, high = body[at], body[at + 2]
+            at += 3
+        else:
+            low = high = body[at]
+            at += 1
+        if low <= high:
+            items.append((low, high))
     return items
 
 

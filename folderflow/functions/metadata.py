@@ -23,20 +23,23 @@ def session_id_text(content: bytes | None) -> str | None:
         return None
     try:
         data = json.loads(bytes(content).decode("utf-8"))
-    except (UnicodeDecodeError, ValueError):
+    except (ValueError, RecursionError):
+        # Not UTF-8, not JSON, or nested deeper than any real metadata.
         return None
     if not isinstance(data, dict) or "session_id" not in data:
         return None
     value = data["session_id"]
     if isinstance(value, str):
-        return value
+        # An escaped half of a surrogate pair is no character and cannot be stored.
+        return value if not any("\ud800" <= c <= "\udfff" for c in value) else None
     if value is None:
         return "None"
     if isinstance(value, bool):
         return "True" if value else "False"
     if isinstance(value, int):
         return str(value)
-    return json.dumps(value, separators=(",", ":"), ensure_ascii=False)
+    text = json.dumps(value, separators=(",", ":"), ensure_ascii=False)
+    return text if not any("\ud800" <= c <= "\udfff" for c in text) else None
 
 
 @F.pandas_udf(T.StringType())

@@ -145,7 +145,7 @@ def session_id_conflicts(candidates: DataFrame) -> DataFrame:
 
 # Whitespace at either end, or any control character, makes an id unsafe.
 _EDGE_SPACE = r"(?U)\A\s|\s\z"
-_CONTROL = r"\p{Cntrl}"
+_CONTROL = r"\p{Cc}"
 
 
 def unsafe_session_ids(candidates: DataFrame, entries: DataFrame) -> DataFrame:

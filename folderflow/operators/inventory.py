@@ -128,9 +128,11 @@ def check_markers(entries: DataFrame, sessions: DataFrame, rules: DataFrame) ->
                .groupBy(*SESSION_KEYS)
                .agg(F.array_sort(F.collect_set("relative_path")).alias("missing")))
     empty = F.array().cast("array<string>")
-    return (sessions.select(*SESSION_KEYS).distinct()
-            .join(missing, SESSION_KEYS, "left")
-            .select(*SESSION_KEYS, F.coalesce("missing", empty).alias("missing"))
+    every = sessions.select(*SESSION_KEYS).distinct()
+    # Null-safe: a session without a path lacks all of its markers.
+    same = every["session_path"].eqNullSafe(missing["session_path"]) & every["profile"].eqNullSafe(missing["profile"])
+    return (every.join(missing, same, "left")
+            .select(*[every[c] for c in SESSION_KEYS], F.coalesce("missing", empty).alias("missing"))
             .withColumn("markers_ok", F.size("missing") == 0))
 
 
@@ -166,7 +168,7 @@ def empty_sessions(entries: DataFrame, sessions: DataFrame) -> DataFrame:
     has_files = (entries.filter((F.col("is_dir") == F.lit(False)) & (F.col("relative_path") != ""))
                  .select("session_path").distinct())
     return (sessions.join(has_files, "session_path", "left_anti")
-            .select(*SESSION_KEYS, (F.size("required_markers") > 0).alias("needs_markers")))
+            .select(*SESSION_KEYS, (F.size("required_markers") > 0).alias("needs_markers")).distinct())
 
 
 def file_extension(name: F.Column) -> F.Column:

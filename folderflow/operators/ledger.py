@@ -259,7 +259,7 @@ def validate_ledger_changes(changes: DataFrame) -> DataFrame:
                .when(((op == "upsert") & upsert_missing)
                      | ((op == "status") & F.col("status").isNull()), "missing_fields")
                .when((op != "upsert") & (F.col("first_upsert").isNull()
-                                         | (F.col("first_upsert") > F.col("seq"))), "before_upsert")
+                                         | (F.col("first_upsert") >= F.col("seq"))), "before_upsert")
                .when(F.col("n_same_seq") > 1, "seq_conflict"))
     return (j.select("session_id", "seq", "op", problem.alias("problem"))
             .filter(F.col("problem").isNotNull()))

@@ -152,7 +152,7 @@ p AS (
          WHEN (d.op = 'upsert' AND (session_path IS NULL OR profile IS NULL OR manifest_hash IS NULL
                 OR status IS NULL OR file_count IS NULL OR total_bytes IS NULL))
               OR (d.op = 'status' AND status IS NULL) THEN 'missing_fields'
-         WHEN d.op <> 'upsert' AND (f.first_upsert IS NULL OR f.first_upsert > d.seq)
+         WHEN d.op <> 'upsert' AND (f.first_upsert IS NULL OR f.first_upsert >= d.seq)
               THEN 'before_upsert'
          WHEN n.n_same > 1 THEN 'seq_conflict' END AS problem
   FROM d LEFT JOIN f USING (session_id) JOIN n USING (seq))

@@ -36,6 +36,10 @@ def _writer(dest: str):
             rows = []
             for rec in pdf.itertuples(index=False):
                 data = bytes(rec.content)
+                if ".." in rec.key.split("/") or rec.key.startswith("/"):
+                    rows.append((rec.session_id, rec.relative_path, rec.key, len(data), None,
+                                 False, "ValueError: the key leaves the target folder"))
+                    continue
                 try:
                     put_bytes(filesystem, f"{base}/{rec.key}", data)
                     rows.append((rec.session_id, rec.relative_path, rec.key, len(data),

@@ -45,9 +45,12 @@ def os_error_text(exc: OSError) -> str:
     return f"{type(exc).__name__}: [Errno {exc.errno}] {exc.strerror}"
 
 
-def _stat_row(path: str) -> tuple[bool | None, int | None, int | None, str | None]:
+def _stat_row(path: str, enter_links: bool = False) -> tuple[bool | None, int | None, int | None, str | None]:
+    """Kind, size and time of an entry; a linked file counts as the file, a linked folder as a folder only with ``enter_links``."""
     try:
         st = os.stat(path)
+        if stat.S_ISDIR(st.st_mode) and not enter_links:
+            st = os.lstat(path)
     except OSError as exc:
         return None, None, None, os_error_text(exc)
     return stat.S_ISDIR(st.st_mode), st.st_size, st.st_mtime_ns // 1000, None
@@ -95,7 +98,7 @@ def _walker(budget: int):
             for rec in pdf.itertuples(index=False):
                 session_path = rec.session_path
                 if rec.relative_path is None:
-                    is_dir, size, mtime, error = _stat_row(session_path)
+                    is_dir, size, mtime, error = _stat_row(session_path, enter_links=True)
                     rows.append(("entry", rec.root, rec.folder, session_path, "", rec.folder,
                                  is_dir, size, mtime, error))
                     if not is_dir:
