@@ -331,7 +331,8 @@ def run_cycle(spark: SparkSession, roots: DataFrame, profiles: DataFrame, store:
     blobs = read_blobs(files.join(meta_names, ["session_path", "relative_path"], "left_semi"))
 
     def add_checksums(rows: DataFrame) -> DataFrame:
-        sums = checksum_paths(rows).select("session_path", "relative_path",
+        # A root with two profiles lists each file twice; it is read and matched once.
+        sums = checksum_paths(rows.dropDuplicates(["session_path", "relative_path"])).select("session_path", "relative_path",
                                            F.col("size").alias("read_size"), "sha256")
         # A file whose length changed since it was listed keeps no checksum;
         # its copy then records what was read.
@@ -421,7 +422,7 @@ def run_cycle(spark: SparkSession, roots: DataFrame, profiles: DataFrame, store:
 
 def copy_files(spark: SparkSession, tables_dir: str, dest: str | None = None,
                prefix: str = "", now=DEFAULT_NOW) -> DataFrame:
-    """Copy every planned file whose bytes the blob table holds to ``dest``.
+    """Copy every planned file to ``dest``; files without stored bytes fail.
 
     The transfer plan is the one of :func:`folderflow.plans.publish.
     plan_object_keys`; bytes come from ``file_blobs`` (a path with several
@@ -433,5 +434,5 @@ def copy_files(spark: SparkSession, tables_dir: str, dest: str | None = None,
     plan = publish.plan_object_keys(t.candidates(now), kept, prefix)
     contents = (t.file_blobs.groupBy("session_path", "relative_path")
                 .agg(F.max_by("content", F.octet_length("content")).alias("content")))
-    with_bytes = plan.join(contents, ["session_path", "relative_path"])
+    with_bytes = plan.join(contents, ["session_path", "relative_path"], "left")
     return copy_blobs(with_bytes, dest or fresh_dir(spark, "objects"))

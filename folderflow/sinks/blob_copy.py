@@ -35,6 +35,10 @@ def _writer(dest: str):
         for pdf in batches:
             rows = []
             for rec in pdf.itertuples(index=False):
+                if rec.content is None:
+                    rows.append((rec.session_id, rec.relative_path, rec.key, None, None,
+                                 False, "FileNotFoundError: no bytes are stored for this file"))
+                    continue
                 data = bytes(rec.content)
                 if ".." in rec.key.split("/") or rec.key.startswith("/"):
                     rows.append((rec.session_id, rec.relative_path, rec.key, len(data), None,
@@ -47,12 +51,17 @@ def _writer(dest: str):
                 except OSError as exc:
                     rows.append((rec.session_id, rec.relative_path, rec.key, len(data), None,
                                  False, f"{type(exc).__name__}: {exc}"))
-            yield pd.DataFrame(rows, columns=_OUT.fieldNames())
+            outcomes = pd.DataFrame(rows, columns=_OUT.fieldNames())
+            yield outcomes.astype({"size": "Int64"})
     return run
 
 
 def copy_blobs(plan: DataFrame, dest: str, partitions: int | None = None) -> DataFrame:
-    """Write ``content`` of each (session_id, relative_path, key) row to ``dest/key``."""
+    """Write ``content`` of each (session_id, relative_path, key) row to ``dest/key``.
+
+    Every row has an outcome. Rows without content, and keys that would leave the
+    target folder, fail and write nothing.
+    """
     n = partitions or plan.sparkSession.sparkContext.defaultParallelism
     return materialize(plan.select("session_id", "relative_path", "key", "content")
                        .repartition(n, "key")
