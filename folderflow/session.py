@@ -6,6 +6,7 @@ import os
 import shutil
 import tempfile
 import uuid
+import weakref
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +16,8 @@ from pyspark.sql import functions as F
 # joined with a shuffle instead.
 BROADCAST_MAX_ROWS = 100_000
 
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
                   app_name: str = "folderflow") -> SparkSession:
@@ -52,6 +55,7 @@ def use_utc(spark: SparkSession) -> None:
 
 
 _SHIPPED: set[str] = set()
+_WRITTEN: weakref.WeakKeyDictionary[DataFrame, str] = weakref.WeakKeyDictionary()
 
 
 def ship_package(spark: SparkSession) -> None:
@@ -104,11 +108,38 @@ def materialize(df: DataFrame) -> DataFrame:
     executor recomputes from them rather than from the start of the job.
     (A reliable ``checkpoint()`` of an uncached frame would run its plan a
     second time to write the checkpoint, repeating side effects.)
+
+    The write's shuffle files are removed as soon as the table stands; Spark
+    would otherwise keep them until the driver happens to collect garbage.
     """
     spark = df.sparkSession
     path = fresh_dir(spark, "table")
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    before = spark.conf.get(SHUFFLE_CLEANUP, None)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        if before is None:
+            spark.conf.unset(SHUFFLE_CLEANUP)
+        else:
+            spark.conf.set(SHUFFLE_CLEANUP, before)
+    table = spark.read.schema(df.schema).parquet(path)
+    _WRITTEN[table] = path
+    return table
+
+
+def discard(*tables: DataFrame) -> None:
+    """Remove tables that :func:`materialize` wrote, once nothing reads them any more.
+
+    Long jobs write many intermediate tables; without this they would all stay
+    on disk until the job ends. Other DataFrames are left alone.
+    """
+    for table in tables:
+        path = _WRITTEN.pop(table, None)
+        if path is not None:
+            spark = table.sparkSession
+            folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 def fresh_dir(spark: SparkSession, label: str) -> str:
