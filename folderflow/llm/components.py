@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from folderflow.llm.storage import materialize
+from folderflow.llm.storage import discard, materialize
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -27,7 +27,8 @@ def connected_components(links: DataFrame) -> DataFrame:
         least = larger.groupBy("u").agg(F.min("v").alias("m"))
         moved = larger.join(least, "u").select(F.explode(F.array(
             F.struct("u", F.col("m").alias("v")), F.struct(F.col("v").alias("u"), F.col("m").alias("v")))).alias("l"))
-        stars = materialize(moved.select("l.u", "l.v").where("u <> v").distinct())
+        previous, stars = stars, materialize(moved.select("l.u", "l.v").where("u <> v").distinct())
+        discard(previous)
         seen = stars.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
         if seen == state:
             break

@@ -30,6 +30,7 @@ empty result.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -39,7 +40,7 @@ from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField, Stru
 from pyspark.sql.window import Window
 
 from folderflow.llm.components import connected_components
-from folderflow.llm.storage import map_batches, materialize
+from folderflow.llm.storage import discard, map_batches, materialize
 from folderflow.llm.words import mix, shingle_hashes, text_bytes, text_slices, word_hashes, word_spans
 from folderflow.session import broadcast_if_small
 
@@ -53,6 +54,7 @@ COUNTED_SHINGLES = 2_000_000
 TILE_ROWS = 1024
 SHORT_RUN = 64
 LEADER_ROUNDS = 8
+WORTHWHILE = 50
 
 
 def shingle_sets(part: pa.RecordBatch) -> Iterator[np.ndarray]:
@@ -291,26 +293,36 @@ def near_duplicate_groups(documents: DataFrame, *, key: str = "doc_id", text: st
     described = materialize(signed.where("bits is not null").select("node", "size", "bits").join(
         support, "node").where(F.col("support") >= F.floor(smallest_partner / 16) + 1).drop(
         "support").dropDuplicates(["node"]))
+    # Everything below needs the documents' nodes, but no longer their shingles and bitmaps.
+    members = materialize(signed.select("key", "size", "node"))
+    discard(signed)
     sharing = materialize(shared(early.join(described, "node", "left_semi").distinct(), "node").select(
         "shingle", "node"))
+    discard(early)
     nodes = sharing.select("node").distinct()
-    holders = broadcast_if_small(materialize(signed.join(nodes, "node", "left_semi").groupBy("node").agg(
-        F.min("key").alias("key"))))
+    holders = materialize(members.join(nodes, "node", "left_semi").groupBy("node").agg(F.min("key").alias("key")))
+    few_holders = broadcast_if_small(holders)
     sets = materialize(map_batches(
-        texts.join(holders, texts["key"].eqNullSafe(holders["key"])).select("node", "text"),
+        texts.join(few_holders, texts["key"].eqNullSafe(few_holders["key"])).select("node", "text"),
         _sets_of, "node long, shingles binary"))
 
     def side(table: DataFrame, name: str) -> DataFrame:
         return table.toDF(*[name if c == "node" else f"{c}_{name}" for c in table.columns])
 
-    def linked(pairs: DataFrame) -> DataFrame:
+    def linked(candidates: DataFrame) -> DataFrame:
+        """The candidates whose sets really are similar enough."""
+        pairs = materialize(candidates)
+        ends = pairs.select(F.explode(F.array("a", "b")).alias("node"))
+        compared = materialize(sets.join(ends, "node", "left_semi"))
         names = ", ".join(f"{c} long" for c in pairs.columns)
-        return materialize(map_batches(
-            pairs.join(side(sets, "b"), "b").join(side(sets, "a"), "a").select(
+        found = materialize(map_batches(
+            pairs.join(side(compared, "b"), "b").join(side(compared, "a"), "a").select(
                 *pairs.columns, "shingles_a", "shingles_b"), _exact, names))
+        discard(pairs, compared)
+        return found
 
     # ``labelled`` keeps only shingles whose nodes are not all connected yet, so it shrinks every round.
-    links, labelled = None, sharing.withColumn("label", F.col("node"))
+    rounds, labelled, n_nodes = [], sharing.withColumn("label", F.col("node")), holders.count()
     for attempt in range(LEADER_ROUNDS):
         # A different order of nodes makes another node of each shingle the leader.
         leader = F.min(F.struct(F.xxhash64("node", F.lit(attempt)).alias("order"), "node", "label")).over(by_shingle)
@@ -321,24 +333,29 @@ def near_duplicate_groups(documents: DataFrame, *, key: str = "doc_id", text: st
             pairs.join(side(described, "b"), "b").join(side(described, "a"), "a").select(
                 *pairs.columns, "size_a", "size_b", "bits_a", "bits_b"), _filter_pairs,
             "a long, b long, label_a long, label_b long"))
-        if found.isEmpty():
+        rounds.append(found)
+        n_found = found.count()
+        if n_found:
+            merged = connected_components(found.select(F.col("label_a").alias("a"), F.col("label_b").alias("b")))
+            previous, labelled = labelled, materialize(shared(
+                labelled.join(merged, labelled["label"] == merged["node"], "left").select(
+                    "shingle", labelled["node"], F.coalesce("component", "label").alias("label")), "label").select(
+                "shingle", "node", "label"))
+            discard(previous)
+        if n_found * WORTHWHILE <= n_nodes:
+            # The tiles find the few links that are left with less work than another round.
             break
-        links = found if links is None else links.unionByName(found)
-        merged = connected_components(found.select(F.col("label_a").alias("a"), F.col("label_b").alias("b")))
-        labelled = materialize(shared(labelled.join(merged, labelled["label"] == merged["node"], "left").select(
-            "shingle", labelled["node"], F.coalesce("component", "label").alias("label")), "label").select(
-            "shingle", "node", "label"))
-    links = (found if links is None else links).select("a", "b")
     apart = labelled.join(described, "node").select(F.col("shingle").alias("key"), "node", "label", "size", "bits")
     tiles = apart.repartition("key").sortWithinPartitions("key", "size", "node")
-    more = linked(map_batches(tiles, _tile_pairs, "a long, b long, support long").groupBy("a", "b", "support").agg(
-        F.count("*").alias("shared")).where("shared >= support").select("a", "b"))
+    rounds.append(linked(map_batches(tiles, _tile_pairs, "a long, b long, support long").groupBy(
+        "a", "b", "support").agg(F.count("*").alias("shared")).where("shared >= support").select("a", "b")))
+    discard(sets, described, sharing, labelled, holders)
 
-    groups = connected_components(links.unionByName(more))
-    members = signed.select("key", "size", "node").join(groups, "node", "left").select(
+    groups = connected_components(reduce(DataFrame.unionByName, [r.select("a", "b") for r in rounds]))
+    labels = members.join(groups, "node", "left").select(
         "key", "size", F.coalesce("component", "node").alias("label"))
-    names = members.where("label is not null").groupBy("label").agg(F.min("key").alias("component_id"))
-    return members.join(names, "label", "left").select(
+    names = labels.where("label is not null").groupBy("label").agg(F.min("key").alias("component_id"))
+    return labels.join(names, "label", "left").select(
         F.col("key").alias(key), F.col("size").alias("n_shingles"),
         F.coalesce("component_id", "key").alias("component_id"))
 

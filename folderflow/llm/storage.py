@@ -6,9 +6,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from folderflow.session import materialize, ship_package
+from folderflow.session import discard, materialize, ship_package
 
-__all__ = ["map_batches", "materialize"]
+__all__ = ["discard", "map_batches", "materialize"]
 
 
 def map_batches(df: DataFrame, function: Callable, schema: str) -> DataFrame:
