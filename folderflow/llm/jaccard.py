@@ -296,8 +296,8 @@ def near_duplicate_groups(documents: DataFrame, *, key: str = "doc_id", text: st
     # Everything below needs the documents' nodes, but no longer their shingles and bitmaps.
     members = materialize(signed.select("key", "size", "node"))
     discard(signed)
-    sharing = materialize(shared(early.join(described, "node", "left_semi").distinct(), "node").select(
-        "shingle", "node"))
+    sharing = materialize(shared(early.join(described.select("node", "size"), "node").distinct(), "node").select(
+        "shingle", "node", "size"))
     discard(early)
     nodes = sharing.select("node").distinct()
     holders = materialize(members.join(nodes, "node", "left_semi").groupBy("node").agg(F.min("key").alias("key")))
@@ -325,10 +325,15 @@ def near_duplicate_groups(documents: DataFrame, *, key: str = "doc_id", text: st
     rounds, labelled, n_nodes = [], sharing.withColumn("label", F.col("node")), holders.count()
     for attempt in range(LEADER_ROUNDS):
         # A different order of nodes makes another node of each shingle the leader.
-        leader = F.min(F.struct(F.xxhash64("node", F.lit(attempt)).alias("order"), "node", "label")).over(by_shingle)
-        pairs = labelled.withColumn("leader", leader).where(F.col("label") != F.col("leader.label")).select(
+        leader = F.min(F.struct(
+            F.xxhash64("node", F.lit(attempt)).alias("order"), "node", "label", "size")).over(by_shingle)
+        smaller, larger = F.least("size", "leader.size"), F.greatest("size", "leader.size")
+        # Nodes that only have a passage in common share too few early shingles to be compared.
+        pairs = labelled.withColumn("leader", leader).where(
+            (F.col("label") != F.col("leader.label")) & (PERCENT * larger <= 100 * smaller)).groupBy(
             F.col("node").alias("a"), F.col("leader.node").alias("b"), F.col("label").alias("label_a"),
-            F.col("leader.label").alias("label_b")).distinct()
+            F.col("leader.label").alias("label_b"), (F.floor(smaller / 16) + 1).alias("support")).agg(
+            F.count("*").alias("shared")).where("shared >= support").drop("support", "shared")
         found = linked(map_batches(
             pairs.join(side(described, "b"), "b").join(side(described, "a"), "a").select(
                 *pairs.columns, "size_a", "size_b", "bits_a", "bits_b"), _filter_pairs,
@@ -339,13 +344,13 @@ def near_duplicate_groups(documents: DataFrame, *, key: str = "doc_id", text: st
             merged = connected_components(found.select(F.col("label_a").alias("a"), F.col("label_b").alias("b")))
             previous, labelled = labelled, materialize(shared(
                 labelled.join(merged, labelled["label"] == merged["node"], "left").select(
-                    "shingle", labelled["node"], F.coalesce("component", "label").alias("label")), "label").select(
-                "shingle", "node", "label"))
+                    "shingle", labelled["node"], "size", F.coalesce("component", "label").alias("label")), "label").select(
+                "shingle", "node", "size", "label"))
             discard(previous)
         if n_found * WORTHWHILE <= n_nodes:
             # The tiles find the few links that are left with less work than another round.
             break
-    apart = labelled.join(described, "node").select(F.col("shingle").alias("key"), "node", "label", "size", "bits")
+    apart = labelled.join(described.select("node", "bits"), "node").select(F.col("shingle").alias("key"), "node", "label", "size", "bits")
     tiles = apart.repartition("key").sortWithinPartitions("key", "size", "node")
     rounds.append(linked(map_batches(tiles, _tile_pairs, "a long, b long, support long").groupBy(
         "a", "b", "support").agg(F.count("*").alias("shared")).where("shared >= support").select("a", "b")))
