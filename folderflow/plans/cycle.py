@@ -7,8 +7,8 @@ checkpointed executor-side stage whose outcome is a table, so one session's
 failure is a row and never stops the others.
 
 Ledger changes of a cycle are written to an append-only change log (one
-partition per cycle, replaced as a whole when a cycle is rerun), and the
-ledger is its replay; observations are kept the same way. Everything the
+partition per cycle; a rerun replaces only the changes of the sessions it
+decides on again), and the ledger is its replay; observations are kept too. Everything the
 service remembers is therefore ordinary Parquet under one shared folder.
 
 Two ways to run it:
@@ -45,7 +45,7 @@ from folderflow.sinks import objects as object_store
 from folderflow.sinks.blob_copy import copy_blobs
 from folderflow.sinks.folders import move_folders
 from folderflow.sinks.objects import commit_objects
-from folderflow.sinks.tables import append_new, overwrite_partition, read_if_exists
+from folderflow.sinks.tables import append_new, overwrite_partition, read_if_exists, replace_rows
 from folderflow.sources.filesystem import checksum_paths, list_entries, read_blobs
 
 
@@ -380,7 +380,7 @@ def run_cycle(spark: SparkSession, roots: DataFrame, profiles: DataFrame, store:
                                      error=F.coalesce(F.col("error"),
                                                       F.lit("commit failed"))))
                .unionByName(_changes(failed, now, 5, "retry")))
-    overwrite_partition(changes, store.changes, "cycle", stamp)
+    replace_rows(changes, store.changes, ["session_id"], "cycle", stamp)
 
     new_ledger = store.ledger(spark)
     hashed = out["manifests"].join(done.select("session_id"), "session_id", "left_semi")

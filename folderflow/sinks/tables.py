@@ -27,6 +27,19 @@ def overwrite_partition(df: DataFrame, path: str, column: str, value: str) -> No
      .parquet(path))
 
 
+def replace_rows(df: DataFrame, path: str, keys: list[str], column: str, value: str) -> None:
+    """Write ``df`` into partition ``column=value``, replacing rows with the same ``keys``.
+
+    Other rows of the partition stay. A rerun that no longer sees a session,
+    because the first run archived its folder, keeps what was recorded of it.
+    """
+    with_batch = StructType(df.schema.fields + [StructField(column, StringType())])
+    recorded = read_if_exists(df.sparkSession, path, with_batch).filter(F.col(column) == value).drop(column)
+    kept = recorded.join(df.select(*keys).distinct(), keys, "left_anti")
+    # Materialise before writing: the partition being replaced is also read.
+    overwrite_partition(materialize(df.unionByName(kept)), path, column, value)
+
+
 def read_if_exists(spark: SparkSession, path: str, schema) -> DataFrame:
     """The Parquet table at ``path``, or an empty frame of ``schema`` when absent."""
     jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -40,8 +53,9 @@ def append_new(df: DataFrame, path: str, keys: list[str], batch_column: str,
                batch_value: str) -> DataFrame:
     """Append the rows of ``df`` whose ``keys`` the table at ``path`` lacks.
 
-    The new rows land in partition ``batch_column=batch_value``, replaced as a
-    whole, so a retried batch cannot write twice. Returns the appended rows.
+    The new rows land in partition ``batch_column=batch_value`` and replace
+    those with the same keys there, so a retried batch cannot write twice.
+    Returns the rows of that partition.
     """
     spark = df.sparkSession
     with_batch = StructType(df.schema.fields + [StructField(batch_column, StringType())])
@@ -49,7 +63,7 @@ def append_new(df: DataFrame, path: str, keys: list[str], batch_column: str,
                 .filter(F.col(batch_column) != batch_value))
     # Materialise before writing: the table being appended to is also read.
     fresh = materialize(df.join(existing.select(*keys).distinct(), keys, "left_anti"))
-    overwrite_partition(fresh, path, batch_column, batch_value)
+    replace_rows(fresh, path, keys, batch_column, batch_value)
     return (spark.read.schema(with_batch).parquet(path)
             .filter(F.col(batch_column) == batch_value).drop(batch_column))
 

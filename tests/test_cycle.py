@@ -77,6 +77,24 @@ def test_two_cycles_publish_then_nothing_more(spark, tmp_path):
     assert before == after
 
 
+def test_rerun_of_a_cycle_keeps_what_was_published(spark, tmp_path):
+    root = str(tmp_path / "share")
+    make_session(root)
+    store, roots_profiles = ServiceStore(str(tmp_path / "state")), config(spark, root)
+
+    def cycle(now):
+        run_cycle(spark, *roots_profiles, store, str(tmp_path / "bucket"), now, CycleSettings(window_seconds=0))
+        return (ledger_of(spark, store), sorted(spark.read.parquet(store.file_log).collect()),
+                sorted(r.name for r in spark.read.parquet(store.outbox).collect())) if now > T1 else None
+
+    cycle(T1)
+    make_session(root, "session_002", "SES-002")
+    once = cycle(T1 + dt.timedelta(minutes=1))
+    assert {k: r.status for k, r in once[0].items()} == {
+        "SES-001": "uploaded", "SES-002": "waiting_for_stable"}
+    assert cycle(T1 + dt.timedelta(minutes=1)) == once
+
+
 def test_failed_store_is_retried_next_cycle(spark, tmp_path):
     root = str(tmp_path / "share")
     make_session(root)
