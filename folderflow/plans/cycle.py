@@ -317,8 +317,9 @@ def run_cycle(spark: SparkSession, roots: DataFrame, profiles: DataFrame, store:
     Listing, metadata reads and checksums run on the executors; the listing
     is checkpointed so every branch of the cycle sees the same one. The
     cycle's observations, ledger changes, file-log rows, outbox events and
-    audit rows are each written as the partition of this cycle, so rerunning
-    a cycle with the same ``now`` replaces rather than repeats them.
+    audit rows are each written as the partition of this cycle. Rerunning a
+    cycle with the same ``now`` repeats none of them, and keeps the ledger,
+    file-log and outbox rows of folders that the first run archived.
     """
     s = settings or CycleSettings()
     stamp = _stamp(now)
