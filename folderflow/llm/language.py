@@ -4,7 +4,9 @@ A text becomes a vector of hashed three-byte grams of its letters, weighted by
 TF-IDF and scaled to length one. Each language is described by a few clustered
 centroids, because texts of one language differ by topic, length and layout.
 The language of the centroid with the highest cosine wins. A text further from
-every centroid than known texts of its length ever are is marked as rejected.
+every centroid than labelled texts of its length that the centroids were not
+clustered from is marked as rejected. Length counts different grams, so a text that
+repeats a few words is held to the limit of short texts.
 
 Document frequencies come from every training row. The centroids are fitted on
 at most about ``sample_rows`` of them, chosen by a hash of the id.
@@ -33,6 +35,9 @@ from folderflow.llm.words import text_bytes, text_slices
 DIMENSIONS = 4096
 SLICE_ROWS = 512
 UNDETERMINED = "und"
+FOLDS = 4
+FEWEST_MEASURED = 20
+BELOW_LOWEST = 0.8
 
 # Letters keep their (lower-case) byte, everything else in ASCII becomes a space.
 _LETTERS = np.full(256, 32, dtype=np.uint32)
@@ -46,7 +51,7 @@ class LanguageModel:
     """Centroids (one row each) with their language, term weights and rejection limits.
 
     ``floors[b]`` is the smallest accepted cosine of a text with 2**b to
-    2**(b+1) grams.
+    2**(b+1) different grams.
     """
 
     languages: tuple[str, ...]
@@ -113,14 +118,61 @@ def _cluster(vectors: np.ndarray, k: int, rounds: int = 12) -> np.ndarray:
     return found.astype(np.float32)
 
 
-def _floors(grams: np.ndarray, nearest: np.ndarray) -> np.ndarray:
-    """A quarter of the lowest similarity seen among texts of each length or longer."""
-    size = np.log2(np.maximum(grams, 1)).astype(int)
-    floors = np.full(64, np.inf)
-    np.minimum.at(floors, size, nearest / 4)
-    floors = np.minimum.accumulate(floors[::-1])[::-1]
-    floors[:size.min()] = 0
-    return np.where(np.isinf(floors), floors[size.max()], floors)
+def _length_class(counts: np.ndarray) -> np.ndarray:
+    return np.log2(np.maximum(np.count_nonzero(counts, axis=1), 1)).astype(int)
+
+
+def _centroids(vectors: np.ndarray, labels: np.ndarray, rows: np.ndarray, k: int) -> tuple[list[str], np.ndarray]:
+    """Up to ``k`` centroids of each language among the selected rows, with their languages."""
+    names, found = [], []
+    for name in np.unique(labels[rows]):
+        own = vectors[rows & (labels == name)]
+        # A fixed order makes the clustering independent of how rows arrive.
+        clusters = _cluster(own[np.lexsort(own[:, :8].T)], k)
+        names += [str(name)] * len(clusters)
+        found.append(clusters)
+    return names, np.concatenate(found)
+
+
+def _floors(length: np.ndarray, cosine: np.ndarray) -> np.ndarray:
+    """Just below the lowest cosine measured for each length, never falling with length.
+
+    One text in a thousand is passed over, and a single text far below all others
+    lowers a floor to half of theirs at most. Lengths with few measured texts
+    take the floor of the next shorter length. Below the shortest measured length,
+    the floor halves with the length, because fewer grams are shared by chance.
+    """
+    floors = np.full(64, np.nan)
+    for size in range(64):
+        own = np.sort(cosine[length == size])
+        if len(own) >= FEWEST_MEASURED:
+            passed = len(own) // 1000
+            floors[size] = BELOW_LOWEST * max(own[passed], own[passed + 1] / 2)
+        elif size:
+            floors[size] = floors[size - 1]
+    if np.isnan(floors).all():
+        return np.zeros(64)
+    shortest = int(np.argmin(np.isnan(floors)))
+    floors[shortest:] = np.minimum.accumulate(floors[shortest:][::-1])[::-1]
+    floors[:shortest] = floors[shortest] / 2.0 ** np.arange(shortest, 0, -1)
+    return floors
+
+
+def _measured_floors(vectors: np.ndarray, labels: np.ndarray, length: np.ndarray, usable: np.ndarray,
+                     k: int) -> np.ndarray:
+    """Floors from the cosine of each text with centroids clustered without its fold."""
+    fold = np.empty(len(labels), int)
+    fold[np.lexsort((*vectors[:, :8].T, labels))] = np.arange(len(labels)) % FOLDS
+    cosine = np.full(len(labels), np.nan)
+    for left_out in range(FOLDS):
+        rest = usable & (fold != left_out)
+        if rest.any():
+            names, found = _centroids(vectors, labels, rest, k)
+            # A language with all its texts in one fold says nothing about known texts.
+            rows = usable & (fold == left_out) & np.isin(labels, names)
+            cosine[rows] = (vectors[rows] @ found.T).max(axis=1)
+    known = ~np.isnan(cosine)
+    return _floors(length[known], cosine[known])
 
 
 def fit_languages(labelled: DataFrame, *, text: str = "text", language: str = "lang",
@@ -156,22 +208,13 @@ def fit_languages(labelled: DataFrame, *, text: str = "text", language: str = "l
     for row, value in enumerate(sample.column("counts")):
         counts[row] = np.frombuffer(value.as_buffer(), np.float32)
     del sample
-    grams = counts.sum(axis=1)
-    vectors = _vectors(counts, weights)
-    names, found = [], []
-    for name in sorted(set(labels)):
-        own = vectors[(labels == name) & (grams > 0)]
-        if len(own):
-            # A fixed order makes the clustering independent of how rows arrive.
-            clusters = _cluster(own[np.lexsort(own[:, :8].T)], centroids)
-            names += [name] * len(clusters)
-            found.append(clusters)
-    if not names:
+    usable, length = counts.any(axis=1), _length_class(counts)
+    if not usable.any():
         return None
-    stacked = np.concatenate(found)
-    nearest = (vectors @ stacked.T).max(axis=1)
-    known = grams > 0
-    return LanguageModel(tuple(names), stacked, weights, _floors(grams[known], nearest[known]))
+    vectors = _vectors(counts, weights)
+    names, found = _centroids(vectors, labels, usable, centroids)
+    return LanguageModel(tuple(names), found, weights,
+                         _measured_floors(vectors, labels, length, usable, centroids))
 
 
 def _has_letter(part: pa.RecordBatch, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -205,13 +248,12 @@ def identify_languages(texts: DataFrame, model: LanguageModel | None, *,
                 score, rejected = np.zeros(part.num_rows), np.ones(part.num_rows, bool)
                 if model:
                     counts = gram_counts(data, offsets)
-                    grams = counts.sum(axis=1)
+                    length = _length_class(counts)
                     cosine = _vectors(counts, model.weights) @ model.centroids.T
                     known = _has_letter(part, data, offsets)
                     best = np.where(known, np.argmax(cosine, axis=1), best)
                     score = np.where(known, np.clip(cosine.max(axis=1), 0, 1), 0.0)
-                    size = np.log2(np.maximum(grams, 1)).astype(int)
-                    rejected = ~known | (score < model.floors[size])
+                    rejected = ~known | (score < model.floors[length])
                 yield pa.RecordBatch.from_arrays(
                     [*part.columns, pa.array(names[best], pa.string()),
                      pa.array(score.astype(float), pa.float64()), pa.array(rejected)],

@@ -143,6 +143,19 @@ def test_languages_of_held_out_texts(spark):
     assert [r["lang_pred"] for r in found] == ["aa"] * 20 + ["bb"] * 20 + ["und"] * 2
 
 
+def test_texts_of_an_unlearned_language_are_rejected(spark):
+    # Three made-up languages, the last with the syllables of the first turned round,
+    # and a made-up text that repeats one word.
+    one = [" ".join(made_up_words(i, 60)) for i in range(120)]
+    two = [t.translate(str.maketrans("bdfgaeiou", "vxzjyyuöä")) for t in one]
+    unlearned = [t[::-1] for t in one]
+    known = documents(spark, [*one[:80], "gato " * 400]).withColumn("lang", F.lit("aa")).unionByName(
+        documents(spark, two[:80]).withColumn("lang", F.lit("bb")))
+    model = language.fit_languages(known)
+    found = language.identify_languages(documents(spark, [*one, *two, *unlearned]), model).orderBy("doc_id").collect()
+    assert [r["rejected"] for r in found] == [False] * 240 + [True] * 120
+
+
 def test_secrets_known_to_many_owners_are_not_live(spark):
     # Made-up credentials.
     rows = [(i, f"password = abcdefghij{'XY' if i < 5 else i}99", f"s{i}") for i in range(8)] + [(8, None, None)]
