@@ -9,7 +9,8 @@ clustered from is marked as rejected. Length counts different grams, so a text t
 repeats a few words is held to the limit of short texts.
 
 Document frequencies come from every training row. The centroids are fitted on
-at most about ``sample_rows`` of them, chosen by a hash of the id.
+at most about ``sample_rows`` of them, chosen by a hash of id and text. Of rows
+that are alike in both, a share is taken as well, but their text moves only once.
 
 Defined results: null texts and texts without any letter are ``und`` with score
 0 and rejected; a training table without usable rows makes every text ``und``;
@@ -99,7 +100,7 @@ def _sampled_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         for part in text_slices(batch, max_rows=SLICE_ROWS):
             counts = gram_counts(*text_bytes(part.column("text"))).astype(np.float32)
             yield pa.RecordBatch.from_pydict({
-                "language": part.column("language"),
+                "language": part.column("language"), "taken": part.column("taken"),
                 "counts": pa.array([row.tobytes() for row in counts], pa.binary())})
 
 
@@ -185,7 +186,7 @@ def fit_languages(labelled: DataFrame, *, text: str = "text", language: str = "l
     """
     rows = labelled.where(F.col(text).isNotNull() & F.col(language).isNotNull()).select(
         F.col(text).alias("text"), F.col(language).cast("string").alias("language"),
-        F.xxhash64(F.col(key).cast("string")).alias("pick"))
+        F.xxhash64(F.col(key).cast("string"), F.col(text)).alias("pick"))
     sizes = {r["language"]: r["count"] for r in rows.groupBy("language").count().collect()}
     if not sizes:
         return None
@@ -198,15 +199,21 @@ def fit_languages(labelled: DataFrame, *, text: str = "text", language: str = "l
 
     each = max(1, sample_rows // len(sizes))
     share = F.create_map(*[F.lit(x) for name, n in sizes.items() for x in (name, min(1.0, each / n))])
-    picked = rows.where(F.pmod("pick", F.lit(1 << 20)) < share[F.col("language")] * (1 << 20))
-    sample = map_batches(picked.select("language", "text"), _sampled_counts,
-                         "language string, counts binary").toArrow()
+    # Of n equal rows, the whole part of n * share is taken, and one more as the hash decides.
+    taken = F.floor(F.col("copies") * share[F.col("language")] + F.pmod("pick", F.lit(1 << 20)) / (1 << 20))
+    picked = rows.groupBy("language", "pick").agg(F.count("*").alias("copies")).select(
+        "language", "pick", taken.cast("int").alias("taken")).where("taken > 0")
+    texts = rows.join(F.broadcast(picked), ["language", "pick"]).groupBy("language", "pick", "taken").agg(
+        F.first("text").alias("text"))
+    sample = map_batches(texts.select("language", "taken", "text"), _sampled_counts,
+                         "language string, taken int, counts binary").toArrow()
     if not len(sample):
         return None
-    labels = np.array(sample.column("language").to_pylist())
+    copies = sample.column("taken").to_numpy()
+    labels = np.repeat(np.array(sample.column("language").to_pylist()), copies)
     counts = np.empty((len(labels), DIMENSIONS), np.float32)
-    for row, value in enumerate(sample.column("counts")):
-        counts[row] = np.frombuffer(value.as_buffer(), np.float32)
+    for end, n, value in zip(np.cumsum(copies), copies, sample.column("counts")):
+        counts[end - n:end] = np.frombuffer(value.as_buffer(), np.float32)
     del sample
     usable, length = counts.any(axis=1), _length_class(counts)
     if not usable.any():

@@ -156,6 +156,22 @@ def test_texts_of_an_unlearned_language_are_rejected(spark):
     assert [r["rejected"] for r in found] == [False] * 240 + [True] * 120
 
 
+def test_language_sample_is_bounded_and_fair_when_ids_repeat(spark, monkeypatch):
+    # Made-up texts; a third of the rows are copies of one, and no row has an id.
+    texts = [" ".join(made_up_words(i, 30)) for i in range(400)] + [" ".join(made_up_words(400, 30))] * 200
+    table = documents(spark, texts, lang="aa").withColumn("doc_id", F.lit(None).cast("long"))
+    sampled = []
+
+    def keep(vectors, labels, rows, k, found=language._centroids):
+        sampled.append(vectors)
+        return found(vectors, labels, rows, k)
+
+    monkeypatch.setattr(language, "_centroids", keep)
+    language.fit_languages(table, sample_rows=60)
+    copies = np.unique(sampled[0], axis=0, return_counts=True)[1]
+    assert 40 <= len(sampled[0]) <= 80 and 20 <= copies.max() <= 21
+
+
 def test_secrets_known_to_many_owners_are_not_live(spark):
     # Made-up credentials.
     rows = [(i, f"password = abcdefghij{'XY' if i < 5 else i}99", f"s{i}") for i in range(8)] + [(8, None, None)]
