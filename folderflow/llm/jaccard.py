@@ -266,17 +266,17 @@ def _exact(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.drop_columns(["shingles_a", "shingles_b"]).filter(pa.array(keep, pa.bool_()))
 
 
-def near_duplicate_groups(documents: DataFrame, *, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``key, n_shingles, component_id`` for every document.
+def _labelled_documents(documents: DataFrame, key: str, text: str) -> DataFrame:
+    """``key, digest, size, label`` for every document: a hash of its text, its shingles and its group.
 
-    ``component_id`` is the smallest key reachable through links, the document
-    itself included.
+    Documents without shingles have no label.
     """
-    texts = documents.select(F.col(f"`{key}`").alias("key"), F.col(f"`{text}`").alias("text"))
+    texts = documents.select(F.col(f"`{key}`").alias("key"), F.xxhash64(F.col(f"`{text}`")).alias("digest"),
+                             F.col(f"`{text}`").alias("text"))
     frequent = documents.sparkSession.sparkContext.broadcast(frequent_shingles(texts.select("text")))
     signed = materialize(map_batches(
-        texts, _sign(1, ["key", "size", "node", "prefix", "bits"], frequent),
-        StructType([texts.schema["key"], StructField("size", LongType()), StructField("node", LongType()),
+        texts, _sign(2, ["key", "digest", "size", "node", "prefix", "bits"], frequent),
+        StructType([texts.schema["key"], texts.schema["digest"], StructField("size", LongType()), StructField("node", LongType()),
                     StructField("prefix", ArrayType(LongType())), StructField("bits", BinaryType())])))
 
     # Nodes that share early shingles with others.
@@ -294,7 +294,7 @@ def near_duplicate_groups(documents: DataFrame, *, key: str = "doc_id", text: st
         support, "node").where(F.col("support") >= F.floor(smallest_partner / 16) + 1).drop(
         "support").dropDuplicates(["node"]))
     # Everything below needs the documents' nodes, but no longer their shingles and bitmaps.
-    members = materialize(signed.select("key", "size", "node"))
+    members = materialize(signed.select("key", "digest", "size", "node"))
     discard(signed)
     sharing = materialize(shared(early.join(described.select("node", "size"), "node").distinct(), "node").select(
         "shingle", "node", "size"))
@@ -357,8 +357,17 @@ def near_duplicate_groups(documents: DataFrame, *, key: str = "doc_id", text: st
     discard(sets, described, sharing, labelled, holders)
 
     groups = connected_components(reduce(DataFrame.unionByName, [r.select("a", "b") for r in rounds]))
-    labels = members.join(groups, "node", "left").select(
-        "key", "size", F.coalesce("component", "node").alias("label"))
+    return members.join(groups, "node", "left").select(
+        "key", "digest", "size", F.coalesce("component", "node").alias("label"))
+
+
+def near_duplicate_groups(documents: DataFrame, *, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """``key, n_shingles, component_id`` for every document.
+
+    ``component_id`` is the smallest key reachable through links, the document
+    itself included.
+    """
+    labels = _labelled_documents(documents, key, text)
     names = labels.where("label is not null").groupBy("label").agg(F.min("key").alias("component_id"))
     return labels.join(names, "label", "left").select(
         F.col("key").alias(key), F.col("size").alias("n_shingles"),
@@ -368,9 +377,17 @@ def near_duplicate_groups(documents: DataFrame, *, key: str = "doc_id", text: st
 def keep_one_of_each_group(documents: DataFrame, *, key: str = "doc_id", text: str = "text") -> DataFrame:
     """The document with the smallest key of each group of near duplicates.
 
-    Documents that link with nothing stay; so do rows with a null key.
+    Documents that link with nothing stay, also if they share a key; so do rows
+    with a null key.
     """
-    groups = near_duplicate_groups(documents, key=key, text=text)
-    leaders = materialize(groups.where(F.col(key) == F.col("component_id")).select(key).distinct())
-    named = documents.join(leaders, key, "left_semi").dropDuplicates([key])
-    return named.unionByName(documents.where(F.col(key).isNull()))
+    labels = _labelled_documents(documents, key, text).where("key is not null")
+    first = F.min(F.struct("key", "digest")).alias("first")
+    kept = materialize(labels.where("label is not null").groupBy("label").agg(first).select(
+        "first.*", F.lit(True).alias("linked")).unionByName(
+        labels.where("label is null").select("key", "digest", F.lit(False).alias("linked")).distinct()))
+    named = documents.withColumn("_digest", F.xxhash64(F.col(f"`{text}`"))).join(
+        kept.toDF("_key", "_kept", "_linked"), (F.col(f"`{key}`") == F.col("_key")) & (F.col("_digest") == F.col("_kept")))
+    # Rows equal in key and text are one group, unless they have no shingles to link them.
+    copy = F.when(F.col("_linked"), F.lit(0)).otherwise(F.monotonically_increasing_id())
+    return named.withColumn("_copy", copy).dropDuplicates(["_key", "_kept", "_copy"]).select(
+        documents.columns).unionByName(documents.where(F.col(f"`{key}`").isNull()))

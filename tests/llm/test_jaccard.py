@@ -6,6 +6,8 @@ import os
 import re
 import sys
 
+from pyspark.sql import functions as F
+
 sys.path.insert(0, os.path.dirname(os.path.abspath(__file__)))
 
 from helpers import ODD_TEXTS, documents, made_up_words
@@ -54,5 +56,13 @@ def test_one_document_of_each_group_stays(spark):
     assert kept == {g for _, g in expected_groups(texts)}
 
 
+def test_different_texts_with_one_id_stay(spark):
+    # Made-up texts: two unlike ones, a copy of the first, and two without words, all with one id.
+    one, two = (" ".join(made_up_words(seed, 40)) for seed in (50, 51))
+    table = documents(spark, [one, two, one, None, None]).withColumn("doc_id", F.lit(7))
+    kept = [r["text"] for r in keep_one_of_each_group(table).collect()]
+    assert sorted(kept, key=str) == sorted([one, two, None, None], key=str)
+
+
 def test_empty_table(spark):
     assert near_duplicate_groups(documents(spark, [])).collect() == []
