@@ -8,8 +8,8 @@ the values within that distance therefore retrieves every code within the radius
 ``r``. The retrieved vectors are then ranked by their true distance.
 
 The rotation and the radius are fitted on at most about ``sample_rows`` vectors,
-the radius so that it covers ``coverage`` of their true neighbours. All vectors are
-indexed. Every task indexes its own share of them; queries are sent to all shares
+the radius so that it covers ``coverage`` of the true neighbours of
+``RADIUS_QUERIES`` of them, spread over the whole sample. All vectors are indexed. Every task indexes its own share of them; queries are sent to all shares
 in batches of at most ``QUERY_BATCH_BYTES``, and only the nearest few of each share
 come back. Queries that find too few vectors within the radius search once more
 without one.
@@ -37,6 +37,7 @@ BITS = 64
 SUBSTRINGS = 8
 SHARE_VALUES = 1 << 22
 QUERY_BATCH_BYTES = 32 << 20
+RADIUS_QUERIES = 500
 
 _VALUES = np.arange(256, dtype=np.uint8)
 _DISTANCE = np.bitwise_count(_VALUES[:, None] ^ _VALUES)
@@ -66,7 +67,10 @@ def _learned_rotation(values: np.ndarray, random: np.random.Generator, rounds: i
 
 
 def fit_code(sample: np.ndarray, *, neighbours: int = 10, coverage: float = 0.98) -> BinaryCode:
-    """Learn the projection, and the radius that holds ``coverage`` of true neighbours."""
+    """Learn the projection, and the radius that holds ``coverage`` of true neighbours.
+
+    The radius is measured on ``RADIUS_QUERIES`` vectors drawn from the whole sample.
+    """
     random = np.random.default_rng(5)
     mean = sample.mean(axis=0)
     axes = np.linalg.svd(sample - mean, full_matrices=False)[2][:BITS].T
@@ -77,12 +81,13 @@ def fit_code(sample: np.ndarray, *, neighbours: int = 10, coverage: float = 0.98
     code = BinaryCode(projection, mean @ projection, BITS)
     if len(sample) <= neighbours + 1:
         return code
-    asked = sample[:500]
+    drawn = random.permutation(len(sample))[:RADIUS_QUERIES]
+    asked = sample[drawn]
     apart = (asked**2).sum(axis=1)[:, None] + (sample**2).sum(axis=1) - 2 * asked @ sample.T
-    np.fill_diagonal(apart, np.inf)
+    apart[np.arange(len(drawn)), drawn] = np.inf
     nearest = np.argpartition(apart, neighbours, axis=1)[:, :neighbours]
     codes = code.codes(sample)
-    bits = np.bitwise_count(codes[:len(asked), None] ^ codes[nearest]).sum(axis=2)
+    bits = np.bitwise_count(codes[drawn, None] ^ codes[nearest]).sum(axis=2)
     return BinaryCode(projection, code.threshold, int(np.quantile(bits, coverage, method="higher")))
 
 

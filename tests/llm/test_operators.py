@@ -74,6 +74,20 @@ def test_neighbours_find_almost_all_of_a_full_comparison(spark):
     assert hits >= 0.9 * 300
 
 
+def test_search_radius_fits_vectors_at_the_end_of_the_sample():
+    # The first vectors lie close together, the later ones far apart.
+    random = np.random.default_rng(8)
+    tight = random.normal(size=(20, 32)).repeat(30, axis=0) + 0.01 * random.normal(size=(600, 32))
+    sample = np.concatenate((tight, random.normal(size=(2400, 32))))
+    code = neighbours.fit_code(sample)
+    late = sample[-300:]
+    apart = ((late[:, None] - sample) ** 2).sum(axis=2)
+    near = np.argsort(apart, axis=1)[:, 1:11]
+    codes = code.codes(sample)
+    bits = np.bitwise_count(codes[-300:, None] ^ codes[near]).sum(axis=2)
+    assert (bits <= code.radius).mean() >= 0.95
+
+
 def test_toxicity_finds_unseen_misspellings():
     # "grumblewort" is a made-up insult of this test; held-out texts spell it differently.
     import pyarrow as pa
