@@ -95,8 +95,13 @@ def document_toxicity(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def document_fingerprints(spark: SparkSession, tables: str) -> DataFrame:
-    """Fingerprint of every document, beside those of a half-replaced copy and of the next document."""
-    return simhash.compare_with_edits(read_table(spark, tables, "documents"))
+    """Fingerprint of every document, beside those of a half-replaced copy and of the next document.
+
+    ``similar_group`` is shared by all documents whose fingerprints are linked by small distances.
+    """
+    compared = simhash.materialize(simhash.compare_with_edits(read_table(spark, tables, "documents")))
+    groups = simhash.similar_fingerprints(compared).withColumnRenamed("group", "similar_group")
+    return compared.join(groups, "fingerprint", "left").select(*compared.columns, "similar_group")
 
 
 def embedding_neighbours(spark: SparkSession, tables: str) -> DataFrame:

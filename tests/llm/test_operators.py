@@ -17,7 +17,7 @@ sys.path.insert(0, os.path.dirname(os.path.abspath(__file__)))
 
 from helpers import ODD_TEXTS, documents, made_up_words
 
-from folderflow.llm import bpe, huffman, language, mixing, neighbours, repeats, secret_scan, simhash, toxicity
+from folderflow.llm import bpe, huffman, language, mixing, neighbours, queries, repeats, secret_scan, simhash, toxicity
 from folderflow.session import fresh_dir
 
 SPACES = ["  a  b \n c", "it's 'll. x'... ", "\n\n  x \t y", "a  b", "<|endoftext|>. hi<|endoftext|> you"]
@@ -127,6 +127,22 @@ def test_fingerprint_search_misses_no_pair_within_the_distance(spark):
     assert len(set(group.values())) == 20
 
 
+def test_fingerprint_groups_cover_all_documents(spark, tmp_path):
+    # Made-up texts, each with a copy that differs in its last word.
+    texts = [" ".join(made_up_words(i, 300)) for i in range(20)]
+    documents(spark, [*ODD_TEXTS, *texts, *(t + " end" for t in texts)]).write.parquet(f"{tmp_path}/documents.parquet")
+    rows = queries.document_fingerprints(spark, str(tmp_path)).orderBy("doc_id").collect()
+    prints = [int(r["fingerprint"], 16) for r in rows]
+    group = list(range(len(rows)))
+    for i, a in enumerate(prints):
+        for j, b in enumerate(prints[:i]):
+            if (a ^ b).bit_count() <= 6:
+                group = [group[j] if g == group[i] else g for g in group]
+    found = [r["similar_group"] for r in rows]
+    assert len(rows) == len(ODD_TEXTS) + 40 and len(set(group)) < len(set(prints))
+    assert len(set(zip(group, found))) == len(set(group)) == len(set(found))
+
+
 def test_removed_passages_are_exactly_the_repeated_ones(spark):
     base = " ".join(made_up_words(1, 250))
     texts = [*ODD_TEXTS, base, base[:500], base[300:800] + "!", base[:400] + "Q" + base[400:], "a" * 1000, "ab" * 150,
