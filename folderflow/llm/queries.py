@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from folderflow.llm import bpe, huffman, jaccard, language, mixing, neighbours, repeats, secret_scan, simhash, toxicity
+from folderflow.llm import (bpe, divergence, huffman, jaccard, language, licenses, mixing, neighbours, periodic, repeats,
+                            secret_scan, simhash, toxicity)
 from folderflow.session import fresh_dir
 
 
@@ -112,3 +113,39 @@ def embedding_neighbours(spark: SparkSession, tables: str) -> DataFrame:
 def documents_without_repeats(spark: SparkSession, tables: str) -> DataFrame:
     """What remains of every document without the passages that occur more than once."""
     return repeats.remove_repeats(read_table(spark, tables, "documents"), keep_text=False)
+
+
+def source_divergence(spark: SparkSession, tables: str) -> DataFrame:
+    """How much the sources of each language differ, and the terms that set each one apart."""
+    return divergence.audit_sources(read_table(spark, tables, "documents"))
+
+
+def periodic_runs_of(documents: DataFrame) -> DataFrame:
+    """Number and digest of each document's periodic runs, its most repetitive one, and what it collapses to."""
+    lines = F.transform("runs", lambda r: F.concat_ws(",", r["start"], r["length"], r["period"]))
+    # Periods are compared as fractions, without rounding.
+    order = """CASE WHEN a.length * b.period > b.length * a.period THEN -1
+                    WHEN a.length * b.period < b.length * a.period THEN 1
+                    WHEN a.start <> b.start THEN IF(a.start < b.start, -1, 1)
+                    ELSE CAST(SIGN(a.period - b.period) AS INT) END"""
+    top = F.get(F.expr(f"array_sort(runs, (a, b) -> {order})"), F.lit(0))
+    return periodic.collapse_runs(documents).withColumn("top", top).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "top.start", "top.length", "top.period",
+        F.expr("1000 * top.length div top.period").alias("exponent_milli"),
+        F.sha2(F.concat(F.array_join(lines, "\n"), F.when(F.size("runs") > 0, "\n").otherwise("")), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"))
+
+
+def document_licenses(spark: SparkSession, tables: str) -> DataFrame:
+    """Licence notices in every document; the counts and places are those of three common notices."""
+    common = ("under the mit license", "apache license version 2", "cc by nc")
+    base = F.filter("notices", lambda n: n["phrase"].isin(*common))
+    places = F.transform(base, lambda n: n["word"])
+
+    def names(notices) -> F.Column:
+        return F.array_join(F.array_sort(F.array_distinct(F.flatten(F.transform(notices, lambda n: n["labels"])))), ",")
+
+    return licenses.scan_licenses(read_table(spark, tables, "documents").select("doc_id", "text")).select(
+        "doc_id", "n_words", F.size(base).cast("long").alias("n_base"), F.array_min(places).alias("first_word"),
+        F.array_max(places).alias("last_word"), names(base).alias("base_labels"), names("notices").alias("labels"),
+        F.coalesce(F.array_max(F.transform("notices", lambda n: n["strictness"])), F.lit(0.0)).alias("score"))

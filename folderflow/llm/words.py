@@ -60,13 +60,15 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
-def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def word_spans(data: np.ndarray, offsets: np.ndarray,
+               between: np.ndarray = _IS_SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Starts and ends of all words, and for each row the index of its first word.
 
-    The third array has one entry more than there are rows.
+    The third array has one entry more than there are rows. ``between`` tells for
+    each of the 256 bytes whether it separates words.
     """
     inside = np.zeros(len(data) + 1, dtype=bool)
-    np.logical_not(_IS_SPACE[data], out=inside[:-1])
+    np.logical_not(between[data], out=inside[:-1])
     cut = np.zeros(len(data) + 1, dtype=bool)
     cut[offsets] = True
     before = np.concatenate(([False], inside[:-1]))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 sys.path.insert(0, os.path.dirname(os.path.abspath(__file__)))
 
-from helpers import ODD_TEXTS, documents, made_up_words
+from corpus_helpers import ODD_TEXTS, documents, made_up_words
 
 from folderflow.llm.jaccard import keep_one_of_each_group, near_duplicate_groups
 

@@ -15,7 +15,7 @@ from tokenizers import Tokenizer
 
 sys.path.insert(0, os.path.dirname(os.path.abspath(__file__)))
 
-from helpers import ODD_TEXTS, documents, made_up_words
+from corpus_helpers import ODD_TEXTS, documents, made_up_words
 
 from folderflow.llm import bpe, huffman, language, mixing, neighbours, queries, repeats, secret_scan, simhash, toxicity
 from folderflow.session import fresh_dir
