@@ -11,6 +11,8 @@ ranges whose start is after their end match nothing.
 
 from __future__ import annotations
 
+import re
+
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -45,43 +47,26 @@ def _set_items(body: str) -> list[tuple[str, str]]:
     return items
 
 
+# The parts of a glob: a run of stars, a closed bracket set, or one character. A ']'
+# right after the opening belongs to the set; an open '[' is a character like others.
+_PARTS = re.compile(r"(?P<stars>\*+)|\[(?P<not>!?+)(?P<set>\]?+[^]]*+)\]|(?P<one>.)", re.DOTALL)
+
+
+def _part_regex(part: re.Match) -> str:
+    if part["stars"]:
+        return ".*"
+    if part["one"]:
+        return "." if part["one"] == "?" else _char(part["one"])
+    items = "".join(_char(low) if low == high else f"{_char(low)}-{_char(high)}"
+                    for low, high in _set_items(part["set"]))
+    if not items:
+        return "." if part["not"] else NEVER
+    return f"[^{items}]" if part["not"] else f"[{items}]"
+
+
 def glob_body(pattern: str) -> str:
     """Unanchored Java regex for one glob."""
-    out: list[str] = []
-    i, n = 0, len(pattern)
-    while i < n:
-        c = pattern[i]
-        i += 1
-        if c == "*":
-            if not out or out[-1] != ".*":
-                out.append(".*")
-        elif c == "?":
-            out.append(".")
-        elif c == "[":
-            j = i
-            if j < n and pattern[j] == "!":
-                j += 1
-            if j < n and pattern[j] == "]":
-                j += 1
-            while j < n and pattern[j] != "]":
-                j += 1
-            if j >= n:
-                out.append(_char("["))
-                continue
-            stuff = pattern[i:j]
-            i = j + 1
-            negate = stuff.startswith("!")
-            body = stuff[1:] if negate else stuff
-            items = _set_items(body) if body else []
-            if not items:
-                out.append("." if negate else NEVER)
-                continue
-            cls = "".join(_char(lo) if lo == hi else f"{_char(lo)}-{_char(hi)}"
-                          for lo, hi in items)
-            out.append(f"[{'^' if negate else ''}{cls}]")
-        else:
-            out.append(_char(c))
-    return "".join(out)
+    return _PARTS.sub(_part_regex, pattern)
 
 
 def globs_regex(patterns: list[str] | None) -> str:

@@ -70,6 +70,12 @@ def filter_session_dirs(entries: DataFrame, rules: DataFrame) -> DataFrame:
             .select("root", "profile", "folder", "session_path").distinct())
 
 
+def with_known_paths(entries: DataFrame) -> DataFrame:
+    """Listing rows with a null ``session_path`` get the path of their folder below the root."""
+    below_root = F.concat(F.regexp_replace("root", "/+$", ""), F.lit("/"), F.col("folder"))
+    return entries.withColumn("session_path", F.coalesce("session_path", below_root))
+
+
 def sessions_with_rules(entries: DataFrame, rules: DataFrame) -> DataFrame:
     """filter_session_dirs with each session's rule columns attached."""
     return filter_session_dirs(entries, rules).join(rules, ["root", "profile"])
@@ -83,16 +89,17 @@ def first_metadata_ids(targets: DataFrame, blobs: DataFrame, rules: DataFrame,
     (``blob_session_path``, ``blob_relative_path``). Blobs are first
     semi-joined on their base name to the small set of metadata names, so only
     candidate bytes are shuffled; they are parsed after the join, so only
-    matched bytes reach Python. Repeated blobs count once; when a location has
-    several differing blobs that count, the smallest id is used.
+    matched bytes reach Python. Repeated blobs count once; of differing blobs of
+    one location, the one with the smallest digest counts.
     """
     names = (rules.select(F.explode("metadata_files").alias("m"))
              .select(F.substring_index("m", "/", -1).alias("base")).distinct())
     candidates = (blobs
                   .withColumn("base", F.substring_index("relative_path", "/", -1))
                   .join(broadcast_if_small(names), "base", "left_semi")
-                  .select(F.col("session_path").alias("blob_session_path"),
-                          F.col("relative_path").alias("blob_relative_path"), "content"))
+                  .groupBy(F.col("session_path").alias("blob_session_path"),
+                           F.col("relative_path").alias("blob_relative_path"))
+                  .agg(F.min_by("content", F.sha2("content", 256)).alias("content")))
     hits = targets.join(candidates, ["blob_session_path", "blob_relative_path"])
     parsed = (hits.select(*keys, "pos", "blob_relative_path",
                           session_id_from_metadata("content").alias("meta_id"))

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from folderflow.functions.globs import matches
+from folderflow.operators.spread import join_spread
 from folderflow.session import broadcast_if_small
 
 SESSION_KEYS = ["session_path", "profile"]
@@ -34,29 +35,28 @@ def session_file_rules(sessions: DataFrame) -> DataFrame:
 def entries_with_rules(entries: DataFrame, sessions: DataFrame) -> DataFrame:
     """Entries below each session folder, once per profile judging that folder.
 
-    Entries attach to sessions by ``session_path``. The session side has one
-    row per folder and profile; the join shuffles on ``session_path``, and
-    AQE broadcasts the session side at run time when it is small and splits
-    the partition of a very large folder when it is skewed.
+    Entries attach to sessions by ``session_path``; a very large folder is dealt
+    over several tasks.
     """
-    return (entries.filter(F.col("relative_path") != "")
-            .join(session_file_rules(sessions), "session_path"))
+    return join_spread(entries.filter(F.col("relative_path") != ""), session_file_rules(sessions),
+                       ["session_path"], ["relative_path"])
 
 
-def readable_files(entries: DataFrame, sessions: DataFrame) -> DataFrame:
+def readable_files(entries: DataFrame, sessions: DataFrame, newest_version: bool = False) -> DataFrame:
     """One row per readable file (not a directory, no error) of each session folder.
 
-    Repeated listings of a path collapse into one row; if they disagree, the
-    largest size and latest mtime are kept.
+    Repeated listings of a path collapse into one row before they meet the
+    sessions' rules, so the first shuffle deals files by path. If listings
+    disagree, the largest size and latest mtime are kept, or with
+    ``newest_version`` size and mtime of the latest one (then the largest).
     """
-    rows = entries_with_rules(entries, sessions).filter(
-        (F.col("is_dir") == F.lit(False)) & F.col("error").isNull())
-    return (rows.groupBy(*FILE_KEYS)
-            .agg(F.max("name").alias("name"), F.max("size").alias("size"),
-                 F.max("mtime").alias("mtime"),
-                 F.first("ignore_regex").alias("ignore_regex"),
-                 F.first("ignore_patterns").alias("ignore_patterns"),
-                 F.first("ignore_regexes").alias("ignore_regexes")))
+    newest = F.max(F.struct("mtime", "size"))
+    size, mtime = (newest["size"], newest["mtime"]) if newest_version else (F.max("size"), F.max("mtime"))
+    files = (entries.filter((F.col("relative_path") != "") & (F.col("is_dir") == F.lit(False))
+                            & F.col("error").isNull())
+             .groupBy("session_path", "relative_path")
+             .agg(F.max("name").alias("name"), size.alias("size"), mtime.alias("mtime")))
+    return join_spread(files, session_file_rules(sessions), ["session_path"], ["relative_path"])
 
 
 def ignored_by_name(files: DataFrame) -> F.Column:
@@ -68,8 +68,11 @@ def ignored_by_path(files: DataFrame) -> F.Column:
 
 
 def in_sessions(df: DataFrame, sessions: DataFrame) -> DataFrame:
-    """Rows of ``df`` whose (session_path, profile) is a session."""
-    return df.join(sessions.select(*SESSION_KEYS), SESSION_KEYS, "left_semi")
+    """Rows of ``df`` whose (session_path, profile) is a session; files are dealt by path."""
+    keys = sessions.select(*SESSION_KEYS).distinct()
+    if "relative_path" in df.columns:
+        return join_spread(df, keys, SESSION_KEYS, ["relative_path"], "left_semi")
+    return df.join(keys, SESSION_KEYS, "left_semi")
 
 
 def filter_ignored_files(files: DataFrame, sessions: DataFrame, scope: str) -> DataFrame:

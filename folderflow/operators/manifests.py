@@ -84,6 +84,21 @@ def known_checksums(blob_sums: DataFrame, files: DataFrame, stored: DataFrame) -
             .drop("blob_sha", "cached_sha"))
 
 
+def listed_checksums(blob_sums: DataFrame, files: DataFrame, sums: DataFrame) -> DataFrame:
+    """SHA-256 of each listed file: that of its stored bytes, else the one in ``sums(path, sha256)``.
+
+    If several contents of a file are stored, the smallest digest counts.
+    """
+    file = ["session_path", "relative_path"]
+    stored = blob_sums.groupBy(*file).agg(F.min("sha256").alias("blob_sha"))
+    named = sums.select("path", F.col("sha256").alias("sum_sha"))
+    return (files.join(stored, file, "left")
+            .withColumn("path", F.concat("session_path", F.lit("/"), "relative_path"))
+            .join(named, "path", "left")
+            .withColumn("sha256", F.coalesce("blob_sha", "sum_sha"))
+            .drop("path", "blob_sha", "sum_sha"))
+
+
 def entry_rows(files: DataFrame) -> DataFrame:
     """Adds ``modified_time`` (ISO text of mtime) to listed files."""
     return files.withColumn("modified_time", iso_utc(F.col("mtime")))

@@ -1,30 +1,17 @@
-"""The ingestion cycle: discover, route, detect, manifest, publish, record, archive.
-
-One cycle handles every session folder of every root at once. Steps are
-joins and aggregates over the listing; only listing, checksumming, copying,
-commit objects and folder moves touch files, and each of those is a
-checkpointed executor-side stage whose outcome is a table, so one session's
-failure is a row and never stops the others.
-
-Ledger changes of a cycle are written to an append-only change log (one
-partition per cycle; a rerun replaces only the changes of the sessions it
-decides on again), and the ledger is its replay; observations are kept too. Everything the
-service remembers is therefore ordinary Parquet under one shared folder.
-
-Two ways to run it:
-
-* :func:`run_cycle` on mounted shares: lists the roots, reads metadata and
-  file bytes, writes objects to ``dest`` and moves published folders.
-* :func:`ingest_cycle` over the ingestion tables (a listing, stored metadata
-  bytes, the ledger and the observation history): the same decisions, as a
-  plan of what the cycle does to each session, without file I/O.
-
-Safety rules, each so that no data is lost and no false commit is announced: a failed manifest or marker write
-fails the session; ``uploading`` rows left by a crashed cycle are resumed;
-a session is tried at most once per cycle and stops at its retry budget;
-a folder whose id is already uploaded is archived only when its manifest
-hash matches (a true duplicate), otherwise reported as an id conflict;
-within a cycle the lowest path owns an id; unsafe ids fail.
+"""What one ingestion cycle decides: discover, route, detect completion, build manifests.
+
+One cycle handles every session folder of every root at once, as joins and
+aggregates over the listing. :func:`plan_cycle` makes the decisions;
+:func:`folderflow.plans.live.run_cycle` carries them out on mounted shares, and
+:func:`ingest_cycle` returns them for the ingestion tables (a listing, stored
+metadata bytes, the ledger and the observation history), without file I/O.
+
+Rules, each so that no data is lost and no false commit is announced: a
+session is tried at most once per cycle and stops at its retry budget; a
+folder whose id is already uploaded is archived only when its manifest hash
+matches (a true duplicate), otherwise reported as an id conflict; of several
+folders with one id only the lowest path, then profile, takes part; unsafe
+ids fail.
 """
 
 from __future__ import annotations
@@ -37,16 +24,11 @@ from pyspark.sql import functions as F
 
 from folderflow.operators import completion, discovery, inventory, ledger, manifests, publish
 from folderflow.plans.context import DEFAULT_NOW, DEFAULT_PREFIX, Tables
-from folderflow.plans.manifests import DEFAULT_LAB_ID, DEFAULT_MACHINE_ID
-from folderflow.schemas import (FOLDER_SNAPSHOTS, LEDGER_CHANGES, MARKERS_PRESENT, STATUS_FAILED,
-                                STATUS_READY, STATUS_UPLOADED, STATUS_UPLOADING, STATUS_WAITING)
+from folderflow.plans.manifests import DEFAULT_LAB_ID, DEFAULT_MACHINE_ID, LISTED_MACHINE_ID
+from folderflow.schemas import (MARKERS_PRESENT, STATUS_FAILED, STATUS_READY, STATUS_UPLOADING,
+                                STATUS_WAITING)
 from folderflow.session import fresh_dir, materialize
-from folderflow.sinks import objects as object_store
 from folderflow.sinks.blob_copy import copy_blobs
-from folderflow.sinks.folders import move_folders
-from folderflow.sinks.objects import commit_objects
-from folderflow.sinks.tables import append_new, overwrite_partition, read_if_exists, replace_rows
-from folderflow.sources.filesystem import checksum_paths, list_entries, read_blobs
 
 
 @dataclass
@@ -65,23 +47,41 @@ class CycleSettings:
     require_checksums: bool = True
 
 
-def _ts(now) -> F.Column:
+def ts(now) -> F.Column:
     return F.lit(now).cast("timestamp")
 
 
-def _stamp(now: dt.datetime) -> str:
-    return now.astimezone(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%fZ")
-
-
 def _seq(now: dt.datetime, step: int) -> F.Column:
     """Change sequence numbers: ordered by cycle time, then by step within the cycle."""
     micros = int(now.timestamp() * 1_000_000)
     return F.lit(micros * 16 + step).cast("long")
 
 
+def judge_folders(history: DataFrame, observed: DataFrame, now: dt.datetime,
+                  window_seconds: float) -> DataFrame:
+    """Reason and anchor of each folder observed at ``now``, from its whole history.
+
+    A folder that several profiles judge is followed once per profile, because
+    their ignore globs count different files. A history that doesn't tell profiles
+    apart counts for each of them.
+    """
+    keys = inventory.SESSION_KEYS
+    if "profile" not in history.columns:
+        history = history.join(observed.select(*keys).distinct(), "session_path")
+    # Observations are judged by path alone, so the profile becomes part of it.
+    watched = F.concat_ws("\0", "profile", "session_path")
+    followed = [rows.select(watched.alias("session_path"), *completion.OBS_COLUMNS[1:])
+                for rows in (history, observed)]
+    decided = completion.detect_completion(followed[0].unionByName(followed[1]), window_seconds)
+    latest = (decided.filter(F.col("snapshot_at") == ts(now))
+              .select(F.col("session_path").alias("watched"), "reason", "anchor_at").distinct())
+    return (observed.select(*keys, watched.alias("watched")).distinct()
+            .join(latest, "watched").select(*keys, "reason", "anchor_at"))
+
+
 def plan_cycle(entries: DataFrame, blobs: DataFrame, rules: DataFrame, current: DataFrame,
-               history: DataFrame, add_checksums, now: dt.datetime,
-               settings: CycleSettings) -> dict[str, DataFrame]:
+               history: DataFrame, add_checksums, now: dt.datetime, settings: CycleSettings,
+               settled: DataFrame | None = None) -> dict[str, DataFrame]:
     """Decide what one cycle does to every session folder.
 
     ``entries`` is the listing, ``blobs`` metadata bytes, ``current`` the
@@ -89,17 +89,18 @@ def plan_cycle(entries: DataFrame, blobs: DataFrame, rules: DataFrame, current:
     ``sha256`` to file rows (session_path, profile, relative_path, size,
     mtime, modified_time); it is called only for folders that need a
     manifest now (complete ones, and ones whose id is already uploaded), so
-    file bytes are read only for those. Returns the plan (one row per
+    file bytes are read only for those. ``settled`` holds ids that this cycle
+    has already dealt with, when it is run again. Returns the plan (one row per
     folder), the new observations, the manifests and manifest entries of
     the folders to publish, and the ledger changes of the deciding steps.
     """
     # Each of these is read by several branches below: write it once.
     sessions = materialize(discovery.sessions_with_rules(entries, rules))
-    files = materialize(inventory.readable_files(entries, sessions))
+    files = materialize(inventory.readable_files(entries, sessions, newest_version=True))
     ids = materialize(discovery.resolve_session_ids(sessions, blobs, rules))
     keys = inventory.SESSION_KEYS
 
-    owner = ids.groupBy("session_id").agg(F.min("session_path").alias("owner_path"))
+    owner = ids.groupBy("session_id").agg(F.min(F.struct(*keys)).alias("owner"))
     unsafe = discovery.unsafe_session_ids(ids, entries).select(*keys, F.col("reason").alias("unsafe"))
     routed = (ledger.route_candidates(ids, current)
               .join(owner, "session_id")
@@ -109,16 +110,16 @@ def plan_cycle(entries: DataFrame, blobs: DataFrame, rules: DataFrame, current:
 
     # Observe every folder now and judge it on its whole observation history.
     marks = inventory.check_markers(entries, sessions, rules)
-    observed = (inventory.snapshot_sessions(files, sessions, now).join(marks, keys)
-                .select(*completion.OBS_COLUMNS))
-    decisions = (completion.detect_completion(history.select(*completion.OBS_COLUMNS)
-                                              .unionByName(observed), settings.window_seconds)
-                 .filter(F.col("snapshot_at") == _ts(now))
-                 .select("session_path", "reason", "anchor_at").distinct())
+    observed = materialize(inventory.snapshot_sessions(files, sessions, now).join(marks, keys)
+                           .select("profile", *completion.OBS_COLUMNS))
+    decisions = judge_folders(history, observed, now, settings.window_seconds)
 
     # Manifests only of folders that are complete or claim an uploaded id:
     # the cheap checks above decide whose bytes are read.
-    judged = materialize(routed.join(decisions, "session_path", "left"))
+    if settled is None:
+        settled = current.select("session_id").limit(0)
+    judged = materialize(routed.join(decisions, keys, "left").join(
+        settled.select("session_id", F.lit(True).alias("settled")), "session_id", "left"))
     needy = judged.filter((F.col("reason") == MARKERS_PRESENT) | (F.col("route") == "archive"))
     kept = (inventory.filter_ignored_files(files, sessions, "manifest")
             .join(needy.select(*keys), keys, "left_semi"))
@@ -133,10 +134,11 @@ def plan_cycle(entries: DataFrame, blobs: DataFrame, rules: DataFrame, current:
             .join(unhashed, keys, "left"))
     exhausted = (F.col("existing_status") == STATUS_FAILED) & (
         F.col("retry_count") >= settings.max_retries)
-    action = (F.when(F.col("session_path") != F.col("owner_path"), "id_conflict")
+    action = (F.when(F.struct(*keys) != F.col("owner"), "id_conflict")
               .when(F.col("route") == "archive",
                     F.when(F.col("manifest_hash") == F.col("ledger_hash"), "archive")
                     .otherwise("id_conflict"))
+              .when(F.col("settled"), "settled")
               .when(exhausted, "retry_exhausted")
               .when(F.col("reason") != MARKERS_PRESENT, "wait")
               .when(F.lit(settings.require_checksums) & F.col("unhashed").isNotNull(), "wait")
@@ -155,12 +157,12 @@ def plan_cycle(entries: DataFrame, blobs: DataFrame, rules: DataFrame, current:
 
     waiting = plan.filter(F.col("action") == "wait")
     changes = (
-        _changes(waiting, now, 1, "upsert", STATUS_WAITING, hashed=False)
-        .unionByName(_changes(to_publish, now, 2, "upsert", STATUS_READY, hashed=True))
-        .unionByName(_changes(to_publish, now, 3, "status", STATUS_UPLOADING))
-        .unionByName(_changes(plan.filter(F.col("action") == "unsafe_id"), now, 2, "upsert",
+        ledger_rows(waiting, now, 1, "upsert", STATUS_WAITING, hashed=False)
+        .unionByName(ledger_rows(to_publish, now, 2, "upsert", STATUS_READY, hashed=True))
+        .unionByName(ledger_rows(to_publish, now, 3, "status", STATUS_UPLOADING))
+        .unionByName(ledger_rows(plan.filter(F.col("action") == "unsafe_id"), now, 2, "upsert",
                               STATUS_FAILED, hashed=True))
-        .unionByName(_changes(plan.filter(F.col("action") == "unsafe_id"), now, 3, "status",
+        .unionByName(ledger_rows(plan.filter(F.col("action") == "unsafe_id"), now, 3, "status",
                               STATUS_FAILED, error=F.concat(F.lit("unsafe session id: "),
                                                             F.col("unsafe")))))
     return {"plan": plan, "observed": observed, "manifests": built,
@@ -168,12 +170,12 @@ def plan_cycle(entries: DataFrame, blobs: DataFrame, rules: DataFrame, current:
             "changes": changes}
 
 
-def _changes(rows: DataFrame, now: dt.datetime, step: int, op: str, status: str | None = None,
+def ledger_rows(rows: DataFrame, now: dt.datetime, step: int, op: str, status: str | None = None,
              hashed: bool = False, error: F.Column | None = None) -> DataFrame:
     """Change-log rows for ``rows`` (session_id, session_path, profile, hash, counts)."""
     upsert = op == "upsert"
     return rows.select(
-        "session_id", _seq(now, step).alias("seq"), _ts(now).alias("changed_at"),
+        "session_id", _seq(now, step).alias("seq"), ts(now).alias("changed_at"),
         F.lit(op).alias("op"),
         (F.col("session_path") if upsert else F.lit(None)).cast("string").alias("session_path"),
         (F.col("profile") if upsert else F.lit(None)).cast("string").alias("profile"),
@@ -192,17 +194,17 @@ def ingest_cycle(spark: SparkSession, tables_dir: str, now=DEFAULT_NOW,
     """What one cycle at ``now`` does to every session folder of the tables.
 
     The listing, stored metadata bytes, the ledger and the observation
-    history come from the tables; checksums are the best known ones. One row
+    history come from the tables; checksums are those of stored bytes, else listed ones. One row
     per folder with its route, completion reason, manifest hash and action:
     ``wait``, ``publish``, ``archive``, ``id_conflict``, ``unsafe_id`` or
     ``retry_exhausted`` (``skip`` rows of a live run are resumed here).
     """
-    s = settings or CycleSettings(require_checksums=False)
+    s = settings or CycleSettings(machine_id=LISTED_MACHINE_ID, require_checksums=False)
     t = Tables(spark, tables_dir)
     blob_sums = manifests.checksum_blobs(t.file_blobs)
 
     def add_checksums(rows: DataFrame) -> DataFrame:
-        return manifests.known_checksums(blob_sums, rows, t.manifest_cache)
+        return manifests.listed_checksums(blob_sums, rows, t.file_checksums)
 
     out = plan_cycle(t.fs_entries, t.file_blobs, t.rules, t.session_ledger, t.folder_snapshots,
                      add_checksums, now, s)
@@ -218,7 +220,7 @@ def retry_failed(spark: SparkSession, tables_dir: str, now=DEFAULT_NOW,
     not complete now, ``folder_missing`` when it is gone, and
     ``retry_exhausted`` at the budget.
     """
-    s = settings or CycleSettings(require_checksums=False)
+    s = settings or CycleSettings(machine_id=LISTED_MACHINE_ID, require_checksums=False)
     plan = ingest_cycle(spark, tables_dir, now, s)
     failed = Tables(spark, tables_dir).session_ledger.filter(F.col("status") == STATUS_FAILED)
     j = failed.select("session_id", "retry_count", F.col("session_path").alias("ledger_path")).join(
@@ -243,7 +245,8 @@ def audit_events(spark: SparkSession, tables_dir: str, now=DEFAULT_NOW,
 EVENT_OF_ACTION = {
     "wait": "session_waiting",
     "publish": "upload_started",
-    "archive": "session_moved_to_processed",
+    "archive": "session_already_uploaded",
+    "settled": "session_already_tried",
     "id_conflict": "id_conflict",
     "unsafe_id": "session_failed",
     "retry_exhausted": "session_retry_exhausted",
@@ -256,7 +259,7 @@ def cycle_audit(plan: DataFrame, now: dt.datetime, outcomes: DataFrame | None =
     level = F.when(F.col("action").isin("id_conflict", "unsafe_id", "retry_exhausted"),
                    "warning").otherwise("info")
     per_session = plan.select(
-        _ts(now).alias("cycle_at"), event[F.col("action")].alias("event"), level.alias("level"),
+        ts(now).alias("cycle_at"), event[F.col("action")].alias("event"), level.alias("level"),
         "session_id",
         F.create_map(F.lit("session_path"), F.col("session_path"),
                      F.lit("reason"), F.coalesce(F.col("reason"), F.lit("")),
@@ -264,13 +267,13 @@ def cycle_audit(plan: DataFrame, now: dt.datetime, outcomes: DataFrame | None =
                      F.lit("existing_status"), F.coalesce(F.col("existing_status"), F.lit("")))
         .alias("fields"))
     summary = plan.agg(F.count("*").alias("n")).select(
-        _ts(now).alias("cycle_at"), F.lit("scan_complete").alias("event"),
+        ts(now).alias("cycle_at"), F.lit("scan_complete").alias("event"),
         F.lit("info").alias("level"), F.lit(None).cast("string").alias("session_id"),
         F.create_map(F.lit("sessions_found"), F.col("n").cast("string")).alias("fields"))
     rows = per_session.unionByName(summary)
     if outcomes is not None:
         rows = rows.unionByName(outcomes.select(
-            _ts(now).alias("cycle_at"),
+            ts(now).alias("cycle_at"),
             F.when(F.col("ok"), "upload_file_succeeded").otherwise("upload_file_failed")
             .alias("event"),
             F.when(F.col("ok"), "info").otherwise("error").alias("level"), "session_id",
@@ -279,148 +282,6 @@ def cycle_audit(plan: DataFrame, now: dt.datetime, outcomes: DataFrame | None =
     return rows
 
 
-@dataclass
-class ServiceStore:
-    """Where a live service keeps its tables (a folder on shared storage)."""
-
-    base: str
-
-    @property
-    def changes(self) -> str:
-        return f"{self.base}/ledger_changes"
-
-    @property
-    def observations(self) -> str:
-        return f"{self.base}/observations"
-
-    @property
-    def file_log(self) -> str:
-        return f"{self.base}/file_log"
-
-    @property
-    def outbox(self) -> str:
-        return f"{self.base}/outbox"
-
-    @property
-    def audit(self) -> str:
-        return f"{self.base}/audit"
-
-    def ledger(self, spark: SparkSession) -> DataFrame:
-        return ledger.replay_ledger(read_if_exists(spark, self.changes, LEDGER_CHANGES)
-                                    .select(*LEDGER_CHANGES.fieldNames()))
-
-
-def run_cycle(spark: SparkSession, roots: DataFrame, profiles: DataFrame, store: ServiceStore,
-              dest: str, now: dt.datetime, settings: CycleSettings | None = None) -> DataFrame:
-    """Run one cycle on mounted shares and return its audit rows.
-
-    Listing, metadata reads and checksums run on the executors; the listing
-    is checkpointed so every branch of the cycle sees the same one. The
-    cycle's observations, ledger changes, file-log rows, outbox events and
-    audit rows are each written as the partition of this cycle. Rerunning a
-    cycle with the same ``now`` repeats none of them, and keeps the ledger,
-    file-log and outbox rows of folders that the first run archived.
-    """
-    s = settings or CycleSettings()
-    stamp = _stamp(now)
-    rules = discovery.session_rules(roots, profiles)
-    entries = materialize(list_entries(roots))
-    sessions = discovery.sessions_with_rules(entries, rules)
-    files = inventory.readable_files(entries, sessions)
-    meta_names = sessions.select("session_path",
-                                 F.explode("metadata_files").alias("relative_path")).distinct()
-    blobs = read_blobs(files.join(meta_names, ["session_path", "relative_path"], "left_semi"))
-
-    def add_checksums(rows: DataFrame) -> DataFrame:
-        # A root with two profiles lists each file twice; it is read and matched once.
-        sums = checksum_paths(rows.dropDuplicates(["session_path", "relative_path"])).select("session_path", "relative_path",
-                                           F.col("size").alias("read_size"), "sha256")
-        # A file whose length changed since it was listed keeps no checksum;
-        # its copy then records what was read.
-        return (rows.join(sums, ["session_path", "relative_path"], "left")
-                .withColumn("sha256", F.when(F.col("read_size") == F.col("size"), F.col("sha256")))
-                .drop("read_size"))
-    history = read_if_exists(spark, store.observations, FOLDER_SNAPSHOTS).select(
-        *completion.OBS_COLUMNS)
-    history = history.filter(F.col("snapshot_at") != _ts(now))
-    current = store.ledger(spark)
-    # Rows left uploading by an earlier, interrupted cycle are resumed.
-    current = current.withColumn("status", F.when(F.col("status") == STATUS_UPLOADING,
-                                                  STATUS_FAILED).otherwise(F.col("status")))
-    out = plan_cycle(entries, blobs, rules, current, history, add_checksums, now, s)
-    plan = out["plan"]
-    overwrite_partition(out["observed"], store.observations, "cycle", stamp)
-
-    to_publish = plan.filter(F.col("action") == "publish")
-    entry_rows = out["entries"]
-    transfer = publish.plan_object_keys(
-        to_publish.select("session_path", "profile", "session_id"), entry_rows, s.prefix
-    ).join(entry_rows.select("session_path", "profile", "relative_path", "size", "sha256"),
-           ["session_path", "profile", "relative_path"])
-    outcomes = object_store.copy_files(transfer, dest, s.attempts, s.backoff_seconds)
-    summary = publish.summarize_transfers(outcomes)
-    commit_plan = (to_publish.select("session_id")
-                   .join(publish.commit_plan(outcomes), "session_id", "left")
-                   .select("session_id",
-                           F.coalesce("manifest_written", F.lit(False)).alias("manifest_written"),
-                           F.coalesce("marker_written", F.lit(True)).alias("marker_written")))
-    committed = commit_objects(commit_plan, out["manifests"], dest, s.prefix)
-    final = (to_publish.select("session_id", "session_path", "manifest_hash")
-             .join(summary.select("session_id", "success", F.col("error").alias("copy_error")),
-                   "session_id", "left")
-             .join(committed.select("session_id", "marker_written",
-                                    F.col("error").alias("commit_error")), "session_id", "left")
-             .withColumn("ok", F.coalesce("success", F.lit(True)) & F.col("marker_written"))
-             .withColumn("error", F.coalesce("copy_error", "commit_error")))
-    final = materialize(final)
-    done = final.filter("ok")
-    failed = final.filter("not ok")
-    changes = (out["changes"]
-               .unionByName(_changes(done, now, 4, "status", STATUS_UPLOADED))
-               .unionByName(_changes(failed, now, 4, "status", STATUS_FAILED,
-                                     error=F.coalesce(F.col("error"),
-                                                      F.lit("commit failed"))))
-               .unionByName(_changes(failed, now, 5, "retry")))
-    replace_rows(changes, store.changes, ["session_id"], "cycle", stamp)
-
-    new_ledger = store.ledger(spark)
-    hashed = out["manifests"].join(done.select("session_id"), "session_id", "left_semi")
-    log_rows = (manifests.manifest_entries(hashed)
-                .select("session_id", "manifest_hash", "relative_path", "sha256", "size",
-                        F.lit("uploaded").alias("upload_status")))
-    append_new(log_rows, store.file_log, ["session_id", "manifest_hash", "relative_path"],
-               "cycle", stamp)
-    events = publish.completion_events(new_ledger.join(done.select("session_id"), "session_id",
-                                                       "left_semi"), outcomes)
-    append_new(events, store.outbox, ["name"], "cycle", stamp)
-
-    to_archive = (done.select("session_id", "session_path")
-                  .unionByName(plan.filter(F.col("action") == "archive")
-                               .select("session_id", "session_path")))
-    archive = publish.archive_plan(
-        to_archive.withColumn("status", F.lit(STATUS_UPLOADED)), entries)
-    moved = move_folders(archive)
-    audit = (cycle_audit(plan, now, outcomes)
-             .unionByName(moved.select(
-                 _ts(now).alias("cycle_at"),
-                 F.when(F.col("outcome") == "moved", "session_moved_to_processed")
-                 .when(F.col("outcome") == "source_not_found", "session_move_skipped")
-                 .otherwise("session_move_failed").alias("event"),
-                 F.when(F.col("outcome") == "failed", "error").otherwise("info").alias("level"),
-                 "session_id",
-                 F.create_map(F.lit("dest"), F.col("dest"),
-                              F.lit("error"), F.coalesce(F.col("error"), F.lit("")))
-                 .alias("fields")))
-             .unionByName(final.select(
-                 _ts(now).alias("cycle_at"),
-                 F.when(F.col("ok"), "upload_completed").otherwise("session_failed").alias("event"),
-                 F.when(F.col("ok"), "info").otherwise("error").alias("level"), "session_id",
-                 F.create_map(F.lit("error"), F.coalesce(F.col("error"), F.lit("")))
-                 .alias("fields"))))
-    overwrite_partition(audit, store.audit, "cycle", stamp)
-    return spark.read.parquet(store.audit).filter(F.col("cycle") == stamp).drop("cycle")
-
-
 def copy_files(spark: SparkSession, tables_dir: str, dest: str | None = None,
                prefix: str = "", now=DEFAULT_NOW) -> DataFrame:
     """Copy every planned file to ``dest``; files without stored bytes fail.

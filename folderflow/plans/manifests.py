@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from folderflow.operators import manifests as ops
-from folderflow.operators.discovery import resolve_session_ids
-from folderflow.operators.inventory import SESSION_KEYS, check_markers, filter_ignored_files
+from folderflow.operators.discovery import resolve_session_ids, sessions_with_rules, with_known_paths
+from folderflow.operators.inventory import (SESSION_KEYS, check_markers, filter_ignored_files,
+                                            readable_files)
 from folderflow.plans.context import Tables
 from folderflow.session import fresh_dir, materialize
 from folderflow.sinks.manifest_files import write_manifest_files
@@ -25,6 +26,9 @@ from folderflow.sinks.tables import append_new
 DEFAULT_MACHINE_ID = "ingest-01"
 DEFAULT_LAB_ID = "lab-north"
 
+# The machine whose published manifests a listing is compared with.
+LISTED_MACHINE_ID = "acq-ws-03"
+
 
 def checksum_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.checksum_blobs(Tables(spark, tables_dir).file_blobs)
@@ -64,6 +68,24 @@ def build_manifests(spark: SparkSession, tables_dir: str, machine_id: str = DEFA
     return built.join(hashes.select(*SESSION_KEYS, "manifest_hash"), SESSION_KEYS)
 
 
+def manifest_hash_from_listing(spark: SparkSession, tables_dir: str,
+                               machine_id: str = LISTED_MACHINE_ID,
+                               lab_id: str = DEFAULT_LAB_ID) -> DataFrame:
+    """Version hash of every listed session, to tell which of them are published as they are now.
+
+    Checksums come from stored bytes, else from the checksum table. No manifest is
+    nested, so a folder with millions of files needs no more memory than a small one.
+    """
+    t = Tables(spark, tables_dir)
+    entries = with_known_paths(t.fs_entries)
+    sessions = materialize(sessions_with_rules(entries, t.rules))
+    ids = resolve_session_ids(sessions, t.file_blobs, t.rules)
+    kept = filter_ignored_files(readable_files(entries, sessions, newest_version=True), sessions, "manifest")
+    rows = ops.listed_checksums(ops.checksum_blobs(t.file_blobs), ops.entry_rows(kept), t.file_checksums)
+    return ops.stream_manifest_hashes(ids, rows, machine_id, lab_id).select(
+        "session_path", "profile", "session_id", "file_count", "total_bytes", "manifest_hash")
+
+
 def ready_session_manifests(spark: SparkSession, tables_dir: str,
                             machine_id: str = DEFAULT_MACHINE_ID,
                             lab_id: str = DEFAULT_LAB_ID) -> DataFrame:

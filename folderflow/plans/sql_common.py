@@ -47,7 +47,8 @@ meta_blobs AS (
     SELECT session_path, relative_path, """ + META_ID_EXPR + """ AS meta_id
     FROM (SELECT session_path, relative_path,
                  try_cast(try(decode(content)) AS JSON) AS j
-          FROM file_blobs)
+          FROM (SELECT session_path, relative_path, arg_min(content, sha256(content)) AS content
+                FROM file_blobs GROUP BY ALL))
   ) WHERE meta_id IS NOT NULL GROUP BY ALL
 )"""
 
@@ -69,3 +70,9 @@ ids AS (
   FROM (SELECT session_path, profile, min(folder) AS folder FROM sessions GROUP BY ALL) s
   LEFT JOIN meta_hit h ON h.session_path = s.session_path AND h.profile = s.profile
 )"""
+
+
+def with_known_paths(ctes: str) -> str:
+    """The same expressions over a listing in which null session paths are filled from root and folder."""
+    return """ listed AS (SELECT * REPLACE (coalesce(session_path, rtrim(root, '/') || '/' || folder) AS session_path)
+                   FROM fs_entries),""" + ctes.replace("fs_entries", "listed")

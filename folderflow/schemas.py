@@ -68,6 +68,10 @@ MANIFEST_CACHE = _struct(
     ("schema_version", S),
 )
 
+FILE_CHECKSUMS = _struct(("path", S), ("sha256", S))
+
+SHARE_FILES = _struct(("path", S), ("content", T.BinaryType()), ("mtime", TS), ("cycle", L))
+
 TABLES: dict[str, T.StructType] = {
     "watch_roots": WATCH_ROOTS,
     "ingest_profiles": INGEST_PROFILES,
@@ -80,6 +84,8 @@ TABLES: dict[str, T.StructType] = {
     "uploaded_files": UPLOADED_FILES,
     "store_objects": STORE_OBJECTS,
     "manifest_cache": MANIFEST_CACHE,
+    "file_checksums": FILE_CHECKSUMS,
+    "share_files": SHARE_FILES,
 }
 
 # Version written into every manifest.

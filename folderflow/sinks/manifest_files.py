@@ -51,8 +51,14 @@ def manifest_document(row: dict) -> str:
     return json.dumps(doc, sort_keys=True, indent=2)
 
 
+# Longest file name, in bytes, that common file systems accept.
+LONGEST_NAME = 255
+
+
 def file_name(session_id: str, manifest_hash: str) -> str:
-    return f"{session_id}_{manifest_hash}.json"
+    """A name that lies directly in the target folder, whatever the id holds."""
+    name = f"{session_id}_{manifest_hash}.json".replace("/", "_").replace("\0", "_")
+    return name if len(name.encode("utf-8", "surrogatepass")) <= LONGEST_NAME else f"{manifest_hash}.json"
 
 
 def _writer(target: str):
@@ -64,18 +70,10 @@ def _writer(target: str):
             names = []
             for row in pdf.to_dict("records"):
                 name = file_name(row["session_id"], row["manifest_hash"])
-                parts = name.split("/")
-                if name.startswith("/") or ".." in parts:
-                    # An id that would leave the target folder is not written.
-                    names.append(None)
-                    continue
-                final = f"{base}/{name}"
-                parent = final.rsplit("/", 1)[0]
-                filesystem.create_dir(parent, recursive=True)
-                staging = f"{parent}/.{parts[-1]}.{uuid.uuid4().hex}.tmp"
+                staging = f"{base}/.{uuid.uuid4().hex}.tmp"
                 with filesystem.open_output_stream(staging) as out:
                     out.write(manifest_document(row).encode("utf-8"))
-                filesystem.move(staging, final)
+                filesystem.move(staging, f"{base}/{name}")
                 names.append(name)
             yield pd.DataFrame({"session_id": pdf["session_id"],
                                 "manifest_hash": pdf["manifest_hash"], "file_name": names})

@@ -6,15 +6,29 @@ import datetime as dt
 import json
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
-from folderflow.plans.cycle import CycleSettings, ServiceStore, run_cycle
+from folderflow.plans.cycle import CycleSettings
+from folderflow.plans.live import ServiceStore, run_cycle
 from folderflow.schemas import INGEST_PROFILES, WATCH_ROOTS
 from folderflow.sources.filesystem import list_entries
 
 T1 = dt.datetime(2024, 6, 1, 12, 0, 0, tzinfo=dt.timezone.utc)
 
 
+@pytest.fixture(autouse=True)
+def small_plans(spark):
+    """A cycle over a handful of files needs neither many partitions nor plans that adapt."""
+    settings = {"spark.sql.shuffle.partitions": "1", "spark.sql.adaptive.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    yield
+    for name, value in before.items():
+        spark.conf.set(name, value)
+
+
 def make_session(root, name="session_001", sid="SES-001", extra=None):
     folder = os.path.join(root, name)
     os.makedirs(folder)
@@ -205,3 +219,54 @@ def test_failed_marker_write_fails_the_session(spark, tmp_path):
     assert (dest / "lab" / "SES-001" / "data.csv").is_file()
     assert os.path.isdir(os.path.join(root, "session_001"))  # not archived
     assert ("SES-001", "session_failed") in {(r.session_id, r.event) for r in audit.collect()}
+
+
+STEPS = ["observations", "manifests", "claims", "copies", "commits", "results", "file_log", "outbox", "moves", "audit"]
+
+
+class Stopped(Exception):
+    pass
+
+
+def test_cycles_stopped_after_every_step_lose_and_repeat_nothing(spark, tmp_path):
+    """Each cycle goes on from where the one before was stopped, one step further than that."""
+    root = str(tmp_path / "share")
+    make_session(root)
+    make_session(root, "second_folder", "SES-002", extra={"notes.txt": b"made up for the test"})
+    dest, store = str(tmp_path / "bucket"), ServiceStore(str(tmp_path / "state"))
+    configured, settings = config(spark, root), CycleSettings(window_seconds=0, prefix="lab")
+    run_cycle(spark, *configured, store, dest, T1, settings)
+    now = T1
+    for number, last in enumerate(STEPS):
+        def stop(step):
+            if step == last:
+                raise Stopped
+
+        # Every other time, the stopped cycle itself is run again.
+        now += dt.timedelta(minutes=number % 2 == 0)
+        with pytest.raises(Stopped):
+            run_cycle(spark, *configured, store, dest, now, settings, after_step=stop)
+        statuses = {r.status for r in ledger_of(spark, store).values()}
+        assert statuses == ({"waiting_for_stable"} if number < 2 else {"uploading"} if number < 5 else {"uploaded"})
+
+    assert {(k, r.retry_count) for k, r in ledger_of(spark, store).items()} == {("SES-001", 0), ("SES-002", 0)}
+    assert sorted(os.listdir(os.path.join(root, "processed"))) == ["second_folder", "session_001"]
+    assert os.listdir(root) == ["processed"]
+    assert len([o for o in objects_under(dest) if o.endswith("_COMPLETE")]) == 2
+    logged = [(r.session_id, r.relative_path) for r in spark.read.parquet(store.file_log).collect()]
+    assert len(logged) == len(set(logged)) == 9
+    assert sorted(r.session_id for r in spark.read.parquet(store.outbox).collect()) == ["SES-001", "SES-002"]
+
+
+def test_a_root_with_two_profiles_publishes_each_folder_once(spark, tmp_path):
+    root = str(tmp_path / "share")
+    make_session(root, extra={"scratch.tmp": b"x"})
+    roots = spark.createDataFrame([(root, "a"), (root + "/", "b"), (root, "b")], WATCH_ROOTS)
+    profiles = spark.createDataFrame([("a", [], ["*.tmp"], ["metadata.json"]), ("b", [], [], ["metadata.json"])], INGEST_PROFILES)
+    dest, store = str(tmp_path / "bucket"), ServiceStore(str(tmp_path / "state"))
+    for minute in range(2):
+        audit = run_cycle(spark, roots, profiles, store, dest, T1 + dt.timedelta(minutes=minute), CycleSettings(window_seconds=0))
+    assert [r.event for r in audit.collect()].count("upload_completed") == 1
+    row = ledger_of(spark, store)["SES-001"]
+    assert (row.status, row.profile, row.file_count) == ("uploaded", "a", 4)
+    assert spark.read.parquet(store.file_log).count() == 4

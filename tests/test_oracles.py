@@ -13,7 +13,7 @@ import pytest
 
 from helpers import duckdb_rows, spark_rows, tables_dir
 
-MODULES = ["discovery", "inventory", "completion", "ledger", "manifests", "publish", "streams"]
+MODULES = ["discovery", "inventory", "completion", "ledger", "manifests", "publish", "store", "streams"]
 
 # Statements that restate another job's result (the stream jobs equal the batch ones).
 ALSO = {
