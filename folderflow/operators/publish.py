@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from folderflow.schemas import (ARCHIVE_FOLDER, COMPLETE_MARKER, MANIFEST_OBJECT,
-                                STATUS_UPLOADED)
+                                MANIFEST_SCHEMA_VERSION, STATUS_UPLOADED)
 
 
 def clean_prefix(prefix: str | None) -> str:
@@ -85,6 +85,18 @@ def commit_plan(outcomes: DataFrame) -> DataFrame:
                     (F.col("n_failed") == 0).alias("marker_written")))
 
 
+def copied_files_manifest(outcomes: DataFrame, lab_id: str) -> DataFrame:
+    """A manifest of what was copied, for sessions without a saved one: paths and sizes only."""
+    none = F.lit(None).cast("string")
+    entry = F.struct("relative_path", "size", none.alias("sha256"), none.alias("modified_time"))
+    return (path_outcomes(outcomes).filter(~F.col("failed")).groupBy("session_id")
+            .agg(F.array_sort(F.collect_list(entry)).alias("files"), F.count("*").alias("file_count"),
+                 F.sum("size").alias("total_bytes"))
+            .select("session_id", F.lit("").alias("machine_id"), F.lit(lab_id).alias("lab_id"), F.lit("").alias("session_path"),
+                    "files", "file_count", "total_bytes", F.lit(MANIFEST_SCHEMA_VERSION).alias("schema_version"),
+                    F.lit("").alias("manifest_hash")))
+
+
 def completion_events(ledger: DataFrame, outcomes: DataFrame) -> DataFrame:
     """One notification payload per uploaded session that has copy outcomes."""
     per_path = path_outcomes(outcomes)

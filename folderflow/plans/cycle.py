@@ -81,7 +81,8 @@ def judge_folders(history: DataFrame, observed: DataFrame, now: dt.datetime,
 
 def plan_cycle(entries: DataFrame, blobs: DataFrame, rules: DataFrame, current: DataFrame,
                history: DataFrame, add_checksums, now: dt.datetime, settings: CycleSettings,
-               settled: DataFrame | None = None) -> dict[str, DataFrame]:
+               settled: DataFrame | None = None,
+               ready: DataFrame | None = None) -> dict[str, DataFrame]:
     """Decide what one cycle does to every session folder.
 
     ``entries`` is the listing, ``blobs`` metadata bytes, ``current`` the
@@ -90,7 +91,8 @@ def plan_cycle(entries: DataFrame, blobs: DataFrame, rules: DataFrame, current:
     mtime, modified_time); it is called only for folders that need a
     manifest now (complete ones, and ones whose id is already uploaded), so
     file bytes are read only for those. ``settled`` holds ids that this cycle
-    has already dealt with, when it is run again. Returns the plan (one row per
+    has already dealt with, when it is run again. With ``ready`` (session_path,
+    anchor_at), these folders count as complete and no history is judged. Returns the plan (one row per
     folder), the new observations, the manifests and manifest entries of
     the folders to publish, and the ledger changes of the deciding steps.
     """
@@ -112,7 +114,11 @@ def plan_cycle(entries: DataFrame, blobs: DataFrame, rules: DataFrame, current:
     marks = inventory.check_markers(entries, sessions, rules)
     observed = materialize(inventory.snapshot_sessions(files, sessions, now).join(marks, keys)
                            .select("profile", *completion.OBS_COLUMNS))
-    decisions = judge_folders(history, observed, now, settings.window_seconds)
+    if ready is None:
+        decisions = judge_folders(history, observed, now, settings.window_seconds)
+    else:
+        decisions = observed.select(*keys).distinct().join(
+            ready.select("session_path", F.lit(MARKERS_PRESENT).alias("reason"), "anchor_at"), "session_path")
 
     # Manifests only of folders that are complete or claim an uploaded id:
     # the cheap checks above decide whose bytes are read.

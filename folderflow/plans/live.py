@@ -37,7 +37,7 @@ from folderflow.session import materialize
 from folderflow.sinks.folders import move_folders
 from folderflow.sinks.objects import commit_objects, copy_files
 from folderflow.sinks.tables import append_new, overwrite_partition, read_if_exists, replace_rows
-from folderflow.sources.filesystem import checksum_paths, list_entries, read_blobs
+from folderflow.sources.filesystem import checksum_paths, list_entries, read_blobs, walk_folders
 
 OBSERVATIONS = T.StructType([T.StructField("profile", T.StringType()), *FOLDER_SNAPSHOTS.fields])
 SAVED_MANIFESTS = T.StructType([*MANIFEST_CACHE.fields, T.StructField("manifest_hash", T.StringType())])
@@ -131,18 +131,26 @@ def record_published(spark: SparkSession, store: ServiceStore, now: dt.datetime,
 
 def run_cycle(spark: SparkSession, roots: DataFrame, profiles: DataFrame, store: ServiceStore,
               dest: str, now: dt.datetime, settings: CycleSettings | None = None,
-              after_step: Callable[[str], None] = lambda step: None) -> DataFrame:
+              after_step: Callable[[str], None] = lambda step: None,
+              ready: DataFrame | None = None) -> DataFrame:
     """Run one cycle on mounted shares and return its audit rows.
 
     Listing, metadata reads, checksums, copies and moves run on the executors.
     ``after_step`` is called with the name of every step once it is written, for
     example to report progress. Roots that differ only in a trailing '/' are one.
+    With ``ready`` (session_path, anchor_at), only these folders are listed, and
+    published if they can be: something else has found them complete.
     """
     s = settings or CycleSettings()
     cycle = cycle_name(now)
     roots = roots.withColumn("root", F.regexp_replace("root", "(?<=.)/+$", "")).distinct()
     rules = discovery.session_rules(roots, profiles)
-    entries = materialize(list_entries(roots))
+    if ready is None:
+        entries = materialize(list_entries(roots))
+    else:
+        folders = ready.select(F.expr("regexp_replace(session_path, '/[^/]*$', '')").alias("root"),
+                               F.substring_index("session_path", "/", -1).alias("folder"), "session_path")
+        entries = materialize(walk_folders(folders.distinct()))
     sessions = discovery.sessions_with_rules(entries, rules)
     files = inventory.readable_files(entries, sessions)
     meta_names = sessions.select("session_path",
@@ -166,7 +174,7 @@ def run_cycle(spark: SparkSession, roots: DataFrame, profiles: DataFrame, store:
         F.col("status") == STATUS_UPLOADING, STATUS_FAILED).otherwise(F.col("status")))
     settled = store.read(spark, store.changes, LEDGER_CHANGES).filter(
         F.col("cycle") == f"{cycle}-results").select("session_id").distinct()
-    out = plan_cycle(entries, blobs, rules, current, history, add_checksums, now, s, settled)
+    out = plan_cycle(entries, blobs, rules, current, history, add_checksums, now, s, settled, ready)
     plan = out["plan"]
     replace_rows(out["observed"], store.observations, ["session_path", "profile"], "cycle", cycle)
     after_step("observations")
@@ -230,3 +238,19 @@ def run_cycle(spark: SparkSession, roots: DataFrame, profiles: DataFrame, store:
     overwrite_partition(audit, store.audit, "cycle", cycle)
     after_step("audit")
     return spark.read.parquet(store.audit).filter(F.col("cycle") == cycle).drop("cycle")
+
+
+def stream_publisher(spark: SparkSession, roots: DataFrame, profiles: DataFrame, store: ServiceStore, dest: str,
+                     settings: CycleSettings | None = None) -> Callable[[DataFrame, int], None]:
+    """A publisher for :func:`folderflow.plans.streams.ingest_stream`.
+
+    Each micro-batch runs as one cycle over the folders it found complete. The cycle
+    gets the time of the batch's newest observation, so a batch that is replayed
+    after a failure goes on with the same cycle and repeats nothing.
+    """
+    def publish(ready: DataFrame, batch_id: int) -> None:
+        newest = ready.agg(F.max("snapshot_at")).first()[0]
+        if newest is not None:
+            run_cycle(spark, roots, profiles, store, dest, newest.astimezone(dt.timezone.utc), settings,
+                      ready=ready.select("session_path", "anchor_at"))
+    return publish

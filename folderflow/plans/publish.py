@@ -10,12 +10,14 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from folderflow.operators import discovery as disc
 from folderflow.operators import publish as ops
 from folderflow.operators.inventory import filter_ignored_files
 from folderflow.operators.manifests import hash_stored_manifests
 from folderflow.plans.context import DEFAULT_NOW, DEFAULT_PREFIX, Tables
+from folderflow.plans.manifests import DEFAULT_LAB_ID
 from folderflow.plans.sql_common import IDS_CTE, META_BLOBS_CTE, RULES_CTE
 from folderflow.session import fresh_dir
 from folderflow.sinks.objects import commit_objects
@@ -73,22 +75,24 @@ FROM paths GROUP BY session_id"""
 
 
 def commit_sessions(spark: SparkSession, tables_dir: str, dest: str | None = None) -> DataFrame:
-    """Which commit objects each session with copy outcomes gets.
+    """Write the commit objects of each session with copy outcomes; the flags say what was written.
 
-    With ``dest``, the objects are also written there: the current stored
-    manifest of each session as ``manifest.json`` (first action), then an
-    empty ``_COMPLETE`` for sessions whose manifest step succeeded and that
-    had no failed copy (second action). The returned flags then say what
-    was actually written.
+    First ``manifest.json``, for sessions of which anything was copied, then an
+    empty ``_COMPLETE`` for those without a failed copy whose manifest was
+    written. The manifest is the saved one of the ledger's version, else any saved
+    one, else a list of the copied files.
     """
     t = Tables(spark, tables_dir)
     plan = ops.commit_plan(t.transfer_outcomes)
-    if dest is None:
-        return plan
-    current = (hash_stored_manifests(t.manifest_cache)
-               .join(t.session_ledger.select("session_id", "manifest_hash"),
-                     ["session_id", "manifest_hash"], "left_semi"))
-    return commit_objects(plan, current, dest, DEFAULT_PREFIX)
+    current = t.session_ledger.select("session_id", F.col("manifest_hash").alias("current"))
+    row = F.struct("machine_id", "lab_id", "session_path", "files", "file_count", "total_bytes", "schema_version", "manifest_hash")
+    saved = (hash_stored_manifests(t.manifest_cache).join(current, "session_id", "left").groupBy("session_id")
+             .agg(F.min_by(row, F.struct(~F.col("manifest_hash").eqNullSafe(F.col("current")), "manifest_hash")).alias("m")))
+    copied = ops.copied_files_manifest(t.transfer_outcomes, DEFAULT_LAB_ID)
+    manifests = copied.join(saved, "session_id", "left").select(
+        "session_id", *[F.coalesce(F.col(f"m.{c}"), F.col(c)).alias(c) for c in copied.columns if c != "session_id"])
+    written = commit_objects(plan, manifests, dest or fresh_dir(spark, "objects"), DEFAULT_PREFIX)
+    return written.select("session_id", "manifest_written", "marker_written")
 
 
 COMMIT_SESSIONS_SQL = "WITH" + PATHS_CTE + """

@@ -163,10 +163,15 @@ def list_entries(roots: DataFrame, partitions: int | None = None,
                                     for f in FS_ENTRIES.fields if f.name not in ("root", "error")],
                           "error"))
     base = F.regexp_replace(F.col("root"), "/+$", "")
-    todo = (children.filter(F.col("folder").isNotNull())
-            .select("root", "folder",
-                    F.concat(base, F.lit("/"), F.col("folder")).alias("session_path"),
-                    F.lit(None).cast("string").alias("relative_path")))
+    folders = children.filter(F.col("folder").isNotNull()).select(
+        "root", "folder", F.concat(base, F.lit("/"), F.col("folder")).alias("session_path"))
+    return walk_folders(folders, n, budget).unionByName(unreadable.select(*_ENTRY_COLUMNS))
+
+
+def walk_folders(folders: DataFrame, partitions: int | None = None, budget: int = WALK_BUDGET) -> DataFrame:
+    """Recursive listing of given folders (root, folder, session_path), as in :func:`list_entries`."""
+    n = partitions or folders.sparkSession.sparkContext.defaultParallelism
+    todo = folders.select("root", "folder", "session_path", F.lit(None).cast("string").alias("relative_path"))
     found = []
     while True:
         walked = materialize(todo.repartition(n, "session_path", "relative_path")
@@ -179,9 +184,8 @@ def list_entries(roots: DataFrame, partitions: int | None = None,
     listed = found[0]
     for more in found[1:]:
         listed = listed.unionByName(more)
-    listed = listed.select(*[F.timestamp_micros("mtime_us").alias("mtime") if c == "mtime"
-                             else F.col(c) for c in _ENTRY_COLUMNS])
-    return listed.unionByName(unreadable.select(*_ENTRY_COLUMNS))
+    return listed.select(*[F.timestamp_micros("mtime_us").alias("mtime") if c == "mtime"
+                           else F.col(c) for c in _ENTRY_COLUMNS])
 
 
 _SUMS = T.StructType([

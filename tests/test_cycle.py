@@ -10,8 +10,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from folderflow.plans.cycle import CycleSettings
-from folderflow.plans.live import ServiceStore, run_cycle
-from folderflow.schemas import INGEST_PROFILES, WATCH_ROOTS
+from folderflow.plans.live import ServiceStore, run_cycle, stream_publisher
+from folderflow.plans.streams import ingest_stream
+from folderflow.schemas import FOLDER_SNAPSHOTS, INGEST_PROFILES, WATCH_ROOTS
 from folderflow.sources.filesystem import list_entries
 
 T1 = dt.datetime(2024, 6, 1, 12, 0, 0, tzinfo=dt.timezone.utc)
@@ -270,3 +271,36 @@ def test_a_root_with_two_profiles_publishes_each_folder_once(spark, tmp_path):
     row = ledger_of(spark, store)["SES-001"]
     assert (row.status, row.profile, row.file_count) == ("uploaded", "a", 4)
     assert spark.read.parquet(store.file_log).count() == 4
+
+
+def test_stream_publishes_the_same_with_and_without_a_restart(spark, tmp_path):
+    def observed(base, root):
+        """Two files of observations: both folders look finished by the end of the second."""
+        for minute in range(2):
+            spark.createDataFrame([(f"{root}/{name}", 4, 30, T1, T1 + dt.timedelta(minutes=minute), True)
+                                   for name in ("session_001", "session_002")], FOLDER_SNAPSHOTS).coalesce(1).write.mode(
+                "append").parquet(str(base / "folder_snapshots.parquet"))
+
+    results = []
+    for restart in (False, True):
+        base, root = tmp_path / str(restart), str(tmp_path / str(restart) / "share")
+        make_session(root)
+        make_session(root, "session_002", "SES-002")
+        observed(base, root)
+        store, dest = ServiceStore(str(base / "state")), str(base / "bucket")
+        publish = stream_publisher(spark, *config(spark, root), store, dest, CycleSettings(prefix="lab"))
+
+        def fails_after_publishing(ready, batch_id):
+            publish(ready, batch_id)
+            if not ready.isEmpty():
+                raise Stopped
+
+        if restart:
+            with pytest.raises(Exception, match="Stopped"):
+                ingest_stream(spark, str(base), 0, str(base / "work"), 1, fails_after_publishing)
+        published = ingest_stream(spark, str(base), 0, str(base / "work"), 1, publish)
+        assert sorted(os.path.basename(r.session_path) for r in published.collect()) == ["session_001", "session_002"]
+        results.append((objects_under(dest), {k: (r.status, r.retry_count, r.uploaded_at) for k, r in ledger_of(spark, store).items()},
+                        spark.read.parquet(store.outbox).count(), sorted(os.listdir(root))))
+    assert results[0] == results[1] and results[0][2:] == (2, ["processed"])
+    assert {s for s, *_ in results[0][1].values()} == {"uploaded"}
