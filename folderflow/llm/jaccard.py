@@ -8,7 +8,8 @@ sets, or proves that both ends are already connected.
 2. If all sets are sorted alike, sets that similar must share several shingles
    among the first third of each (see :func:`least_support`). Shingles that many
    documents share sort last, so that this part is rarely shared by chance. Nodes
-   with too few shared shingles there cannot link and leave the join.
+   with too few shared shingles there cannot link and leave the join. Shingles found in
+   the same nodes, such as those of one passage, are counted and then treated as one.
 3. Each node is compared with one leader per shared shingle, then, where groups
    remain apart, with another leader, until a round connects nothing more. This
    connects most copies without comparing all pairs of a large group.
@@ -183,15 +184,15 @@ def _filter_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             yield batch.select(["a", "b", "label_a", "label_b"]).filter(pa.array(keep))
 
 
-def _pairs(a_size, a_node, b_size, b_node) -> pa.RecordBatch:
+def _pairs(a_size, a_node, b_size, b_node, shared) -> pa.RecordBatch:
     return pa.RecordBatch.from_pydict({
         "a": pa.array(np.minimum(a_node, b_node)), "b": pa.array(np.maximum(a_node, b_node)),
-        "support": pa.array(least_support(np.minimum(a_size, b_size)))})
+        "support": pa.array(least_support(np.minimum(a_size, b_size))), "shared": pa.array(shared)})
 
 
 def _short_runs(batch: pa.RecordBatch, keys: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """The same pairs for many shingles with few rows each, one distance between rows at a time."""
-    size, node, label = (batch.column(c).to_numpy() for c in ("size", "node", "label"))
+    """The same pairs for many keys with few rows each, one distance between rows at a time."""
+    size, node, label, weight = (batch.column(c).to_numpy() for c in ("size", "node", "label", "weight"))
     bits = _bitmap_rows(batch.column("bits"))
     for distance in range(1, SHORT_RUN):
         i = np.flatnonzero(keys[:-distance] == keys[distance:])
@@ -199,13 +200,13 @@ def _short_runs(batch: pa.RecordBatch, keys: np.ndarray) -> Iterator[pa.RecordBa
             break
         i = i[label[i] != label[i + distance]]
         i = i[_similar_enough(size[i], size[i + distance], bits[i], bits[i + distance])]
-        yield _pairs(size[i], node[i], size[i + distance], node[i + distance])
+        yield _pairs(size[i], node[i], size[i + distance], node[i + distance], weight[i])
 
 
 def _tile_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs of unconnected nodes that may link, from rows sorted by shingle and size.
+    """Pairs of unconnected nodes that may link, from rows sorted by group of shingles and size.
 
-    Rows of one shingle are compared tile by tile. Earlier rows are held only as
+    Rows of one group are compared tile by tile. Earlier rows are held only as
     long as their size is within the limit of the rows that still come.
     """
     key, held = None, None
@@ -226,7 +227,8 @@ def _tile_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for at in range(start, end, TILE_ROWS):
                 tile = batch.slice(at, min(TILE_ROWS, end - at))
                 rows = (tile.column("size").to_numpy(), tile.column("node").to_numpy(),
-                        tile.column("label").to_numpy(), _bitmap_rows(tile.column("bits")))
+                        tile.column("label").to_numpy(), _bitmap_rows(tile.column("bits")),
+                        tile.column("weight").to_numpy())
                 if held is not None:
                     near = 100 * held[0] >= PERCENT * rows[0][0]
                     rows_before = tuple(x[near] for x in held)
@@ -234,14 +236,14 @@ def _tile_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     rows_before = tuple(x[:0] for x in rows)
                 held = tuple(np.concatenate(x) for x in zip(rows_before, rows))
                 for block in range(0, len(held[0]), TILE_ROWS):
-                    size, node, label, bits = (x[block:block + TILE_ROWS] for x in held)
+                    size, node, label, bits, weight = (x[block:block + TILE_ROWS] for x in held)
                     # The tile itself is part of ``held``: of each pair inside it, one order is enough.
                     order = (np.arange(len(size)) + block)[:, None] < np.arange(len(rows[0])) + len(rows_before[0])
                     fits = order & (label[:, None] != rows[2]) & _similar_enough(
                         size[:, None], rows[0], bits[:, None], rows[3])
                     i, j = np.nonzero(fits)
                     if len(i):
-                        yield _pairs(size[i], node[i], rows[0][j], rows[1][j])
+                        yield _pairs(size[i], node[i], rows[0][j], rows[1][j], weight[i])
 
 
 def _sets_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -286,9 +288,13 @@ def _labelled_documents(documents: DataFrame, key: str, text: str) -> DataFrame:
         return rows.withColumn("least", F.min(name).over(by_shingle)).withColumn(
             "most", F.max(name).over(by_shingle)).where("least < most").drop("most")
 
-    early = materialize(shared(signed.where("prefix is not null").select(
-        "node", F.explode("prefix").alias("shingle")), "node").select("shingle", "node"))
-    support = early.groupBy("node").agg(F.count("*").alias("support"))
+    prefixes = signed.where("prefix is not null").select("node", F.explode("prefix").alias("shingle")).withColumn(
+        "copy", F.lag("node").over(by_shingle.orderBy("node")).eqNullSafe(F.col("node"))).where("not copy")
+    # Shingles of the same nodes lead to the same pairs. They go on as one, with their number as its weight. Should
+    # two different sets of nodes ever get the same name, they only add pairs to compare.
+    early = materialize(shared(prefixes.withColumn("nodes", F.bit_xor(F.xxhash64("node")).over(by_shingle)), "node").groupBy(
+        F.col("nodes").alias("shingle"), "node").agg(F.count("*").alias("weight")))
+    support = early.groupBy("node").agg(F.sum("weight").alias("support"))
     smallest_partner = F.ceil(PERCENT * F.col("size") / 100).cast("long")
     described = materialize(signed.where("bits is not null").select("node", "size", "bits").join(
         support, "node").where(F.col("support") >= F.floor(smallest_partner / 16) + 1).drop(
@@ -296,8 +302,8 @@ def _labelled_documents(documents: DataFrame, key: str, text: str) -> DataFrame:
     # Everything below needs the documents' nodes, but no longer their shingles and bitmaps.
     members = materialize(signed.select("key", "digest", "size", "node"))
     discard(signed)
-    sharing = materialize(shared(early.join(described.select("node", "size"), "node").distinct(), "node").select(
-        "shingle", "node", "size"))
+    sharing = materialize(shared(early.join(described.select("node", "size"), "node"), "node").select(
+        "shingle", "node", "size", "weight"))
     discard(early)
     nodes = sharing.select("node").distinct()
     holders = materialize(members.join(nodes, "node", "left_semi").groupBy("node").agg(F.min("key").alias("key")))
@@ -333,7 +339,7 @@ def _labelled_documents(documents: DataFrame, key: str, text: str) -> DataFrame:
             (F.col("label") != F.col("leader.label")) & (PERCENT * larger <= 100 * smaller)).groupBy(
             F.col("node").alias("a"), F.col("leader.node").alias("b"), F.col("label").alias("label_a"),
             F.col("leader.label").alias("label_b"), (F.floor(smaller / 16) + 1).alias("support")).agg(
-            F.count("*").alias("shared")).where("shared >= support").drop("support", "shared")
+            F.sum("weight").alias("shared")).where("shared >= support").drop("support", "shared")
         found = linked(map_batches(
             pairs.join(side(described, "b"), "b").join(side(described, "a"), "a").select(
                 *pairs.columns, "size_a", "size_b", "bits_a", "bits_b"), _filter_pairs,
@@ -344,16 +350,17 @@ def _labelled_documents(documents: DataFrame, key: str, text: str) -> DataFrame:
             merged = connected_components(found.select(F.col("label_a").alias("a"), F.col("label_b").alias("b")))
             previous, labelled = labelled, materialize(shared(
                 labelled.join(merged, labelled["label"] == merged["node"], "left").select(
-                    "shingle", labelled["node"], "size", F.coalesce("component", "label").alias("label")), "label").select(
-                "shingle", "node", "size", "label"))
+                    "shingle", labelled["node"], "size", "weight", F.coalesce("component", "label").alias("label")), "label").select(
+                "shingle", "node", "size", "weight", "label"))
             discard(previous)
         if n_found * WORTHWHILE <= n_nodes:
             # The tiles find the few links that are left with less work than another round.
             break
-    apart = labelled.join(described.select("node", "bits"), "node").select(F.col("shingle").alias("key"), "node", "label", "size", "bits")
+    apart = labelled.join(described.select("node", "bits"), "node").select(
+        F.col("shingle").alias("key"), "node", "label", "size", "weight", "bits")
     tiles = apart.repartition("key").sortWithinPartitions("key", "size", "node")
-    rounds.append(linked(map_batches(tiles, _tile_pairs, "a long, b long, support long").groupBy(
-        "a", "b", "support").agg(F.count("*").alias("shared")).where("shared >= support").select("a", "b")))
+    rounds.append(linked(map_batches(tiles, _tile_pairs, "a long, b long, support long, shared long").groupBy(
+        "a", "b", "support").agg(F.sum("shared").alias("shared")).where("shared >= support").select("a", "b")))
     discard(sets, described, sharing, labelled, holders)
 
     groups = connected_components(reduce(DataFrame.unionByName, [r.select("a", "b") for r in rounds]))
