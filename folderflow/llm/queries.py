@@ -89,8 +89,10 @@ def document_toxicity(spark: SparkSession, tables: str) -> DataFrame:
     """Toxicity of every document, learned from the labels of two thirds of them."""
     documents = read_table(spark, tables, "documents")
     held_out = fold("doc_id", 3) == 1
-    labels = read_table(spark, tables, "labels").select("doc_id", "toxic")
-    model = toxicity.fit_toxicity(documents.select("doc_id", "text").join(labels, "doc_id").where(~held_out))
+    labels = read_table(spark, tables, "labels").where(~held_out).join(documents.select("doc_id"), "doc_id", "left_semi")
+    # At most 2,000 ids and labels; the texts themselves are not shuffled.
+    picked = F.broadcast(toxicity.pick_labelled(labels))
+    model = toxicity.fit_toxicity(documents.select("doc_id", "text").join(picked, "doc_id"))
     scored = toxicity.score_toxicity(documents.select("doc_id", held_out.alias("held_out"), "text"), model)
     return scored.select("doc_id", "held_out", "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
 

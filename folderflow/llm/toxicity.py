@@ -10,7 +10,7 @@ text as in a short one. Every window of every text is scored.
 The model is linear up to the softmax. Applying it therefore needs one number per
 n-gram, not one vector.
 
-The model is fitted on at most about ``sample_rows`` labelled rows, half of each
+The model is fitted on at most ``sample_rows`` labelled rows, half of each
 label where there are enough; it sees nothing but text and label.
 
 Defined results: null texts and texts without words get the score of an empty
@@ -152,23 +152,30 @@ def train(texts: pa.Array, toxic: np.ndarray) -> ToxicityModel:
     return ToxicityModel((vectors @ (output[:, 1] - output[:, 0])).astype(np.float64), float(bias[1] - bias[0]))
 
 
+def pick_labelled(labels: DataFrame, *, label: str = "toxic", key: str = "doc_id", sample_rows: int = 2000) -> DataFrame:
+    """``key`` and ``label`` of at most ``sample_rows`` rows: half of each label where there are enough.
+
+    Those with the smallest hash of the key are taken, so reruns agree. Texts are not
+    needed for this: fetch them for the picked rows only.
+    """
+    rows = labels.select(F.col(f"`{key}`"), F.col(f"`{label}`").cast("int").alias(label)).dropDuplicates([key])
+    halves = [rows.where(F.col(f"`{label}`") == value).orderBy(F.xxhash64(F.col(f"`{key}`").cast("string"))).limit(sample_rows // 2)
+              for value in (0, 1)]
+    return halves[0].unionByName(halves[1])
+
+
 def fit_toxicity(labelled: DataFrame, *, text: str = "text", label: str = "toxic", key: str = "doc_id",
                  sample_rows: int = 2000) -> ToxicityModel | None:
     """Fit a model to rows labelled 0 or 1; ``None`` unless both labels occur.
 
-    The sample is chosen by a hash of the key and holds about ``sample_rows``
-    texts of at most ``SAMPLE_TEXT_BYTES`` bytes each.
+    At most half of ``sample_rows`` rows of each label are used, those with the smallest
+    hash of key and text, with at most ``SAMPLE_TEXT_BYTES`` bytes each.
     """
-    rows = labelled.where(F.col(label).isin(0, 1) & (F.octet_length(text) <= SAMPLE_TEXT_BYTES)).select(
+    rows = labelled.where(F.octet_length(text) <= SAMPLE_TEXT_BYTES).select(
         F.col(text).alias("text"), F.col(label).cast("int").alias("label"),
-        F.xxhash64(F.col(key).cast("string")).alias("pick"))
-    sizes = {r["label"]: r["count"] for r in rows.groupBy("label").count().collect()}
-    if len(sizes) < 2:
-        return None
-    share = F.when(F.col("label") == 1, min(1.0, sample_rows / 2 / sizes[1])).otherwise(
-        min(1.0, sample_rows / 2 / sizes[0]))
-    sample = rows.where(F.pmod("pick", F.lit(1 << 20)) < share * (1 << 20)).orderBy(
-        "pick", "text").select("text", "label").toArrow()
+        F.xxhash64(F.col(key).cast("string"), text).alias("pick"))
+    halves = [rows.where(F.col("label") == value).orderBy("pick", "text").limit(sample_rows // 2) for value in (0, 1)]
+    sample = halves[0].unionByName(halves[1]).select("text", "label").toArrow()
     labels = sample.column("label").to_numpy()
     if len(set(labels)) < 2:
         return None
