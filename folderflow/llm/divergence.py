@@ -32,6 +32,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 from heapq import heappop, heappush, heapreplace
 from itertools import groupby, repeat
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -124,43 +125,46 @@ def _write_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def merge_runs(chunks: Iterable[tuple]) -> Iterator[tuple]:
-    """All postings in order of shard, language and term, from chunks in order of their first one.
+    """All postings ``((shard, lang, term), source, n, docs)`` in order, from chunks in order of their first one.
 
     A chunk is ``(shard, lang, terms, sources, n, docs)``, the last four being lists.
     """
     heap: list[tuple] = []
 
-    def next_posting() -> tuple:
-        posting, _, chunk = heap[0]
-        following = next(chunk, None)
-        if following is None:
-            heappop(heap)
-        else:
-            heapreplace(heap, (following, heap[0][1], chunk))
-        return posting
+    def merged(end: tuple | None) -> Iterator[tuple]:
+        """The postings before ``end``, or all that are left."""
+        while heap and (end is None or heap[0][0][0] < end):
+            posting, number, chunk = heap[0]
+            yield posting
+            following = next(chunk, None)
+            if following is None:
+                heappop(heap)
+            else:
+                heapreplace(heap, (following, number, chunk))
 
     for number, (shard, lang, terms, *counts) in enumerate(chunks):
-        chunk = zip(repeat(shard), repeat(lang), terms, *counts)
+        chunk = zip(zip(repeat(shard), repeat(lang), terms), *counts)
         first = next(chunk)
-        while heap and heap[0][0][:3] < first[:3]:
-            yield next_posting()
+        yield from merged(first[0])
         heappush(heap, (first, number, chunk))
-    while heap:
-        yield next_posting()
+    yield from merged(None)
 
 
 def _frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Counts by source of every term that enough documents of its language hold."""
     def chunks() -> Iterator[tuple]:
         for batch in batches:
-            columns = [batch.column(c) for c in ("shard", "lang", "terms", "sources", "n", "docs")]
-            for row in range(batch.num_rows):
-                yield tuple(c[row].as_py() for c in columns)
+            lists = [batch.column(c) for c in ("terms", "sources", "n", "docs")]
+            values = [c.flatten().to_numpy(zero_copy_only=False).tolist() for c in lists]
+            ends = np.cumsum(lists[0].value_lengths().to_numpy()).tolist()
+            for shard, lang, start, end in zip(batch.column("shard").to_pylist(), batch.column("lang").to_pylist(),
+                                               [0, *ends], ends):
+                yield shard, lang, *[v[start:end] for v in values]
 
     def rows() -> Iterator[tuple]:
-        for (_, lang, term), postings in groupby(merge_runs(chunks()), key=lambda p: p[:3]):
+        for (_, lang, term), postings in groupby(merge_runs(chunks()), key=itemgetter(0)):
             counts, documents = {}, 0
-            for _, _, _, source, n, docs in postings:
+            for _, source, n, docs in postings:
                 counts[source] = counts.get(source, 0) + n
                 documents += docs
             if documents >= LEAST_DOCUMENTS:

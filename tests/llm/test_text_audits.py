@@ -69,7 +69,7 @@ def test_merge_of_runs_that_overlap():
     chunks = sorted([(0, "en", ["a", "c", "e"], ["s"] * 3, [1, 2, 3], [1] * 3), (0, "en", ["b", "c"], ["s"] * 2, [4, 5], [1] * 2),
                      (0, "fr", ["a"], ["s"], [6], [1]), (1, "en", ["a", "z"], ["t"] * 2, [7, 8], [1] * 2),
                      (0, "en", ["f"], ["s"], [9], [1])], key=lambda c: (c[0], c[1], c[2][0]))
-    merged = [(p[:3], p[4]) for p in divergence.merge_runs(iter(chunks))]
+    merged = [(p[0], p[2]) for p in divergence.merge_runs(iter(chunks))]
     assert merged == sorted(merged) and [n for _, n in merged] == [1, 4, 2, 5, 3, 9, 6, 7, 8]
 
 
