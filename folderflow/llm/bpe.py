@@ -6,8 +6,8 @@ boundaries and, beside them, the rank of every adjacent pair. The smallest rank
 is found by scanning, its boundary is deleted and the two neighbouring ranks are
 looked up again. That needs no heap and no linked list.
 
-Corpora repeat words, so each Python worker remembers the ids of words it has
-seen. The memory holds a fixed number of entries and starts over when full.
+Corpora repeat words, so each task remembers the ids of words it has seen. The
+memory is bounded in bytes, starts over when full and is given up when the task ends.
 
 Defined results: null and empty texts have no ids and decode to an empty text;
 repeated rows are encoded one by one; characters the vocabulary lacks are
@@ -31,7 +31,9 @@ from pyspark.sql.types import BinaryType, StringType, StructField, StructType
 
 from folderflow.llm.storage import map_batches
 
-MEMORY_WORDS = 400_000
+MEMORY_BYTES = 96 << 20
+# What an entry of the memory takes besides the bytes of word and ids.
+ENTRY_BYTES = 250
 NO_RANK = 1 << 60
 
 
@@ -64,8 +66,13 @@ class WordTokenizer:
         names = {i: t for t, i in vocabulary.items()} | {i: t for t, i in self.special.items()}
         self.tokens = [names.get(i, "").encode() for i in range(max(names) + 1)]
         self.letters = byte_letters()
+        self.forget()
+
+    def forget(self) -> None:
+        """Start over with an empty memory of words."""
         self.words: dict[bytes, bytes] = {}
         self.merged: dict[str, list[int]] = {}
+        self.held = 0
 
     def merge(self, piece: str) -> list[int]:
         """Ids of one piece by repeated deletion of the boundary with the smallest rank."""
@@ -100,6 +107,7 @@ class WordTokenizer:
                 known = self.merged.get(piece)
                 if known is None:
                     known = self.merged[piece] = self.merge(piece)
+                    self.held += len(piece) + 8 * len(known) + ENTRY_BYTES
                 ids += known
         return ids
 
@@ -116,10 +124,10 @@ class WordTokenizer:
             for word in words:
                 if word not in memory:
                     memory[word] = np.array(self._encode_word(word.decode()), "<u4").tobytes()
+                    self.held += len(word) + len(memory[word]) + ENTRY_BYTES
             encoded = b"".join([memory[w] for w in words])
-            if len(memory) > MEMORY_WORDS:
-                memory.clear()
-                self.merged.clear()
+            if self.held > MEMORY_BYTES:
+                self.forget()
             return encoded
 
     def encode(self, text: str) -> list[int]:
@@ -137,7 +145,7 @@ _LOADED: dict[str, WordTokenizer] = {}
 
 
 def loaded_tokenizer(definition: str) -> WordTokenizer:
-    """One tokenizer per worker and definition, with the words it remembers."""
+    """One tokenizer per worker and definition."""
     name = hashlib.sha256(definition.encode()).hexdigest()
     if name not in _LOADED:
         _LOADED[name] = WordTokenizer(definition)
@@ -165,6 +173,7 @@ def encode_texts(texts: DataFrame, *, text: str = "text", output: str = "ids",
                        part.column(batch.num_columns - 1).cast(pa.binary()).to_pylist()]
                 yield pa.RecordBatch.from_arrays(
                     [*part.columns[:-1], pa.array(ids, pa.binary())], names=[*kept, output])
+        tokenizer.forget()
 
     schema = StructType([*[texts.schema[c] for c in kept], StructField(output, BinaryType())])
     return map_batches(texts.select(*[F.col(f"`{c}`") for c in kept], F.col(f"`{text}`")), encode, schema)
