@@ -24,6 +24,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import re
 import zlib
 from collections.abc import Iterator
 
@@ -32,10 +33,11 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StructField, StructType
 from tokenizers import Tokenizer
 
 from folderflow.llm.bpe import byte_letters, read_definition
-from folderflow.llm.storage import map_batches
+from folderflow.llm.storage import discard, map_batches, materialize
 
 CHECKPOINT_IDS = 256
 BLOCK_IDS = 1 << 20
@@ -124,11 +126,14 @@ class TextEncoder:
     """Ids of whole texts by the ``tokenizers`` library, remembering the words it has seen.
 
     For a byte-level vocabulary, no token spans the border before a space that a
-    character other than white space follows, nor the border between a letter and
-    the punctuation after it. Texts are cut there and each new piece is encoded once.
+    character other than white space follows. Texts are cut there and each new word
+    is encoded once. Words of Latin letters, common punctuation and single line ends
+    fall into pieces that no token spans either, and these recur even more often.
+
+    Ids take 16 bits each where the vocabulary allows it, else 32.
     """
 
-    TAIL = ".,;:!?*%&$"
+    PIECES = re.compile("( ?[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f]+| ?[.,;:!?*%&$]+|\n(?=\\S))")
 
     def __init__(self, definition: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -137,37 +142,34 @@ class TextEncoder:
         self.tokenizer.no_padding()
         self.model = self.tokenizer.model
         self.letters = byte_letters()
+        size = self.tokenizer.get_vocab_size()
+        self.kind = np.dtype("<u2" if size <= 1 << 16 else "<u4")
+        self.stored = [i.tobytes() for i in np.arange(size, dtype=self.kind)]
         self.words: dict[str, bytes] = {}
-        self.tails: dict[str, bytes] = {}
-
-    def _word(self, word: str) -> bytes:
-        """Ids of a word with a space before it; a run of letters is one piece for the model."""
-        if word.isalpha() and max(word) < "\u0250":
-            spelled = word if word.isascii() else word.encode().decode("latin-1").translate(self.letters)
-            return np.array([t.id for t in self.model.tokenize(self.letters[32] + spelled)], "<u4").tobytes()
-        return self._plain(" " + word)
+        self.pieces: dict[str, bytes] = {"": b""}
 
     def _learn(self, word: str) -> None:
         """Remember the ids of a word with a space before it."""
-        body = word.rstrip(self.TAIL)
-        if body and body != word and body[-1].isascii() and body[-1].isalpha() and "|" not in word:
-            if body not in self.words:
-                self.words[body] = self._word(body)
-            tail = word[len(body):]
-            if tail not in self.tails:
-                self.tails[tail] = self._plain(tail)
-            self.words[word] = self.words[body] + self.tails[tail]
-        else:
-            self.words[word] = self._word(word)
+        # Every other part lies between pieces and is empty if the pieces cover the word.
+        parts = self.PIECES.split(" " + word)
+        if any(parts[::2]):
+            self.words[word] = self._plain(" " + word)
+            return
+        pieces = self.pieces
+        for piece in parts:
+            if piece not in pieces:
+                spelled = piece.encode().decode("latin-1").translate(self.letters)
+                pieces[piece] = b"".join([self.stored[t.id] for t in self.model.tokenize(spelled)])
+        self.words[word] = b"".join([pieces[p] for p in parts])
 
     def encode(self, text: str) -> bytes:
-        """Ids as little-endian unsigned 32-bit integers."""
+        """Ids as little-endian unsigned integers of type ``kind``."""
         first, *words = text.split(" ")
         memory = self.words
         if len(memory) > MEMORY_WORDS:
             memory.clear()
-            self.tails.clear()
-        new = {w for w in words if w not in memory}
+            self.pieces = {"": b""}
+        new = set(words).difference(memory)
         odd = {w for w in new if not w or w[0].isspace()}
         for word in new - odd:
             self._learn(word)
@@ -185,7 +187,8 @@ class TextEncoder:
         return b"".join(ids)
 
     def _plain(self, piece: str) -> bytes:
-        return np.array(self.tokenizer.encode(piece, add_special_tokens=False).ids, "<u4").tobytes() if piece else b""
+        return np.array(self.tokenizer.encode(piece, add_special_tokens=False).ids,
+                        self.kind).tobytes() if piece else b""
 
 
 _ENCODERS: dict[str, TextEncoder] = {}
@@ -198,21 +201,32 @@ def _encoder(definition: str) -> TextEncoder:
     return _ENCODERS[name]
 
 
-def count_ids(texts: DataFrame, definition, *, end_id: int = 0) -> np.ndarray:
-    """How often each id occurs in all texts, the end id of each text included."""
+def encode_documents(rows: DataFrame, definition, end_id: int) -> DataFrame:
+    """Rows of ``key, text`` as ``key, ids``: the ids of each text and the end id, as the encoder stores them."""
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = _encoder(definition.value)
+        end = encoder.stored[end_id]
+        for batch in batches:
+            for part in (batch.slice(i, 256) for i in range(0, batch.num_rows, 256)):
+                ids = [encoder.encode(text.as_py() or "") + end for text in part.column(1)]
+                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(ids, pa.binary())], names=["key", "ids"])
+
+    return map_batches(rows, encode, StructType([rows.schema["key"], StructField("ids", BinaryType())]))
+
+
+def count_ids(encoded: DataFrame, kind: np.dtype) -> np.ndarray:
+    """How often each id occurs in the column ``ids`` of all rows."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, total = _encoder(definition.value), np.zeros(end_id + 1, np.int64)
+        total = np.zeros(1, np.int64)
         for batch in batches:
-            for text in batch.column(0):
-                found = np.bincount(np.frombuffer(encoder.encode(text.as_py() or ""), "<u4"), minlength=len(total))
-                found[:len(total)] += total
-                total = found
-                total[end_id] += 1
+            found = np.bincount(np.frombuffer(b"".join(batch.column(0).to_pylist()), kind), minlength=len(total))
+            found[:len(total)] += total
+            total = found
         ids = np.flatnonzero(total)
         yield pa.RecordBatch.from_pydict({"id": pa.array(ids), "n": pa.array(total[ids])})
 
-    rows = map_batches(texts, count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).toArrow()
-    counts = np.zeros(max(rows.column("id").to_pylist(), default=end_id) + 1, np.int64)
+    rows = map_batches(encoded.select("ids"), count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(max(rows.column("id").to_pylist(), default=0) + 1, np.int64)
     counts[rows.column("id").to_numpy()] = rows.column("n").to_numpy()
     return counts
 
@@ -225,33 +239,34 @@ def write_token_files(documents: DataFrame, path: str, *, key: str = "doc_id", t
     """
     spark = documents.sparkSession
     rows = documents.select(F.col(f"`{key}`").alias("key"), F.col(f"`{text}`").cast("string").alias("text"))
-    definition = spark.sparkContext.broadcast(read_definition(
-        tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")))
-    lengths = code_lengths(count_ids(rows.select("text"), definition, end_id=end_id))
+    content = read_definition(tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    kind = TextEncoder(content).kind
+    # Texts are encoded once; their ids are counted, sorted and written from this table.
+    encoded = materialize(encode_documents(rows, spark.sparkContext.broadcast(content), end_id))
+    lengths = code_lengths(count_ids(encoded, kind))
     spark.createDataFrame(pa.table({"id": pa.array(range(len(lengths)), pa.int32()), "bits": pa.array(
         lengths.astype(np.int32))})).where("bits > 0").coalesce(1).write.parquet(f"{path}/code")
     shared = spark.sparkContext.broadcast(lengths)
-    end = np.array([end_id], "<u4").tobytes()
-    ordered = rows.repartitionByRange("key").sortWithinPartitions("key", F.xxhash64("text"))
+    ordered = encoded.repartitionByRange("key").sortWithinPartitions("key", F.xxhash64("ids"))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, code = _encoder(definition.value), HuffmanCode(shared.value)
+        code = HuffmanCode(shared.value)
         part, start = TaskContext.get().partitionId(), 0
         keys, held, size = [], [], 0
 
         def block() -> pa.RecordBatch:
-            bits, checkpoints = code.encode(np.frombuffer(b"".join(held), "<u4"))
+            bits, checkpoints = code.encode(np.frombuffer(b"".join(held), kind))
             return pa.RecordBatch.from_pydict({
                 "part": pa.array([part], pa.int32()), "start": pa.array([start], pa.int64()),
                 "keys": pa.array([[k.as_py() for k in keys]], pa.list_(keys[0].type)),
-                "sizes": pa.array([[len(h) // 4 for h in held]], pa.list_(pa.int64())),
+                "sizes": pa.array([[len(h) // kind.itemsize for h in held]], pa.list_(pa.int64())),
                 "bits": pa.array([bits], pa.binary()), "checkpoints": pa.array([checkpoints], pa.list_(pa.int64()))})
 
         for batch in batches:
-            for name, value in zip(batch.column("key"), batch.column("text")):
+            for name, ids in zip(batch.column("key"), batch.column("ids")):
                 keys.append(name)
-                held.append(encoder.encode(value.as_py() or "") + end)
-                size += len(held[-1]) // 4
+                held.append(ids.as_py())
+                size += len(held[-1]) // kind.itemsize
                 if size >= BLOCK_IDS:
                     yield block()
                     start += size
@@ -259,9 +274,10 @@ def write_token_files(documents: DataFrame, path: str, *, key: str = "doc_id", t
         if held:
             yield block()
 
-    kind = rows.schema["key"].dataType.simpleString()
-    map_batches(ordered, write, f"part int, start long, keys array<{kind}>, sizes array<long>, bits binary, "
+    key_type = rows.schema["key"].dataType.simpleString()
+    map_batches(ordered, write, f"part int, start long, keys array<{key_type}>, sizes array<long>, bits binary, "
                                 "checkpoints array<long>").write.parquet(f"{path}/blocks")
+    discard(encoded)
 
 
 def read_token_files(spark, path: str, *, key: str = "doc_id", keep_ids: bool = True) -> DataFrame:
