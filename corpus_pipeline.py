@@ -18,13 +18,14 @@ from pyspark.sql import functions as F
 
 from folderflow.llm import bpe, jaccard, language, mixing, secret_scan
 from folderflow.llm.queries import cycled_weights, read_table
-from folderflow.llm.storage import materialize
+from folderflow.llm.storage import materialize, numbered
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose text resembles one of the languages labelled in the corpus."""
     model = language.fit_languages(docs)
-    return language.identify_languages(docs, model).where(~F.col("rejected")).select(docs.columns)
+    found = language.identify_languages(numbered(docs), model, text=f"c{docs.columns.index('text')}")
+    return found.where(~F.col("rejected")).drop("lang_pred", "score", "rejected").toDF(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -40,10 +41,11 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in the proportions of the source weights; some leave, some repeat."""
-    sized = docs.withColumn("_sources", F.array("source")).withColumn("_size", mixing.word_count())
-    mixed = mixing.mix_sources(sized, cycled_weights, sources="_sources", size="_size")
+    own = {c: f"c{i}" for i, c in enumerate(docs.columns)}
+    sized = numbered(docs).withColumn("sources", F.array(own["source"])).withColumn("size", mixing.word_count(own["text"]))
+    mixed = mixing.mix_sources(sized, cycled_weights, key=own["doc_id"])
     return mixed.where("repeats > 0").withColumn(
-        "_copy", F.explode(F.sequence(F.lit(1), F.col("repeats")))).select(docs.columns)
+        "copy", F.explode(F.sequence(F.lit(1), F.col("repeats")))).select(*own.values()).toDF(*docs.columns)
 
 
 def to_token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

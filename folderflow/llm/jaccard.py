@@ -41,7 +41,7 @@ from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField, Stru
 from pyspark.sql.window import Window
 
 from folderflow.llm.components import connected_components
-from folderflow.llm.storage import discard, map_batches, materialize
+from folderflow.llm.storage import discard, map_batches, materialize, numbered
 from folderflow.llm.words import mix, shingle_hashes, text_bytes, text_slices, word_hashes, word_spans
 from folderflow.session import broadcast_if_small
 
@@ -247,10 +247,15 @@ def _tile_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _sets_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The set of each node, once for all copies of a row in the task."""
+    seen = set()
     for batch in batches:
         for part in text_slices(batch):
-            found = [(node, s.tobytes()) for node, s in zip(part.column("node").to_pylist(), shingle_sets(part))
-                     if len(s) and set_name(s) == node]
+            found = []
+            for node, shingles in zip(part.column("node").to_pylist(), shingle_sets(part)):
+                if node not in seen:
+                    seen.add(node)
+                    found.append((node, shingles.tobytes()))
             yield pa.RecordBatch.from_pydict({
                 "node": pa.array([n for n, _ in found], pa.int64()),
                 "shingles": pa.array([s for _, s in found], pa.binary())})
@@ -306,10 +311,12 @@ def _labelled_documents(documents: DataFrame, key: str, text: str) -> DataFrame:
         "shingle", "node", "size", "weight"))
     discard(early)
     nodes = sharing.select("node").distinct()
-    holders = materialize(members.join(nodes, "node", "left_semi").groupBy("node").agg(F.min("key").alias("key")))
+    holders = materialize(members.join(nodes, "node", "left_semi").groupBy("node").agg(
+        F.min(F.struct("key", "digest")).alias("row")).select("node", "row.*"))
     few_holders = broadcast_if_small(holders)
     sets = materialize(map_batches(
-        texts.join(few_holders, texts["key"].eqNullSafe(few_holders["key"])).select("node", "text"),
+        texts.join(few_holders, texts["key"].eqNullSafe(few_holders["key"]) & (
+            texts["digest"] == few_holders["digest"])).select("node", "text"),
         _sets_of, "node long, shingles binary"))
 
     def side(table: DataFrame, name: str) -> DataFrame:
@@ -392,9 +399,10 @@ def keep_one_of_each_group(documents: DataFrame, *, key: str = "doc_id", text: s
     kept = materialize(labels.where("label is not null").groupBy("label").agg(first).select(
         "first.*", F.lit(True).alias("linked")).unionByName(
         labels.where("label is null").select("key", "digest", F.lit(False).alias("linked")).distinct()))
-    named = documents.withColumn("_digest", F.xxhash64(F.col(f"`{text}`"))).join(
-        kept.toDF("_key", "_kept", "_linked"), (F.col(f"`{key}`") == F.col("_key")) & (F.col("_digest") == F.col("_kept")))
+    rows, at = numbered(documents), f"c{documents.columns.index(key)}"
+    named = rows.withColumn("digest", F.xxhash64(f"c{documents.columns.index(text)}")).join(
+        kept.toDF("key", "kept", "linked"), (F.col(at) == F.col("key")) & (F.col("digest") == F.col("kept")))
     # Rows equal in key and text are one group, unless they have no shingles to link them.
-    copy = F.when(F.col("_linked"), F.lit(0)).otherwise(F.monotonically_increasing_id())
-    return named.withColumn("_copy", copy).dropDuplicates(["_key", "_kept", "_copy"]).select(
-        documents.columns).unionByName(documents.where(F.col(f"`{key}`").isNull()))
+    copy = F.when(F.col("linked"), F.lit(0)).otherwise(F.monotonically_increasing_id())
+    return named.withColumn("copy", copy).dropDuplicates(["key", "kept", "copy"]).select(
+        rows.columns).union(rows.where(F.col(at).isNull())).toDF(*documents.columns)

@@ -7,13 +7,13 @@ cost 1, a third time at cost 2 and so on, and every source draws its quota from
 the patterns it belongs to. The cheapest flow repeats as little as possible.
 Within a pattern, documents are then picked in the order of a seeded hash.
 
-Only pattern totals and quotas reach the driver. Beyond ``MAX_PATTERNS``, the
-smallest patterns are first folded into one of their own sources each, so the
-network stays bounded while every document still takes part.
+Only pattern totals and quotas reach the driver: one row for each combination of
+sources that occurs, however many documents share it.
 
 Defined results: a null source is a source of its own; a document without any
 source, or without words, is never taken; sources without a weight get no quota;
 repeated rows are separate documents; an empty table gives an empty result.
+Columns named like those the mix adds are replaced; all others stay.
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ from pyspark.sql.window import Window
 
 from folderflow.llm.storage import materialize
 
-MAX_PATTERNS = 4096
+BROADCAST_PATTERNS = 10_000
 BUCKETS = 1024
 
 
@@ -70,7 +70,15 @@ def route_words(patterns: dict[tuple, int], quotas: dict, max_repeats: int = 3)
     for _ in range(max_repeats):
         for pattern, words in patterns.items():
             spare[pattern] += words
-        while True:
+            # Most words go straight to a source that wants some; paths through other patterns only settle the rest.
+            for source in pattern:
+                amount = min(spare[pattern], wanted.get(source, 0))
+                if amount > 0:
+                    flow[pattern, source] += amount
+                    users[source].add(pattern)
+                    spare[pattern] -= amount
+                    wanted[source] -= amount
+        while any(left > 0 for left in wanted.values()):
             # Breadth first from every pattern with spare words to a source that wants some.
             came_from: dict = {("p", p): None for p, left in spare.items() if left > 0}
             queue, end = deque(came_from), None
@@ -119,33 +127,21 @@ def mix_sources(documents: DataFrame, weights, *, key: str = "doc_id", sources:
     ``credited`` (the source whose quota it fills; null if it is not taken).
     """
     spark = documents.sparkSession
-    added = ("repeats", "taken", "credited", "_pattern", "_order", "_members")
-    names = [c for c in documents.columns if c not in added]
+    names = [c for c in documents.columns if c not in ("repeats", "taken", "credited")]
     members = F.array_sort(F.array_distinct(F.coalesce(F.col(f"`{sources}`"), F.array().cast("array<string>"))))
+    # Columns of the corpus are numbered, so that none can clash with those used here.
     rows = materialize(documents.select(
-        *[F.col(f"`{c}`") for c in names], members.alias("_members"),
-        F.coalesce(F.to_json(members), F.lit("[]")).alias("_pattern"),
+        *[F.col(f"`{c}`").alias(f"c{i}") for i, c in enumerate(names)], members.alias("_members"),
+        F.coalesce(F.to_json(members), F.lit("[]")).alias("_route"), F.col(f"`{key}`").alias("_key"),
+        F.coalesce(F.col(f"`{size}`"), F.lit(0)).cast("long").alias("_words"),
         F.pmod(F.xxhash64(F.lit(seed), F.col(f"`{key}`").cast("string")), F.lit(1 << 40)).alias("_order")))
-    words = F.coalesce(F.col(f"`{size}`"), F.lit(0)).cast("long")
-
-    totals = rows.groupBy("_pattern").agg(F.first("_members").alias("members"), F.sum(words).alias("words"))
-    large = totals.orderBy(F.desc("words"), "_pattern").limit(MAX_PATTERNS)
-    found = {r["_pattern"]: (tuple(r["members"]), r["words"]) for r in large.collect()}
-    folded = []
-    if len(found) == MAX_PATTERNS:
-        # Patterns outside the network: each counts for one of its own sources.
-        one = F.element_at("members", (F.pmod(F.xxhash64("_pattern"), F.size("members")) + 1).cast("int"))
-        folded = totals.join(F.broadcast(large.select("_pattern")), "_pattern", "left_anti").where(
-            F.size("members") > 0).groupBy(one.alias("member")).agg(F.sum("words").alias("words")).collect()
-    patterns = defaultdict(int)
-    for chosen, total in found.values():
-        patterns[chosen] += total
+
+    patterns = {tuple(r["members"]): r["words"] for r in rows.groupBy("_route").agg(
+        F.first("_members").alias("members"), F.sum("_words").alias("words")).orderBy("_route").collect()}
     sizes = defaultdict(int)
-    for r in rows.select(F.explode("_members").alias("s"), words.alias("w")).groupBy("s").agg(
+    for r in rows.select(F.explode("_members").alias("s"), F.col("_words").alias("w")).groupBy("s").agg(
             F.sum("w").alias("w")).collect():
         sizes[r["s"]] = r["w"]
-    for r in folded:
-        patterns[(r["member"],)] += r["words"]
     corpus = sum(patterns.values())
     if callable(weights):
         weights = weights(list(sizes))
@@ -169,25 +165,19 @@ def mix_sources(documents: DataFrame, weights, *, key: str = "doc_id", sources:
         plan, "members array<string>, whole long, rest long, bounds array<struct<source:string,upto:double>>"
     ).select(F.to_json("members").alias("_route"), "whole", "rest", "bounds")
 
-    if folded:
-        listed = large.select("_pattern", F.lit(True).alias("_listed"))
-        rows = rows.join(F.broadcast(listed), "_pattern", "left")
-        one = F.element_at("_members", (F.pmod(F.xxhash64("_pattern"), F.size("_members")) + 1).cast("int"))
-        route = F.when(F.col("_listed") | (F.size("_members") == 0), F.col("_pattern")).otherwise(
-            F.to_json(F.array(one)))
-    else:
-        route = F.col("_pattern")
-    rows = rows.withColumn("_route", route).withColumn("_words", words).withColumn(
-        "_bucket", F.pmod("_order", F.lit(BUCKETS)))
+    def small(table: DataFrame) -> DataFrame:
+        return F.broadcast(table) if len(plan) <= BROADCAST_PATTERNS else table
+
+    rows = rows.withColumn("_bucket", F.pmod("_order", F.lit(BUCKETS)))
 
     # Which documents get one repetition more: whole hash buckets first, then part of one bucket.
     in_order = Window.partitionBy("_route").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, 0)
     cuts = rows.groupBy("_route", "_bucket").agg(F.sum("_words").alias("words")).withColumn(
-        "upto", F.sum("words").over(in_order)).join(F.broadcast(plan_table), "_route").where(
+        "upto", F.sum("words").over(in_order)).join(small(plan_table), "_route").where(
         (F.col("upto") > F.col("rest")) & (F.col("upto") - F.col("words") <= F.col("rest"))).groupBy(
         "_route").agg(F.min(F.struct("_bucket", (F.col("upto") - F.col("words")).alias("before"))).alias("cut"))
-    planned = rows.join(F.broadcast(plan_table.join(cuts, "_route", "left")), "_route", "left")
-    within = Window.partitionBy("_route").orderBy("_order", F.col(f"`{key}`")).rowsBetween(
+    planned = rows.join(small(plan_table.join(cuts, "_route", "left")), "_route", "left")
+    within = Window.partitionBy("_route").orderBy("_order", "_key").rowsBetween(
         Window.unboundedPreceding, 0)
     split = planned.where(F.col("_bucket") == F.col("cut._bucket")).withColumn(
         "_more", (F.col("cut.before") + F.sum("_words").over(within) - F.col("_words") / 2
@@ -197,6 +187,6 @@ def mix_sources(documents: DataFrame, weights, *, key: str = "doc_id", sources:
     repeats = F.when(F.col("_words") > 0, F.coalesce("whole", F.lit(0)) + F.col("_more")).otherwise(0)
     share = F.pmod(F.xxhash64(F.lit(seed + 1), "_order"), F.lit(1 << 30)) / float(1 << 30)
     return split.unionByName(others).withColumn("repeats", repeats.cast("long")).select(
-        *[F.col(f"`{c}`") for c in names], "repeats", (F.col("repeats") * F.col("_words")).alias("taken"),
+        *[F.col(f"c{i}").alias(c) for i, c in enumerate(names)], "repeats", (F.col("repeats") * F.col("_words")).alias("taken"),
         F.when(F.col("repeats") > 0, F.element_at(
             F.filter("bounds", lambda b: share < b["upto"]), 1)["source"]).alias("credited"))

@@ -27,9 +27,9 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
-from folderflow.llm.storage import map_batches, materialize
+from folderflow.llm.storage import map_batches, materialize, numbered
 
 KINDS = ("assign", "access", "hex", "bare")
 BASE_KINDS = KINDS[:3]
@@ -41,7 +41,8 @@ _ASSIGN = re.compile(
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 _HEX = re.compile(r"[0-9a-f]{16,}")
 _BARE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
-_SPAN = "array<struct<start:int,kind:int,end:int,value:string>>"
+_SPANS = ArrayType(StructType([StructField("start", IntegerType()), StructField("kind", IntegerType()),
+                              StructField("end", IntegerType()), StructField("value", StringType())]))
 _SPAN_TYPE = pa.list_(pa.struct([("start", pa.int32()), ("kind", pa.int32()),
                                  ("end", pa.int32()), ("value", pa.string())]))
 
@@ -96,21 +97,22 @@ def scan_secrets(documents: DataFrame, *, text: str = "text", repository: str =
     ``secrets`` is an array of ``start, kind, end, live``; ``live`` is true for
     values found with at most ``max_owners`` owners in at most
     ``max_repositories`` repositories. The text column is dropped unless
-    ``keep_text``. A column named ``secrets`` in the input is replaced.
+    ``keep_text``. A column named ``secrets`` in the input is replaced; all
+    other columns stay, whatever their names.
     """
-    kept = [c for c in documents.columns if c not in ("secrets", "_spans", "_row") or c == text]
-    rows = documents.select(*[F.col(f"`{c}`") for c in kept])
-    schema = StructType([*rows.schema.fields, StructField("_spans", StringType())])
-    ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields[:-1])
-    found = map_batches(rows, _add_candidates(kept.index(text)), f"{ddl}, `_spans` {_SPAN}")
-    columns = [F.col(f"`{c}`") for c in kept if keep_text or c != text]
+    kept = [c for c in documents.columns if c != "secrets" or c == text]
+    own = {c: f"c{i}" for i, c in enumerate(kept)}
+    rows = numbered(documents.select(*[F.col(f"`{c}`") for c in kept]))
+    found = map_batches(rows, _add_candidates(kept.index(text)),
+                        StructType([*rows.schema.fields, StructField("_spans", _SPANS)]))
+    columns = [own[c] for c in kept if keep_text or c != text]
     # Written once: the corpus is scanned a single time, and row numbers stay as they are.
     found = materialize(found.select(
         *columns, "_spans", F.monotonically_increasing_id().alias("_row")))
 
     spans = found.where(F.size("_spans") > 0).select(
-        "_row", F.col(f"`{repository}`").cast("string").alias("repository"),
-        F.col(f"`{owner}`").cast("string").alias("owner"), F.inline("_spans"))
+        "_row", F.col(own[repository]).cast("string").alias("repository"),
+        F.col(own[owner]).cast("string").alias("owner"), F.inline("_spans"))
     known = value_ownership(spans).select(
         "value", ((F.col("owners") <= max_owners)
                   & (F.col("repositories") <= max_repositories)).alias("live"))
@@ -118,11 +120,10 @@ def scan_secrets(documents: DataFrame, *, text: str = "text", repository: str =
         F.col("live") | (F.col("kind") < len(BASE_KINDS))).groupBy("_row").agg(
         F.array_sort(F.collect_list(F.struct("start", "kind", "end", "live"))).alias("secrets"))
     none = F.array().cast("array<struct<start:int,kind:int,end:int,live:boolean>>")
-    output = [F.col(f"`{c}`") for c in kept if keep_text or c != text]
-    clean = found.where(F.size("_spans") == 0).select(*output, none.alias("secrets"))
+    clean = found.where(F.size("_spans") == 0).select(*columns, none.alias("secrets"))
     marked = found.where(F.size("_spans") > 0).join(judged, "_row", "left").select(
-        *output, F.coalesce("secrets", none).alias("secrets"))
-    return clean.unionByName(marked)
+        *columns, F.coalesce("secrets", none).alias("secrets"))
+    return clean.union(marked).toDF(*[c for c in kept if keep_text or c != text], "secrets")
 
 
 def describe_spans(secrets: Column) -> Column:
@@ -137,13 +138,17 @@ def count_kind(secrets: Column, kind: str) -> Column:
     return F.size(F.filter(secrets, lambda s: s["kind"] == KINDS.index(kind))).cast("long")
 
 
-def mask_live_secrets(documents: DataFrame, *, text: str = "text", **limits) -> DataFrame:
+def mask_live_secrets(documents: DataFrame, *, text: str = "text", repository: str = "source",
+                      owner: str = "source", **limits) -> DataFrame:
     """Replace each live-looking secret in the text with ``[secret]``.
 
-    All rows and columns stay; texts without such a secret are unchanged.
+    All rows and columns stay, whatever their names; texts without such a secret
+    are unchanged.
     """
-    scanned = scan_secrets(documents, text=text, keep_text=True, **limits)
     position = documents.columns.index(text)
+    rows = numbered(documents)
+    scanned = scan_secrets(rows, text=f"c{position}", keep_text=True, **limits, **{
+        name: f"c{documents.columns.index(column)}" for name, column in (("repository", repository), ("owner", owner))})
 
     def mask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -161,5 +166,5 @@ def mask_live_secrets(documents: DataFrame, *, text: str = "text", **limits) ->
             yield pa.RecordBatch.from_arrays(columns, names=batch.schema.names[:-1])
 
     live = scanned.withColumn("secrets", F.filter("secrets", lambda s: s["live"]))
-    clean = live.where(F.size("secrets") == 0).select(*[f"`{c}`" for c in documents.columns])
-    return clean.unionByName(map_batches(live.where(F.size("secrets") > 0), mask, documents.schema))
+    clean = live.where(F.size("secrets") == 0).drop("secrets")
+    return clean.union(map_batches(live.where(F.size("secrets") > 0), mask, rows.schema)).toDF(*documents.columns)

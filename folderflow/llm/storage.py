@@ -8,10 +8,19 @@ from pyspark.sql import DataFrame
 
 from folderflow.session import discard, materialize, ship_package
 
-__all__ = ["discard", "map_batches", "materialize"]
+__all__ = ["discard", "map_batches", "materialize", "numbered"]
 
 
 def map_batches(df: DataFrame, function: Callable, schema: str) -> DataFrame:
     """``df.mapInArrow`` with this package importable on every Python worker."""
     ship_package(df.sparkSession)
     return df.mapInArrow(function, schema)
+
+
+def numbered(df: DataFrame) -> DataFrame:
+    """``df`` with its columns named ``c0``, ``c1`` and so on.
+
+    Operators work on such tables and give the names back with ``toDF`` at the
+    end, so that no column of a corpus can clash with one of their own.
+    """
+    return df.toDF(*[f"c{i}" for i in range(len(df.columns))])

@@ -66,3 +66,19 @@ def test_different_texts_with_one_id_stay(spark):
 
 def test_empty_table(spark):
     assert near_duplicate_groups(documents(spark, [])).collect() == []
+
+
+def test_sets_are_read_once_when_all_texts_share_an_id(spark, monkeypatch):
+    from folderflow.llm import jaccard
+    texts = near_copies()
+    table = documents(spark, texts * 2).withColumn("doc_id", F.lit(None).cast("long"))
+    read = []
+
+    def keep(rows, function, schema, run=jaccard.map_batches):
+        if function is jaccard._sets_of:
+            read.append(rows.count())
+        return run(rows, function, schema)
+
+    monkeypatch.setattr(jaccard, "map_batches", keep)
+    assert near_duplicate_groups(table).count() == 2 * len(texts)
+    assert read and read[0] <= 2 * len(texts)
