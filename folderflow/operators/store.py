@@ -10,11 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from folderflow.functions.globs import globs_regex_udf, matches
+from folderflow.functions.globs import glob_regexes_udf, globs_regex_udf, matches
+from folderflow.operators.discovery import unsafe_session_ids
+from folderflow.operators.inventory import readable_files
 from folderflow.operators.publish import clean_prefix, committed_sessions, object_key
 from folderflow.operators.spread import join_spread
 from folderflow.schemas import ARCHIVE_FOLDER, COMPLETE_MARKER, MANIFEST_OBJECT, STATUS_UPLOADED
-from folderflow.session import broadcast_if_small
+from folderflow.session import broadcast_if_small, materialize
 
 
 def data_objects(objects: DataFrame, prefix: str | None) -> DataFrame:
@@ -124,3 +126,71 @@ def reclaim_archive_space(entries: DataFrame, ledger: DataFrame, profiles: DataF
             .select("archived_path", "session_id", "n_files", "n_missing", F.coalesce(
                 (F.col("status") == STATUS_UPLOADED) & F.col("committed") & (F.col("n_missing") == 0),
                 F.lit(False)).alias("deletable")))
+
+
+def resume_uploads(ledger: DataFrame, profiles: DataFrame, entries: DataFrame, objects: DataFrame,
+                   prefix: str | None, max_retries: int) -> DataFrame:
+    """Every file of interrupted and failed sessions, with ``copy`` false where the store already holds it.
+
+    An object counts as the file if it has the same size and is not older than
+    the file. Sessions that could not be published safely are left out.
+    """
+    patterns = F.coalesce(F.col("ignore_patterns"), F.array().cast("array<string>"))
+    rules = materialize(profiles.select("profile", patterns.alias("ignore_patterns")).select(
+        "*", globs_regex_udf("ignore_patterns").alias("ignore_regex"),
+        glob_regexes_udf("ignore_patterns").alias("ignore_regexes")))
+    due = (F.col("status") == "uploading") | ((F.col("status") == "failed") & (F.col("retry_count") < max_retries))
+    sessions = ledger.filter(due).select("session_id", "session_path", "profile").join(
+        broadcast_if_small(rules), "profile")
+    sessions = materialize(sessions.join(
+        unsafe_session_ids(sessions, entries).select("session_id"), "session_id", "left_anti"))
+    files = readable_files(entries, sessions, newest_version=True)
+    ignored = matches(F.substring_index("relative_path", "/", -1), F.col("ignore_regex")) | matches(
+        F.col("relative_path"), F.col("ignore_regex"))
+    planned = join_spread(files.filter(~ignored).select("session_path", "profile", "relative_path", "size", "mtime"),
+                          sessions.select("session_path", "profile", "session_id"), ["session_path", "profile"],
+                          ["relative_path"]).withColumn(
+        "key", object_key(prefix, F.col("session_id"), F.col("relative_path")))
+    stored = objects.select("key", F.col("size").alias("stored_size"), "last_modified")
+    held = (F.col("stored_size") == F.col("size")) & (F.col("last_modified") >= F.col("mtime"))
+    return planned.join(stored, "key", "left").select(
+        "session_id", "relative_path", F.concat_ws("/", "session_path", "relative_path").alias("source"), "key",
+        "size", (~F.coalesce(held, F.lit(False))).alias("copy"))
+
+
+def session_content_overlap(uploaded: DataFrame) -> DataFrame:
+    """Per session: bytes of its content, bytes no other session holds, and a session that covers it.
+
+    Content is the set of checksums of non-empty files. Sessions with equal sets
+    are first reduced to the one with the smallest id, so a folder copied many
+    times is compared once. A set can only be covered by sessions that hold its
+    rarest checksum; these are then compared checksum by checksum.
+    """
+    logged = uploaded.filter(F.col("upload_status") == STATUS_UPLOADED)
+    content = materialize(logged.filter("size > 0").groupBy("session_id", "sha256").agg(F.max("size").alias("size")))
+    digests = content.groupBy("sha256").agg(F.max("size").alias("largest"), F.count("*").alias("holders"))
+    sets = materialize(join_spread(content, digests, ["sha256"], ["session_id"]).groupBy("session_id").agg(
+        F.count("*").alias("n"), F.sum("largest").alias("total"),
+        F.sum(F.when(F.col("holders") == 1, F.col("largest")).otherwise(0)).alias("exclusive"),
+        # Two independent hashes of the set name it, whatever the order of its checksums.
+        F.bit_xor(F.xxhash64("sha256")).alias("h1"), F.bit_xor(F.xxhash64(F.lit(1), "sha256")).alias("h2")))
+    same = ["n", "h1", "h2"]
+    first = materialize(sets.groupBy(*same).agg(F.min("session_id").alias("first")))
+
+    held = materialize(content.join(
+        first.select(F.col("first").alias("session_id"), "n"), "session_id").select("session_id", "n", "sha256"))
+    counted = join_spread(held, held.groupBy("sha256").agg(F.count("*").alias("holders")), ["sha256"], ["session_id"])
+    rarest = counted.groupBy("session_id", "n").agg(F.min(F.struct("holders", "sha256"))["sha256"].alias("sha256"))
+    larger = held.select(F.col("session_id").alias("other"), F.col("n").alias("other_n"), "sha256")
+    pairs = rarest.join(larger, "sha256").filter("other_n > n").select("session_id", "n", "other", "other_n")
+    covering = (pairs.join(held.select("session_id", "sha256"), "session_id")
+                .join(larger.select("other", "sha256"), ["other", "sha256"])
+                .groupBy("session_id", "n", "other", "other_n").agg(F.count("*").alias("common"))
+                .filter("common = n").groupBy(F.col("session_id").alias("first"))
+                .agg(F.min(F.struct(-F.col("other_n"), "other"))["other"].alias("larger")))
+    judged = join_spread(sets, first.join(covering, "first", "left"), same, ["session_id"])
+    return (logged.select("session_id").distinct().join(judged, "session_id", "left")
+            .select("session_id", F.coalesce("total", F.lit(0)).cast("long").alias("total_bytes"),
+                    F.coalesce("exclusive", F.lit(0)).cast("long").alias("exclusive_bytes"),
+                    F.coalesce("larger", F.when(F.col("first") != F.col("session_id"), F.col("first")))
+                    .alias("covered_by")))

@@ -137,3 +137,28 @@ SELECT l.session_id, l.session_path, s.first_seen, d.completed_at, l.uploaded_at
        (epoch_us(l.uploaded_at) - epoch_us(d.completed_at)) / 1e6 AS seconds_to_upload
 FROM session_ledger l JOIN seen s USING (session_path) LEFT JOIN done d USING (session_path)
 WHERE l.status = 'uploaded'"""
+
+
+STABLE_WINDOWS = [60, 120, 300, 600, 1200]
+
+
+def tune_stable_window(spark: SparkSession, tables_dir: str, windows: list[int] = STABLE_WINDOWS) -> DataFrame:
+    """Folders that each stability window would publish, how many of them too early, and the mean wait."""
+    return ops.compare_windows(Tables(spark, tables_dir).folder_snapshots, windows)
+
+
+TUNE_STABLE_WINDOW_SQL = "WITH" + DECISIONS_CTE + f""",
+judged AS (SELECT a.*, w.seconds, NOT changed AND coalesce(markers_ok, false)
+                  AND epoch_us(snapshot_at) - epoch_us(anchor_at) >= w.seconds * 1000000 AS done
+           FROM a, (SELECT unnest({STABLE_WINDOWS}) AS seconds) w),
+folders AS (SELECT seconds, session_path, min(snapshot_at) AS seen, min(rn) FILTER (WHERE done) AS done_rn,
+                   min(snapshot_at) FILTER (WHERE done) AS done_at FROM judged GROUP BY ALL),
+early AS (SELECT DISTINCT f.seconds, f.session_path FROM folders f
+          JOIN a first ON first.session_path = f.session_path AND first.rn = f.done_rn
+          JOIN a later ON later.session_path = f.session_path AND later.rn > f.done_rn
+          WHERE (later.file_count, later.total_size, later.max_mtime)
+                <> (first.file_count, first.total_size, first.max_mtime))
+SELECT seconds AS window_seconds, count(*) AS n_folders, count(done_rn) AS n_completed,
+       count(e.session_path) AS n_premature,
+       avg(epoch_us(done_at) - epoch_us(seen)) / 1e6 AS mean_wait_seconds
+FROM folders LEFT JOIN early e USING (seconds, session_path) GROUP BY seconds"""

@@ -102,3 +102,54 @@ SELECT o.archived_path, o.session_id, coalesce(n_files, 0) AS n_files, coalesce(
        coalesce(o.status = 'uploaded' AND o.session_id IN (SELECT session_id FROM committed)
                 AND coalesce(n_missing, 0) = 0, false) AS deletable
 FROM owned o LEFT JOIN counts c ON c.archived_path = o.archived_path AND c.session_id IS NOT DISTINCT FROM o.session_id"""
+
+
+def resume_uploads(spark: SparkSession, tables_dir: str, prefix: str = DEFAULT_PREFIX,
+                   max_retries: int = 10) -> DataFrame:
+    """Transfer plan of failed and interrupted sessions that skips files the store already holds."""
+    t = Tables(spark, tables_dir)
+    return ops.resume_uploads(t.session_ledger, t.ingest_profiles, t.fs_entries, t.store_objects, prefix, max_retries)
+
+
+RESUME_UPLOADS_SQL = """
+WITH reserved AS (SELECT session_path FROM fs_entries WHERE is_dir = false AND relative_path IN ('manifest.json', '_COMPLETE')
+                  AND session_path IS NOT NULL),
+due AS (SELECT l.session_id, l.session_path, coalesce(p.ignore_patterns, []::VARCHAR[]) AS globs
+        FROM session_ledger l JOIN ingest_profiles p USING (profile)
+        WHERE (status = 'uploading' OR status = 'failed' AND retry_count < 10)
+          AND session_id NOT IN ('', '.', '..') AND NOT contains(session_id, '/') AND NOT contains(session_id, '\\')
+          AND NOT regexp_matches(session_id, '^\\s|\\s$|[\\x00-\\x1f\\x7f-\\x{9f}]')
+          AND session_path NOT IN (FROM reserved)),
+files AS (SELECT session_path, relative_path, size, mtime FROM fs_entries
+          WHERE is_dir = false AND error IS NULL AND relative_path <> ''
+          QUALIFY row_number() OVER (PARTITION BY session_path, relative_path
+                                     ORDER BY mtime DESC NULLS LAST, size DESC NULLS LAST) = 1)
+SELECT session_id, relative_path, session_path || '/' || relative_path AS source,
+       'lab-north/' || session_id || '/' || relative_path AS key, f.size,
+       NOT coalesce(o.size = f.size AND o.last_modified >= f.mtime, false) AS copy
+FROM due JOIN files f USING (session_path)
+LEFT JOIN store_objects o ON o.key = 'lab-north/' || session_id || '/' || relative_path
+WHERE len(list_filter(globs, lambda g: relative_path GLOB g OR split_part(relative_path, '/', -1) GLOB g)) = 0"""
+
+
+def session_content_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Published sessions whose content other sessions also hold, such as copied or renamed folders."""
+    return ops.session_content_overlap(Tables(spark, tables_dir).uploaded_files)
+
+
+SESSION_CONTENT_OVERLAP_SQL = """
+WITH logged AS (SELECT * FROM uploaded_files WHERE upload_status = 'uploaded'),
+digests AS (SELECT sha256, max(size) AS size, count(DISTINCT session_id) AS holders
+            FROM logged WHERE size > 0 GROUP BY 1),
+content AS (SELECT DISTINCT session_id, sha256 FROM logged WHERE size > 0),
+sets AS (SELECT session_id, count(*) AS n, sum(size) AS total,
+                coalesce(sum(size) FILTER (WHERE holders = 1), 0) AS exclusive
+         FROM content JOIN digests USING (sha256) GROUP BY 1),
+common AS (SELECT a.session_id, b.session_id AS other, count(*) AS n
+           FROM content a JOIN content b ON a.sha256 = b.sha256 AND a.session_id <> b.session_id GROUP BY ALL),
+covering AS (SELECT c.session_id, c.other FROM common c JOIN sets s ON s.session_id = c.session_id AND s.n = c.n
+             JOIN sets o ON o.session_id = c.other WHERE o.n > s.n OR o.session_id < s.session_id
+             QUALIFY row_number() OVER (PARTITION BY c.session_id ORDER BY o.n DESC, c.other) = 1)
+SELECT session_id, coalesce(total, 0)::BIGINT AS total_bytes, coalesce(exclusive, 0)::BIGINT AS exclusive_bytes,
+       other AS covered_by
+FROM (SELECT DISTINCT session_id FROM logged) LEFT JOIN sets USING (session_id) LEFT JOIN covering USING (session_id)"""
