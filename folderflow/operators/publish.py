@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from folderflow.operators.spread import SLICE, deal
 from folderflow.schemas import (ARCHIVE_FOLDER, COMPLETE_MARKER, MANIFEST_OBJECT,
                                 MANIFEST_SCHEMA_VERSION, STATUS_UPLOADED)
 
@@ -229,12 +230,13 @@ def archive_plan(ledger: DataFrame, entries: DataFrame) -> DataFrame:
 
 def archive_backlog(ledger: DataFrame, entries: DataFrame) -> DataFrame:
     """Uploaded sessions whose folder is still on the share outside the archive."""
-    folders = (entries.filter((F.col("relative_path") == "") & F.col("is_dir")
-                              & (F.col("folder") != ARCHIVE_FOLDER))
-               .select("session_path").distinct())
-    counts = (entries.join(folders, "session_path", "left_semi")
+    on_share = (F.col("relative_path") == "") & F.col("is_dir") & (F.col("folder") != ARCHIVE_FOLDER)
+    counts = (deal(entries.select("session_path", "relative_path", on_share.alias("on_share")),
+                   ["session_path"], ["relative_path"])
+              .groupBy("session_path", SLICE, "relative_path").agg(F.max("on_share").alias("on_share"))
               .groupBy("session_path")
-              .agg(F.count_distinct("relative_path").alias("n_entries")))
+              .agg(F.count("relative_path").alias("n_entries"), F.max("on_share").alias("on_share"))
+              .filter("on_share").drop("on_share"))
     return (ledger.filter(F.col("status") == STATUS_UPLOADED)
             .join(counts, "session_path")
             .select("session_id", "session_path", "uploaded_at", "n_entries"))

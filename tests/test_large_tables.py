@@ -1,15 +1,41 @@
-"""Plans that keep their memory bounded when listings grow."""
+"""Plans and sinks that keep their memory bounded when listings and manifests grow."""
 
+import json
+
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from folderflow.operators import inventory, publish, store
 from folderflow.operators.spread import join_spread
+from folderflow.sinks.manifest_files import FIELDS, write_manifest_files
 
 
 def plan_of(df) -> str:
     return df._jdf.queryExecution().explainString(df.sparkSession._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("simple"))
 
 
+def listing(spark):
+    """Ten sessions of 30 files, each file listed twice, and the folders themselves."""
+    path = F.concat(F.lit("/r/s"), (F.col("id") % 10).cast("string"))
+    name = F.concat(F.lit("f"), F.floor(F.col("id") / 10).cast("string"), F.lit(".csv"))
+    common = {"root": F.lit("/r"), "folder": F.substring_index(path, "/", -1), "session_path": path,
+              "mtime": F.timestamp_seconds("id"), "error": F.lit(None).cast("string")}
+    files = spark.range(300).select(*[c.alias(n) for n, c in common.items()], name.alias("relative_path"),
+                                    name.alias("name"), F.lit(False).alias("is_dir"), F.lit(7).cast("long").alias("size"))
+    folders = spark.range(10).select(*[c.alias(n) for n, c in common.items()], F.lit("").alias("relative_path"),
+                                     common["folder"].alias("name"), F.lit(True).alias("is_dir"),
+                                     F.lit(0).cast("long").alias("size"))
+    return files.unionByName(files).unionByName(folders)
+
+
+def sessions(spark):
+    return spark.range(10).select(
+        F.concat(F.lit("/r/s"), F.col("id").cast("string")).alias("session_path"), F.lit("p").alias("profile"),
+        F.array(F.lit("f1.*")).alias("ignore_patterns"), F.lit(r"\Af1\..*\z").alias("ignore_regex"),
+        F.array(F.lit(r"\Af1\..*\z")).alias("ignore_regexes"))
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
 def test_repeated_keys_are_not_collected_for_a_broadcast(spark, how):
     rows = spark.range(1000).select((F.col("id") % 10).alias("k"), "id")
