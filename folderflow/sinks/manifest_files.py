@@ -14,8 +14,7 @@ import json
 import uuid
 from collections.abc import Iterator
 
-import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyarrow import fs as pafs
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
@@ -32,23 +31,19 @@ _OUT = T.StructType([
 ])
 
 
-def _plain(value):
-    """Arrow/pandas values as plain JSON-ready Python values."""
-    if isinstance(value, dict):
-        return {k: _plain(v) for k, v in value.items()}
-    if isinstance(value, (list, tuple, np.ndarray)):
-        return [_plain(v) for v in value]
-    if isinstance(value, np.integer):
-        return int(value)
-    if isinstance(value, float) and value != value:
-        return None
-    return value
+def manifest_rows(batch: pa.RecordBatch) -> Iterator[dict]:
+    """The rows of ``batch`` as Python values, one at a time.
+
+    Nested entries take many times more memory as Python objects than in Arrow,
+    so no more than one manifest is unpacked at once.
+    """
+    for i in range(batch.num_rows):
+        yield batch.slice(i, 1).to_pylist()[0]
 
 
 def manifest_document(row: dict) -> str:
     """The stored form of a manifest: sorted keys, two-space indent, no hash."""
-    doc = {k: _plain(row[k]) for k in FIELDS}
-    return json.dumps(doc, sort_keys=True, indent=2)
+    return json.dumps({k: row[k] for k in FIELDS}, sort_keys=True, indent=2)
 
 
 # Longest file name, in bytes, that common file systems accept.
@@ -62,21 +57,22 @@ def file_name(session_id: str, manifest_hash: str) -> str:
 
 
 def _writer(target: str):
-    def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         filesystem, base = pafs.FileSystem.from_uri(target) if "://" in target else (
             pafs.LocalFileSystem(), target)
         filesystem.create_dir(base, recursive=True)
-        for pdf in batches:
+        for batch in batches:
             names = []
-            for row in pdf.to_dict("records"):
+            for row in manifest_rows(batch):
                 name = file_name(row["session_id"], row["manifest_hash"])
                 staging = f"{base}/.{uuid.uuid4().hex}.tmp"
                 with filesystem.open_output_stream(staging) as out:
                     out.write(manifest_document(row).encode("utf-8"))
                 filesystem.move(staging, f"{base}/{name}")
                 names.append(name)
-            yield pd.DataFrame({"session_id": pdf["session_id"],
-                                "manifest_hash": pdf["manifest_hash"], "file_name": names})
+            yield pa.RecordBatch.from_arrays(
+                [batch["session_id"], batch["manifest_hash"], pa.array(names, pa.string())],
+                names=_OUT.fieldNames())
     return write
 
 
@@ -86,5 +82,5 @@ def write_manifest_files(hashed: DataFrame, target: str) -> DataFrame:
     The write happens once, in this call; the returned frame is read from a
     checkpoint of the result, so later actions do not write again.
     """
-    written = hashed.select(*FIELDS, "manifest_hash").mapInPandas(_writer(target), _OUT)
+    written = hashed.select(*FIELDS, "manifest_hash").mapInArrow(_writer(target), _OUT)
     return materialize(written)

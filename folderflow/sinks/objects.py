@@ -19,6 +19,7 @@ import uuid
 from collections.abc import Iterator
 
 import pandas as pd
+import pyarrow as pa
 from pyarrow import fs as pafs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,7 +27,7 @@ from pyspark.sql import types as T
 
 from folderflow.schemas import COMPLETE_MARKER, MANIFEST_OBJECT
 from folderflow.session import materialize
-from folderflow.sinks.manifest_files import manifest_document
+from folderflow.sinks.manifest_files import manifest_document, manifest_rows
 
 # Error kinds worth another attempt: time-outs, dropped connections, I/O.
 RETRYABLE = (TimeoutError, ConnectionError, OSError)
@@ -139,11 +140,13 @@ _STEP_OUT = T.StructType([
 
 
 def _manifest_writer(dest: str, prefix: str):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         filesystem, base = open_target(dest)
-        for pdf in batches:
+        for batch in batches:
+            if not batch.num_rows:
+                continue
             rows = []
-            for row in pdf.to_dict("records"):
+            for row in manifest_rows(batch):
                 if row.get("manifest_hash") is None:
                     rows.append((row["session_id"], False, "manifest unavailable"))
                     continue
@@ -153,7 +156,9 @@ def _manifest_writer(dest: str, prefix: str):
                     rows.append((row["session_id"], True, None))
                 except Exception as exc:  # reported as a failed session, never raised
                     rows.append((row["session_id"], False, f"{type(exc).__name__}: {exc}"))
-            yield pd.DataFrame(rows, columns=_STEP_OUT.fieldNames())
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(column, kind) for column, kind in zip(zip(*rows), (pa.string(), pa.bool_(), pa.string()))],
+                names=_STEP_OUT.fieldNames())
     return run
 
 
@@ -185,7 +190,7 @@ def commit_objects(plan: DataFrame, manifests: DataFrame, dest: str, prefix: str
     p = (prefix or "").strip("/")
     wanted = plan.filter("manifest_written").select("session_id")
     docs = wanted.join(manifests, "session_id", "left")
-    manifest_done = materialize(docs.mapInPandas(_manifest_writer(dest, p), _STEP_OUT))
+    manifest_done = materialize(docs.mapInArrow(_manifest_writer(dest, p), _STEP_OUT))
     state = (plan.join(manifest_done.select("session_id", F.col("ok").alias("m_ok"),
                                             F.col("error").alias("m_error")), "session_id", "left"))
     may_mark = F.col("marker_written") & (~F.col("manifest_written") | F.coalesce("m_ok", F.lit(False)))

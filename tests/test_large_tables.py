@@ -42,3 +42,17 @@ def test_repeated_keys_are_not_collected_for_a_broadcast(spark, how):
     joined = join_spread(rows, spark.range(10).select(F.col("id").alias("k")), ["k"], ["id"], how)
     assert "BroadcastExchange" not in plan_of(joined)
     assert joined.count() == 1000
+
+
+
+def test_manifests_are_written_from_exact_values(spark, tmp_path):
+    kind = ("session_id string, machine_id string, lab_id string, session_path string, "
+            "files array<struct<relative_path:string,size:long>>, file_count long, total_bytes long, "
+            "schema_version string, manifest_hash string")
+    rows = [("a", "m", "l", "/a", [("x", 2 ** 60 + 1), ("y", None)], 2, 2 ** 60 + 1, "1.0", "h1"),
+            ("b", "m", "l", "/b", [], None, None, "1.0", "h2")]
+    written = write_manifest_files(spark.createDataFrame(rows, kind).coalesce(1), str(tmp_path)).collect()
+    docs = {r.session_id: json.loads((tmp_path / r.file_name).read_text()) for r in written}
+    assert docs["a"] == dict(zip(FIELDS, [*rows[0][:4], [{"relative_path": "x", "size": 2 ** 60 + 1},
+                                                        {"relative_path": "y", "size": None}], *rows[0][5:8]]))
+    assert docs["b"] == dict(zip(FIELDS, rows[1][:8]))
