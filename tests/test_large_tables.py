@@ -56,3 +56,11 @@ def test_manifests_are_written_from_exact_values(spark, tmp_path):
     assert docs["a"] == dict(zip(FIELDS, [*rows[0][:4], [{"relative_path": "x", "size": 2 ** 60 + 1},
                                                         {"relative_path": "y", "size": None}], *rows[0][5:8]]))
     assert docs["b"] == dict(zip(FIELDS, rows[1][:8]))
+
+
+def test_manifests_are_unpacked_one_at_a_time():
+    from folderflow.sinks.manifest_files import manifest_rows
+    batch = pa.RecordBatch.from_pylist([{"session_id": "a", "files": [{"size": 1}]}, {"session_id": "b", "files": []}])
+    rows = manifest_rows(batch)
+    assert next(rows) == {"session_id": "a", "files": [{"size": 1}]}
+    assert list(rows) == [{"session_id": "b", "files": []}]
