@@ -158,6 +158,24 @@ def resume_uploads(ledger: DataFrame, profiles: DataFrame, entries: DataFrame, o
         "size", (~F.coalesce(held, F.lit(False))).alias("copy"))
 
 
+# Checksums held by more sessions than this are joined by broadcast.
+MANY_HOLDERS = 10_000
+
+
+def join_holders(content: DataFrame, digests: DataFrame) -> DataFrame:
+    """``content`` with the row of ``digests`` for its checksum; ``holders`` counts the checksum's rows.
+
+    Most checksums have one holder, so the digests are about as many as the rows
+    and are shuffled once, not repeated. The few that very many sessions hold are
+    broadcast, so their rows never meet in one task.
+    """
+    digests = materialize(digests)
+    common = broadcast_if_small(digests.filter(F.col("holders") > MANY_HOLDERS))
+    rare = digests.filter(F.col("holders") <= MANY_HOLDERS)
+    return content.join(common, "sha256").unionByName(
+        content.join(common.select("sha256"), "sha256", "left_anti").join(rare, "sha256"))
+
+
 def session_content_overlap(uploaded: DataFrame) -> DataFrame:
     """Per session: bytes of its content, bytes no other session holds, and a session that covers it.
 
@@ -169,7 +187,7 @@ def session_content_overlap(uploaded: DataFrame) -> DataFrame:
     logged = uploaded.filter(F.col("upload_status") == STATUS_UPLOADED)
     content = materialize(logged.filter("size > 0").groupBy("session_id", "sha256").agg(F.max("size").alias("size")))
     digests = content.groupBy("sha256").agg(F.max("size").alias("largest"), F.count("*").alias("holders"))
-    sets = materialize(join_spread(content, digests, ["sha256"], ["session_id"]).groupBy("session_id").agg(
+    sets = materialize(join_holders(content, digests).groupBy("session_id").agg(
         F.count("*").alias("n"), F.sum("largest").alias("total"),
         F.sum(F.when(F.col("holders") == 1, F.col("largest")).otherwise(0)).alias("exclusive"),
         # Two independent hashes of the set name it, whatever the order of its checksums.
@@ -179,7 +197,7 @@ def session_content_overlap(uploaded: DataFrame) -> DataFrame:
 
     held = materialize(content.join(
         first.select(F.col("first").alias("session_id"), "n"), "session_id").select("session_id", "n", "sha256"))
-    counted = join_spread(held, held.groupBy("sha256").agg(F.count("*").alias("holders")), ["sha256"], ["session_id"])
+    counted = join_holders(held, held.groupBy("sha256").agg(F.count("*").alias("holders")))
     rarest = counted.groupBy("session_id", "n").agg(F.min(F.struct("holders", "sha256"))["sha256"].alias("sha256"))
     larger = held.select(F.col("session_id").alias("other"), F.col("n").alias("other_n"), "sha256")
     pairs = rarest.join(larger, "sha256").filter("other_n > n").select("session_id", "n", "other", "other_n")

@@ -64,3 +64,12 @@ def test_manifests_are_unpacked_one_at_a_time():
     rows = manifest_rows(batch)
     assert next(rows) == {"session_id": "a", "files": [{"size": 1}]}
     assert list(rows) == [{"session_id": "b", "files": []}]
+
+
+@pytest.mark.parametrize("many", [1, 10_000])
+def test_checksums_of_many_sessions_join_like_others(spark, monkeypatch, many):
+    monkeypatch.setattr(store, "MANY_HOLDERS", many)
+    content = spark.createDataFrame([("a", "x"), ("b", "x"), ("a", "y")], "session_id string, sha256 string")
+    joined = store.join_holders(content, content.groupBy("sha256").agg(F.count("*").alias("holders")))
+    assert sorted((r.session_id, r.sha256, r.holders) for r in joined.collect()) == [
+        ("a", "x", 2), ("a", "y", 1), ("b", "x", 2)]
