@@ -44,6 +44,19 @@ def test_repeated_keys_are_not_collected_for_a_broadcast(spark, how):
     assert joined.count() == 1000
 
 
+def test_listings_keep_all_shuffle_partitions(spark):
+    entries, found = listing(spark), sessions(spark)
+    files = inventory.readable_files(entries, found)
+    ledger = found.select(F.col("session_path").alias("session_id"), "session_path", F.lit("uploaded").alias("status"),
+                          F.current_timestamp().alias("uploaded_at"))
+    summary = inventory.session_inventory_summary(entries, found)
+    backlog = publish.archive_backlog(ledger, entries)
+    for df in (files, summary, backlog):
+        assert "REPARTITION_BY_NUM" in plan_of(df)
+    assert files.count() == 300
+    assert {tuple(r)[2:] for r in summary.collect()} == {(30, 0, 1, 0, 210)}
+    assert {r.n_entries for r in backlog.collect()} == {31}
+
 
 def test_manifests_are_written_from_exact_values(spark, tmp_path):
     kind = ("session_id string, machine_id string, lab_id string, session_path string, "
