@@ -16,7 +16,9 @@ sets, or proves that both ends are already connected.
 4. Nodes that share a shingle but are still unconnected meet in tiles, sorted by
    size, where only sizes within the limit are compared. Each set has a bitmap of
    1,024 parity bits; the number of differing bits bounds the overlap of two sets
-   from above. Only pairs that pass are compared exactly, as sorted arrays.
+   from above. Only pairs that pass are compared exactly, as sorted arrays. Close
+   copies meet at hundreds of shingles; each node's smallest ones, which all of its
+   rows carry, tell that a pair has met before, so that it is reported only once.
 
 Shingles are 64-bit hashes, so two different ones agree by chance about once in
 10**19 pairs.
@@ -54,6 +56,8 @@ SEEN_NODES = 500_000
 COUNTED_SHINGLES = 2_000_000
 TILE_ROWS = 1024
 SHORT_RUN = 64
+FIRST_SHINGLES = 6
+REPORTED_PAIRS = 1 << 16
 LEADER_ROUNDS = 8
 WORTHWHILE = 50
 
@@ -176,6 +180,10 @@ def _bitmap_rows(column: pa.Array) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), np.uint64).reshape(-1, BITMAP_BITS // 64)
 
 
+def _first_rows(column: pa.Array) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), np.int64).reshape(-1, FIRST_SHINGLES)
+
+
 def _filter_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         if batch.num_rows:
@@ -184,23 +192,63 @@ def _filter_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             yield batch.select(["a", "b", "label_a", "label_b"]).filter(pa.array(keep))
 
 
-def _pairs(a_size, a_node, b_size, b_node, shared) -> pa.RecordBatch:
-    return pa.RecordBatch.from_pydict({
-        "a": pa.array(np.minimum(a_node, b_node)), "b": pa.array(np.maximum(a_node, b_node)),
-        "support": pa.array(least_support(np.minimum(a_size, b_size))), "shared": pa.array(shared)})
+def _early_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row for each early shingle (``key``) of each node, from the sorted shingles and their weights.
+
+    ``rest`` is the weight of this and all later shingles, ``first`` holds the node's
+    smallest ones. Shingles with too small a ``rest`` can't be the first that linked nodes share.
+    """
+    for batch in batches:
+        shingles, size = batch.column("shingles"), batch.column("size").to_numpy()
+        counts = shingles.value_lengths().to_numpy()
+        ends = np.cumsum(counts)
+        keys, weights = shingles.flatten().to_numpy(), batch.column("weights").flatten().to_numpy()
+        row, total = np.repeat(np.arange(len(counts)), counts), np.cumsum(weights)
+        rest = total[ends - 1][row] - total + weights
+        # Nodes with few shingles repeat their last one.
+        first = keys[np.minimum((ends - counts)[:, None] + np.arange(FIRST_SHINGLES), ends[:, None] - 1)]
+        first = pa.array([x.tobytes() for x in first], pa.binary())
+        kept = np.flatnonzero(rest >= least_support(-(-PERCENT * size // 100))[row])
+        for at in range(0, len(kept), REPORTED_PAIRS):
+            some = kept[at:at + REPORTED_PAIRS]
+            of = pa.array(row[some])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(keys[some]), *[batch.column(c).take(of) for c in ("node", "label", "size")],
+                 pa.array(rest[some]), first.take(of), batch.column("bits").take(of)],
+                names=["key", "node", "label", "size", "rest", "first", "bits"])
+
+
+def _first_meetings(key, a: tuple, b: tuple, i: np.ndarray, j: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Pairs of the rows ``i`` of ``a`` and ``j`` of ``b`` that are not seen to share a shingle before ``key``.
+
+    ``a`` and ``b`` hold size, node, rest and first shingles; ``key`` has one value or one for each row of ``a``.
+    Linked nodes also share enough of the shingles from ``key`` on.
+    """
+    key = np.broadcast_to(key, len(a[0]))
+    for at in range(0, len(i), REPORTED_PAIRS):
+        one, two = i[at:at + REPORTED_PAIRS], j[at:at + REPORTED_PAIRS]
+        new = np.minimum(a[2][one], b[2][two]) >= least_support(np.minimum(a[0][one], b[0][two]))
+        one, two = one[new], two[new]
+        first, others, here = a[3][one], b[3][two], key[one]
+        met = np.zeros(len(one), bool)
+        for n in range(FIRST_SHINGLES):
+            met |= (first[:, n] < here) & (first[:, n, None] == others).any(axis=1)
+        x, y = a[1][one[~met]], b[1][two[~met]]
+        if len(x):
+            yield pa.RecordBatch.from_pydict({"a": pa.array(np.minimum(x, y)), "b": pa.array(np.maximum(x, y))})
 
 
 def _short_runs(batch: pa.RecordBatch, keys: np.ndarray) -> Iterator[pa.RecordBatch]:
     """The same pairs for many keys with few rows each, one distance between rows at a time."""
-    size, node, label, weight = (batch.column(c).to_numpy() for c in ("size", "node", "label", "weight"))
-    bits = _bitmap_rows(batch.column("bits"))
+    size, node, rest, label = (batch.column(c).to_numpy() for c in ("size", "node", "rest", "label"))
+    bits, rows = _bitmap_rows(batch.column("bits")), (size, node, rest, _first_rows(batch.column("first")))
     for distance in range(1, SHORT_RUN):
         i = np.flatnonzero(keys[:-distance] == keys[distance:])
         if not len(i):
             break
         i = i[label[i] != label[i + distance]]
         i = i[_similar_enough(size[i], size[i + distance], bits[i], bits[i + distance])]
-        yield _pairs(size[i], node[i], size[i + distance], node[i + distance], weight[i])
+        yield from _first_meetings(keys, rows, rows, i, i + distance)
 
 
 def _tile_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -227,8 +275,8 @@ def _tile_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for at in range(start, end, TILE_ROWS):
                 tile = batch.slice(at, min(TILE_ROWS, end - at))
                 rows = (tile.column("size").to_numpy(), tile.column("node").to_numpy(),
-                        tile.column("label").to_numpy(), _bitmap_rows(tile.column("bits")),
-                        tile.column("weight").to_numpy())
+                        tile.column("rest").to_numpy(), _first_rows(tile.column("first")),
+                        tile.column("label").to_numpy(), _bitmap_rows(tile.column("bits")))
                 if held is not None:
                     near = 100 * held[0] >= PERCENT * rows[0][0]
                     rows_before = tuple(x[near] for x in held)
@@ -236,14 +284,13 @@ def _tile_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     rows_before = tuple(x[:0] for x in rows)
                 held = tuple(np.concatenate(x) for x in zip(rows_before, rows))
                 for block in range(0, len(held[0]), TILE_ROWS):
-                    size, node, label, bits, weight = (x[block:block + TILE_ROWS] for x in held)
+                    before = tuple(x[block:block + TILE_ROWS] for x in held)
+                    size, label, bits = before[0], before[4], before[5]
                     # The tile itself is part of ``held``: of each pair inside it, one order is enough.
                     order = (np.arange(len(size)) + block)[:, None] < np.arange(len(rows[0])) + len(rows_before[0])
-                    fits = order & (label[:, None] != rows[2]) & _similar_enough(
-                        size[:, None], rows[0], bits[:, None], rows[3])
-                    i, j = np.nonzero(fits)
-                    if len(i):
-                        yield _pairs(size[i], node[i], rows[0][j], rows[1][j], weight[i])
+                    fits = order & (label[:, None] != rows[4]) & _similar_enough(
+                        size[:, None], rows[0], bits[:, None], rows[5])
+                    yield from _first_meetings(key, before, rows, *np.nonzero(fits))
 
 
 def _sets_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -363,11 +410,13 @@ def _labelled_documents(documents: DataFrame, key: str, text: str) -> DataFrame:
         if n_found * WORTHWHILE <= n_nodes:
             # The tiles find the few links that are left with less work than another round.
             break
-    apart = labelled.join(described.select("node", "bits"), "node").select(
-        F.col("shingle").alias("key"), "node", "label", "size", "weight", "bits")
+    early_of = labelled.groupBy("node", "label", "size").agg(
+        F.sort_array(F.collect_list(F.struct("shingle", "weight"))).alias("early"))
+    apart = map_batches(early_of.join(described.select("node", "bits"), "node").select(
+        "node", "label", "size", "bits", F.col("early.shingle").alias("shingles"), F.col("early.weight").alias("weights")),
+        _early_rows, "key long, node long, label long, size long, rest long, first binary, bits binary")
     tiles = apart.repartition("key").sortWithinPartitions("key", "size", "node")
-    rounds.append(linked(map_batches(tiles, _tile_pairs, "a long, b long, support long, shared long").groupBy(
-        "a", "b", "support").agg(F.sum("shared").alias("shared")).where("shared >= support").select("a", "b")))
+    rounds.append(linked(map_batches(tiles, _tile_pairs, "a long, b long").distinct()))
     discard(sets, described, sharing, labelled, holders)
 
     groups = connected_components(reduce(DataFrame.unionByName, [r.select("a", "b") for r in rounds]))

@@ -82,3 +82,28 @@ def test_sets_are_read_once_when_all_texts_share_an_id(spark, monkeypatch):
     monkeypatch.setattr(jaccard, "map_batches", keep)
     assert near_duplicate_groups(table).count() == 2 * len(texts)
     assert read and read[0] <= 2 * len(texts)
+
+
+def test_close_copies_are_paired_at_one_of_their_shared_shingles(spark, monkeypatch):
+    from folderflow.llm import jaccard
+    # Made-up copies that all share most of their 300 words and stay apart until they are compared in tiles.
+    words, texts = made_up_words(60, 300), []
+    for copy in range(70):
+        own = list(words)
+        for place in range(3):
+            own[(copy * 4 + place * 97) % 300] = f"own{copy}x{place}"
+        texts.append(" ".join(own))
+    monkeypatch.setattr(jaccard, "LEADER_ROUNDS", 0)
+    pairs = []
+
+    def keep(rows, function, schema, run=jaccard.map_batches):
+        found = run(rows, function, schema)
+        if function is jaccard._tile_pairs:
+            pairs.extend((r["a"], r["b"]) for r in found.collect())
+        return found
+
+    monkeypatch.setattr(jaccard, "map_batches", keep)
+    groups = {r["component_id"] for r in near_duplicate_groups(documents(spark, texts)).collect()}
+    assert groups == {0}
+    assert len(set(pairs)) == 70 * 69 // 2
+    assert len(pairs) <= 1.1 * len(set(pairs))
