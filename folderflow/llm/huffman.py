@@ -26,7 +26,7 @@ import hashlib
 import os
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -122,6 +122,20 @@ class HuffmanCode:
         return ids.T.reshape(-1)[:count]
 
 
+class KnownWords(dict):
+    """Ids of words with a space before them, learned when first asked for."""
+
+    def __init__(self, learn: Callable[[str], bytes]):
+        super().__init__()
+        self.learn = learn
+
+    def __missing__(self, word: str) -> bytes:
+        if not word or word[0].isspace():
+            raise KeyError(word)
+        ids = self[word] = self.learn(word)
+        return ids
+
+
 class TextEncoder:
     """Ids of whole texts by the ``tokenizers`` library, remembering the words it has seen.
 
@@ -145,22 +159,25 @@ class TextEncoder:
         size = self.tokenizer.get_vocab_size()
         self.kind = np.dtype("<u2" if size <= 1 << 16 else "<u4")
         self.stored = [i.tobytes() for i in np.arange(size, dtype=self.kind)]
-        self.words: dict[str, bytes] = {}
-        self.pieces: dict[str, bytes] = {"": b""}
-
-    def _learn(self, word: str) -> None:
-        """Remember the ids of a word with a space before it."""
-        # Every other part lies between pieces and is empty if the pieces cover the word.
-        parts = self.PIECES.split(" " + word)
-        if any(parts[::2]):
-            self.words[word] = self._plain(" " + word)
-            return
+        self.words = KnownWords(self._learn)
+        self.pieces: dict[str, bytes] = {}
+
+    def _learn(self, word: str) -> bytes:
+        """The ids of a word with a space before it."""
         pieces = self.pieces
+        if word.isascii() and word.isalpha():
+            parts = (" " + word,)
+        else:
+            # Every other part lies between pieces and is empty if the pieces cover the word.
+            parts = self.PIECES.split(" " + word)
+            if any(parts[::2]):
+                return self._plain(" " + word)
+            parts = parts[1::2]
         for piece in parts:
             if piece not in pieces:
                 spelled = piece.encode().decode("latin-1").translate(self.letters)
                 pieces[piece] = b"".join([self.stored[t.id] for t in self.model.tokenize(spelled)])
-        self.words[word] = b"".join([pieces[p] for p in parts])
+        return pieces[parts[0]] if len(parts) == 1 else b"".join([pieces[p] for p in parts])
 
     def encode(self, text: str) -> bytes:
         """Ids as little-endian unsigned integers of type ``kind``."""
@@ -168,13 +185,11 @@ class TextEncoder:
         memory = self.words
         if len(memory) > MEMORY_WORDS:
             memory.clear()
-            self.pieces = {"": b""}
-        new = set(words).difference(memory)
-        odd = {w for w in new if not w or w[0].isspace()}
-        for word in new - odd:
-            self._learn(word)
-        if not odd:
-            return self._plain(first) + b"".join([memory[w] for w in words])
+            self.pieces = {}
+        try:
+            return self._plain(first) + b"".join(map(memory.__getitem__, words))
+        except KeyError:
+            odd = {w for w in words if not w or w[0].isspace()}
         # A space beside other white space is no border: such words stay with the one before.
         ids, held, known = [], first, False
         for word in words:

@@ -217,3 +217,13 @@ def test_mix_reaches_its_targets(spark):
     mixed = mixing.mix_sources(table, {"a": 1, "b": 1}).groupBy("sources").agg(F.sum("taken").alias("n")).collect()
     taken = {tuple(r["sources"]): r["n"] for r in mixed}
     assert abs(taken["a",] - 10_000) <= 20 and abs(taken["b",] - 10_000) <= 20
+
+
+def test_plain_words_are_encoded_without_a_search_for_pieces(monkeypatch):
+    definition = bpe.read_definition(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    encoder = huffman.TextEncoder(definition)
+    monkeypatch.setattr(huffman.TextEncoder, "PIECES", None)
+    # Made-up words; the second text has only known ones.
+    for text in (" ".join(made_up_words(70, 50)), " ".join(made_up_words(70, 50)[::-1]), "a  b \n c"):
+        ids = encoder.tokenizer.encode(text, add_special_tokens=False).ids
+        assert encoder.encode(text) == np.array(ids, encoder.kind).tobytes()
