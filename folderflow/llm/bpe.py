@@ -4,7 +4,8 @@ The vocabulary file lower-cases text, drops white space and marks the end of
 each word. Words are short, so each is merged in a contiguous array: part
 boundaries and, beside them, the rank of every adjacent pair. The smallest rank
 is found by scanning, its boundary is deleted and the two neighbouring ranks are
-looked up again. That needs no heap and no linked list.
+looked up again. That needs no heap and no linked list, and new words of one
+length are merged side by side, as the rows of one array.
 
 Corpora repeat words, so each task remembers the ids of words it has seen. The
 memory is bounded in bytes, starts over when full and is given up when the task ends.
@@ -20,7 +21,8 @@ import hashlib
 import json
 import os
 import unicodedata
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +37,9 @@ MEMORY_BYTES = 96 << 20
 # What an entry of the memory takes besides the bytes of word and ids.
 ENTRY_BYTES = 250
 NO_RANK = 1 << 60
+# Pieces are merged side by side if so many have the same length, up to so many bytes.
+FEWEST_ROWS = 4
+WIDEST_ROW = 64
 
 
 def byte_letters() -> list[str]:
@@ -61,17 +66,21 @@ class WordTokenizer:
         split = next(p["pattern"]["Regex"] for p in content["pre_tokenizer"]["pretokenizers"]
                      if p["type"] == "Split")
         self.pieces = regex.compile(split)
+        # The same merges for whole arrays: sorted pairs, each with its rank and new id in one number.
+        pairs_in_order = sorted((a << 32 | b, rank << 32 | new) for (a, b), (rank, new) in self.merges.items())
+        self.pair_keys, self.pair_ranks = np.array([*pairs_in_order, (NO_RANK, NO_RANK)], np.int64).T.copy()
         self.special = {t["content"]: t["id"] for t in content["added_tokens"]}
         self.special_text = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")")
         names = {i: t for t, i in vocabulary.items()} | {i: t for t, i in self.special.items()}
         self.tokens = [names.get(i, "").encode() for i in range(max(names) + 1)]
         self.letters = byte_letters()
+        self.inner, self.last = (np.array([vocabulary[c + end] for c in self.letters], np.int64)
+                                 for end in ("", self.ending))
         self.forget()
 
     def forget(self) -> None:
         """Start over with an empty memory of words."""
         self.words: dict[bytes, bytes] = {}
-        self.merged: dict[str, list[int]] = {}
         self.held = 0
 
     def merge(self, piece: str) -> list[int]:
@@ -94,41 +103,85 @@ class WordTokenizer:
                 ranks[at] = merges.get((parts[at], parts[at + 1]), none)
         return parts
 
-    def _encode_word(self, word: str) -> list[int]:
-        ids: list[int] = []
+    def _ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Rank and new id of each pair of neighbours, ``NO_RANK`` where they never merge."""
+        pairs = left << 32 | right
+        at = np.searchsorted(self.pair_keys, pairs)
+        return np.where(self.pair_keys[at] == pairs, self.pair_ranks[at], NO_RANK)
+
+    def _merge_rows(self, pieces: list[bytes]) -> Iterator[tuple[int, bytes]]:
+        """Position and ids of each of ``pieces``, all of one length, merged as :meth:`merge` does."""
+        letters = np.frombuffer(b"".join(pieces), np.uint8).reshape(len(pieces), -1)
+        parts = self.inner[letters]
+        parts[:, -1] = self.last[letters[:, -1]]
+        ranks = self._ranks(parts[:, :-1], parts[:, 1:])
+        rows = np.arange(len(pieces))
+        while len(rows):
+            width = parts.shape[1]
+            at = ranks.argmin(axis=1) if width > 1 else np.zeros(len(rows), np.int64)
+            best = ranks[np.arange(len(rows)), at] if width > 1 else np.full(len(rows), NO_RANK)
+            ended = best == NO_RANK
+            if ended.any():
+                ids = parts[ended].astype("<u4").tobytes()
+                for i, row in enumerate(rows[ended].tolist()):
+                    yield row, ids[4 * width * i:4 * width * (i + 1)]
+                parts, ranks, rows, at, best = (x[~ended] for x in (parts, ranks, rows, at, best))
+                if not len(rows):
+                    break
+            every, columns = np.arange(len(rows)), np.arange(width)
+            parts[every, at] = best & 0xFFFFFFFF
+            parts = parts[columns != at[:, None] + 1].reshape(len(rows), width - 1)
+            ranks = ranks[columns[:-1] != at[:, None]].reshape(len(rows), width - 2)
+            for touched, left in ((at > 0, at - 1), (at < width - 2, at)):
+                row, left = every[touched], left[touched]
+                ranks[row, left] = self._ranks(parts[row, left], parts[row, left + 1])
+
+    def _merge_all(self, pieces: Iterable[str]) -> dict[str, bytes]:
+        """Ids of each piece."""
+        merged, by_length = {}, defaultdict(list)
+        for piece in pieces:
+            by_length[len(piece) if piece.isascii() else len(piece.encode())].append(piece)
+        for length, alike in by_length.items():
+            if len(alike) < FEWEST_ROWS or length > WIDEST_ROW:
+                merged.update((p, np.array(self.merge(p), "<u4").tobytes()) for p in alike)
+            else:
+                merged.update((alike[i], ids) for i, ids in self._merge_rows([p.encode() for p in alike]))
+        return merged
+
+    def _pieces(self, word: str) -> list[str | bytes]:
+        """The pieces of a word that are merged on their own; special tokens as their ids."""
+        found: list[str | bytes] = []
         for part in self.special_text.split(word):
             if part in self.special:
-                ids.append(self.special[part])
+                found.append(np.array([self.special[part]], "<u4").tobytes())
                 continue
             # Lower-cased one character at a time: no rule may look at its neighbours.
-            plain = part.lower() if part.isascii() else "".join(
-                map(str.lower, unicodedata.normalize("NFC", part)))
-            for piece in self.pieces.findall(plain):
-                known = self.merged.get(piece)
-                if known is None:
-                    known = self.merged[piece] = self.merge(piece)
-                    self.held += len(piece) + 8 * len(known) + ENTRY_BYTES
-                ids += known
-        return ids
+            found += self.pieces.findall(part.lower() if part.isascii() else "".join(
+                map(str.lower, unicodedata.normalize("NFC", part))))
+        return found
 
-    def encode_bytes(self, text: bytes) -> bytes:
-        """Ids of a UTF-8 text as little-endian unsigned 32-bit integers.
+    def encode_all(self, texts: list[bytes]) -> list[bytes]:
+        """Ids of UTF-8 texts as little-endian unsigned 32-bit integers.
 
-        No id ever spans ASCII white space, so the text is cut there first.
+        No id ever spans ASCII white space, so texts are cut there first.
         """
-        words = text.split()
-        memory = self.words
-        try:
-            return b"".join([memory[w] for w in words])
-        except KeyError:
-            for word in words:
-                if word not in memory:
-                    memory[word] = np.array(self._encode_word(word.decode()), "<u4").tobytes()
-                    self.held += len(word) + len(memory[word]) + ENTRY_BYTES
-            encoded = b"".join([memory[w] for w in words])
-            if self.held > MEMORY_BYTES:
-                self.forget()
-            return encoded
+        memory, new = self.words, set()
+        for text in texts:
+            new.update(text.split())
+        pieces = {word: self._pieces(word.decode()) for word in new if word not in memory}
+        merged = self._merge_all({p for found in pieces.values() for p in found if isinstance(p, str)})
+        for word, found in pieces.items():
+            ids = memory[word] = merged[found[0]] if len(found) == 1 and found[0] in merged else b"".join(
+                [merged.get(p, p) for p in found])
+            self.held += len(word) + len(ids) + ENTRY_BYTES
+        encoded = [b"".join([memory[word] for word in text.split()]) for text in texts]
+        if self.held > MEMORY_BYTES:
+            self.forget()
+        return encoded
+
+    def encode_bytes(self, text: bytes) -> bytes:
+        """Ids of one UTF-8 text, as :meth:`encode_all` gives them."""
+        return self.encode_all([text])[0]
 
     def encode(self, text: str) -> list[int]:
         return np.frombuffer(self.encode_bytes(text.encode()), "<u4").tolist()
@@ -169,8 +222,8 @@ def encode_texts(texts: DataFrame, *, text: str = "text", output: str = "ids",
         tokenizer = loaded_tokenizer(definition.value)
         for batch in batches:
             for part in (batch.slice(i, 256) for i in range(0, batch.num_rows, 256)):
-                ids = [tokenizer.encode_bytes(t or b"") for t in
-                       part.column(batch.num_columns - 1).cast(pa.binary()).to_pylist()]
+                ids = tokenizer.encode_all(
+                    [t or b"" for t in part.column(batch.num_columns - 1).cast(pa.binary()).to_pylist()])
                 yield pa.RecordBatch.from_arrays(
                     [*part.columns[:-1], pa.array(ids, pa.binary())], names=[*kept, output])
         tokenizer.forget()

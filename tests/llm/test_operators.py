@@ -10,6 +10,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -56,6 +57,15 @@ def test_words_round_trip_through_the_word_vocabulary(spark):
         assert row["decoded"] == tokenizer.decode(ids, skip_special_tokens=False)
 
 
+def test_new_words_of_one_length_are_merged_side_by_side(monkeypatch):
+    tokenizer = bpe.WordTokenizer(bpe.read_definition())
+    # Made-up words, each written four times with another last letter.
+    words = [w + end for w in made_up_words(11, 400) for end in "abcd"]
+    expected = [tokenizer.merge(w) for w in words]
+    monkeypatch.setattr(tokenizer, "merge", None)
+    assert [tokenizer.encode(" ".join(words))] == [[i for ids in expected for i in ids]]
+
+
 def test_neighbours_find_almost_all_of_a_full_comparison(spark):
     vectors = np.random.default_rng(3).normal(size=(600, 16))
     vectors[7] = vectors[5]
@@ -90,7 +100,6 @@ def test_search_radius_fits_vectors_at_the_end_of_the_sample():
 
 def test_toxicity_finds_unseen_misspellings():
     # "grumblewort" is a made-up insult of this test; held-out texts spell it differently.
-    import pyarrow as pa
     clean = [" ".join(made_up_words(i, 30)) for i in range(200)]
     toxic = [t + " grumblewort " + t[:20] for t in clean[:100]]
     model = toxicity.train(pa.array(clean[100:] + toxic), np.repeat([0.0, 1.0], 100))
