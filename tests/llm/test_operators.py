@@ -19,6 +19,7 @@ sys.path.insert(0, os.path.dirname(os.path.abspath(__file__)))
 from corpus_helpers import ODD_TEXTS, documents, made_up_words
 
 from folderflow.llm import bpe, huffman, language, mixing, neighbours, queries, repeats, secret_scan, simhash, toxicity
+from folderflow.llm.storage import map_batches
 from folderflow.session import fresh_dir
 
 SPACES = ["  a  b \n c", "it's 'll. x'... ", "\n\n  x \t y", "a  b", "<|endoftext|>. hi<|endoftext|> you"]
@@ -66,6 +67,14 @@ def test_new_words_of_one_length_are_merged_side_by_side(monkeypatch):
     assert [tokenizer.encode(" ".join(words))] == [[i for ids in expected for i in ids]]
 
 
+def test_batches_of_long_texts_are_bounded_in_bytes(spark):
+    texts = spark.range(0, 4000, 1, 1).select(F.repeat(F.lit("word "), 2000).alias("text"))
+    sizes = map_batches(texts, lambda batches: (
+        pa.RecordBatch.from_pydict({"size": [b.nbytes]}) for b in batches), "size long").collect()
+    assert sum(r["size"] for r in sizes) >= 40_000_000
+    assert max(r["size"] for r in sizes) < 10_000_000
+
+
 def test_neighbours_find_almost_all_of_a_full_comparison(spark):
     vectors = np.random.default_rng(3).normal(size=(600, 16))
     vectors[7] = vectors[5]
