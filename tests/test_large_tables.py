@@ -6,7 +6,8 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from folderflow.operators import inventory, publish, store
+from folderflow import schemas
+from folderflow.operators import discovery, inventory, publish, store
 from folderflow.operators.spread import join_spread
 from folderflow.sinks.manifest_files import FIELDS, write_manifest_files
 
@@ -86,3 +87,25 @@ def test_checksums_of_many_sessions_join_like_others(spark, monkeypatch, many):
     joined = store.join_holders(content, content.groupBy("sha256").agg(F.count("*").alias("holders")))
     assert sorted((r.session_id, r.sha256, r.holders) for r in joined.collect()) == [
         ("a", "x", 2), ("a", "y", 1), ("b", "x", 2)]
+
+
+def broadcast_joins(df) -> list[str]:
+    """Joins of ``df`` that broadcast a side, with their keys."""
+    return [line for line in plan_of(df).splitlines() if "BroadcastHashJoin" in line]
+
+
+def test_session_ids_are_found_without_collecting_folders(spark):
+    folders = sessions(spark).withColumn("folder", F.substring_index("session_path", "/", -1)).withColumn(
+        "metadata_files", F.array(F.lit("info.json")))
+    blobs = spark.createDataFrame([("/r/s3", "info.json", bytearray(b'{"session_id": "three"}'))],
+                                  schemas.TABLES["file_blobs"])
+    ids = discovery.resolve_session_ids(folders, blobs, folders.limit(1))
+    assert not [join for join in broadcast_joins(ids) if "session_path" in join]
+    assert {r.session_id for r in ids.collect()} == {"three", *(f"s{i}" for i in range(10) if i != 3)}
+
+
+def test_missing_markers_are_found_without_collecting_folders(spark):
+    folders = sessions(spark).withColumn("required_markers", F.array(F.lit("f1.csv"), F.lit("done")))
+    marks = inventory.check_markers(listing(spark), folders, folders.limit(1))
+    assert not [join for join in broadcast_joins(marks) if "coalesce(session_path" in join]
+    assert {(tuple(r.missing), r.markers_ok) for r in marks.collect()} == {(("done",), False)}
