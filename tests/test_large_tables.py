@@ -1,5 +1,6 @@
 """Plans and sinks that keep their memory bounded when listings and manifests grow."""
 
+import datetime as dt
 import json
 
 import pyarrow as pa
@@ -8,7 +9,9 @@ from pyspark.sql import functions as F
 
 from folderflow import schemas
 from folderflow.operators import discovery, inventory, publish, store
+from folderflow.operators.ledger import route_candidates
 from folderflow.operators.spread import join_spread
+from folderflow.plans import cycle
 from folderflow.sinks.manifest_files import FIELDS, write_manifest_files
 
 
@@ -109,3 +112,17 @@ def test_missing_markers_are_found_without_collecting_folders(spark):
     marks = inventory.check_markers(listing(spark), folders, folders.limit(1))
     assert not [join for join in broadcast_joins(marks) if "coalesce(session_path" in join]
     assert {(tuple(r.missing), r.markers_ok) for r in marks.collect()} == {(("done",), False)}
+
+
+def test_a_cycle_judges_folders_without_collecting_them(spark):
+    now = dt.datetime(2024, 3, 1, tzinfo=dt.timezone.utc)
+    observed = inventory.snapshot_sessions(inventory.readable_files(listing(spark), sessions(spark)), sessions(spark), now)
+    observed = observed.withColumn("markers_ok", F.lit(True)).localCheckpoint()
+    history = observed.drop("profile").withColumn("snapshot_at", F.col("snapshot_at") - F.expr("INTERVAL 1 HOUR"))
+    judged = cycle.judge_folders(history, observed, now, 300)
+    assert not [join for join in broadcast_joins(judged) if "watched" in join or "bucket" not in join]
+    assert {r.reason for r in judged.collect()} == {"markers_present"}
+    ids = sessions(spark).withColumn("session_id", F.col("session_path"))
+    routed = route_candidates(ids, ids.withColumn("status", F.lit("uploaded")))
+    assert not broadcast_joins(routed)
+    assert {r.route for r in routed.collect()} == {"archive"}
