@@ -12,6 +12,7 @@ from folderflow.operators import discovery, inventory, publish, store
 from folderflow.operators.ledger import route_candidates
 from folderflow.operators.spread import join_spread
 from folderflow.plans import cycle
+from folderflow.session import materialize
 from folderflow.sinks.manifest_files import FIELDS, write_manifest_files
 
 
@@ -97,6 +98,25 @@ def broadcast_joins(df) -> list[str]:
     return [line for line in plan_of(df).splitlines() if "BroadcastHashJoin" in line]
 
 
+def one_session(spark, folder, **more):
+    """Tables of one root with one session folder of two files, one of them with stored bytes."""
+    root, path, at = "/r", "/r/s1", dt.datetime(2024, 3, 1, tzinfo=dt.timezone.utc)
+    rows = {
+        "watch_roots": [{"root": root, "profile": "p"}],
+        "ingest_profiles": [{"profile": "p", "required_markers": ["a.csv"], "ignore_patterns": [],
+                             "metadata_files": ["info.json"]}],
+        "fs_entries": [{"root": root, "folder": "s1", "session_path": path, "relative_path": name, "name": name or "s1",
+                        "is_dir": name == "", "size": 3, "mtime": at} for name in ("", "a.csv", "info.json")],
+        "file_blobs": [{"session_path": path, "relative_path": "info.json",
+                        "content": bytearray(b'{"session_id": "one"}')}],
+    } | more
+    for name, table in rows.items():
+        kind = schemas.TABLES[name]
+        values = [tuple(row.get(c) for c in kind.fieldNames()) for row in table]
+        spark.createDataFrame(values, kind).write.parquet(f"{folder}/{name}.parquet")
+    return str(folder)
+
+
 def test_session_ids_are_found_without_collecting_folders(spark):
     folders = sessions(spark).withColumn("folder", F.substring_index("session_path", "/", -1)).withColumn(
         "metadata_files", F.array(F.lit("info.json")))
@@ -126,3 +146,15 @@ def test_a_cycle_judges_folders_without_collecting_them(spark):
     routed = route_candidates(ids, ids.withColumn("status", F.lit("uploaded")))
     assert not broadcast_joins(routed)
     assert {r.route for r in routed.collect()} == {"archive"}
+
+
+def test_failed_sessions_meet_the_plan_without_collecting_it(spark, tmp_path, monkeypatch):
+    plan = materialize(spark.createDataFrame(
+        [("one", "/r/s1", "publish", "h", 2, 6)], "session_id string, session_path string, action string, "
+                                                  "manifest_hash string, file_count long, total_bytes long"))
+    monkeypatch.setattr(cycle, "ingest_cycle", lambda *args: plan)
+    failed = [{"session_id": sid, "session_path": f"/r/{sid}", "status": "failed", "retry_count": 1}
+              for sid in ("one", "gone")]
+    outcomes = cycle.retry_failed(spark, one_session(spark, tmp_path / "tables", session_ledger=failed))
+    assert not broadcast_joins(outcomes)
+    assert {(r.session_id, r.outcome) for r in outcomes.collect()} == {("one", "republish"), ("gone", "folder_missing")}
