@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from folderflow import schemas
-from folderflow.operators import discovery, inventory, publish, store
+from folderflow.operators import discovery, inventory, manifests, publish, store
 from folderflow.operators.ledger import route_candidates
 from folderflow.operators.spread import join_spread
 from folderflow.plans import cycle
@@ -158,3 +158,12 @@ def test_failed_sessions_meet_the_plan_without_collecting_it(spark, tmp_path, mo
     outcomes = cycle.retry_failed(spark, one_session(spark, tmp_path / "tables", session_ledger=failed))
     assert not broadcast_joins(outcomes)
     assert {(r.session_id, r.outcome) for r in outcomes.collect()} == {("one", "republish"), ("gone", "folder_missing")}
+
+
+def test_checksums_meet_listed_files_without_being_collected(spark):
+    files = listing(spark).filter("relative_path != ''").select("session_path", "relative_path", "size").distinct()
+    sums = files.limit(5).withColumn("sha256", F.lit("d"))
+    named = files.select(F.concat_ws("/", "session_path", "relative_path").alias("path"), F.lit("n").alias("sha256"))
+    found = manifests.listed_checksums(sums, files, named)
+    assert not broadcast_joins(found)
+    assert sorted(r.sha256 for r in found.collect()) == ["d"] * 5 + ["n"] * 295
