@@ -160,6 +160,16 @@ def test_failed_sessions_meet_the_plan_without_collecting_it(spark, tmp_path, mo
     assert {(r.session_id, r.outcome) for r in outcomes.collect()} == {("one", "republish"), ("gone", "folder_missing")}
 
 
+def test_stored_bytes_are_copied_without_collecting_them(spark, tmp_path, monkeypatch):
+    plans = []
+    copy = cycle.copy_blobs
+    monkeypatch.setattr(cycle, "copy_blobs", lambda plan, dest: plans.append(plan) or copy(plan, dest))
+    copied = cycle.copy_files(spark, one_session(spark, tmp_path / "tables"), str(tmp_path / "store")).collect()
+    assert not [join for join in broadcast_joins(plans[0]) if "[session_path" in join and "relative_path" in join]
+    assert {(r.relative_path, r.ok) for r in copied} == {("info.json", True), ("a.csv", False)}
+    assert (tmp_path / "store" / "one" / "info.json").read_bytes() == b'{"session_id": "one"}'
+
+
 def test_checksums_meet_listed_files_without_being_collected(spark):
     files = listing(spark).filter("relative_path != ''").select("session_path", "relative_path", "size").distinct()
     sums = files.limit(5).withColumn("sha256", F.lit("d"))
