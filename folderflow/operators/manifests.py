commit_sessions: manifests are shuffled once, copy outcomes planned once

Symptom: commit_sessions shuffled 185 MB for 0.03 GB of tables, several times what it reads.
Evidence: Saved manifests with all their entries were shuffled by hash and again by session (51 MB each time), and the commit plan was computed from all copy outcomes three times (14 MB each).
Fix: Saved manifests are placed by session before repeated ones are dropped, so that the joins and groupings that follow find them in place. The plan, one short row per session, is written once and read by each step.
Effect: at 1 GB of input CPU 691 -> 702 s, shuffle 2.12 -> 1.19 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.32 GB, longest task 18 -> 24 s, peak JVM execution memory of a task 277 -> 278 MB; at 6 GB of input CPU 2854 -> 2685 s, shuffle 13.18 -> 7.36 GB, spill 0.00 -> 0.00 GB, read 2.00 -> 1.95 GB, longest task 24 -> 23 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 653 -> 649 s, shuffle 1.96 -> 1.09 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.33 GB, longest task 16 -> 21 s, peak JVM execution memory of a task 277 -> 278 MB.

@@ -44,15 +44,19 @@ def checksum_blobs(blobs: DataFrame) -> DataFrame:
             .distinct())
 
 
-def hash_stored_manifests(manifests: DataFrame) -> DataFrame:
+def hash_stored_manifests(manifests: DataFrame, by_session: bool = False) -> DataFrame:
     """Stored manifests with their version id, one row per distinct manifest.
 
-    The hash covers all eight fields, so equal hashes mean equal rows and
-    deduplication shuffles only the key, not the nested entries.
+    The hash covers all eight fields, so equal hashes mean equal rows. Columns
+    that are used later are shuffled with it, also the nested entries. Jobs that
+    go on to join or group them by session ask for ``by_session``: all versions
+    of a session are then placed together, and no later step moves them again.
     """
     cols = {k: F.col(k) for k in MANIFEST_COLUMNS}
     hashed = manifests.select(*MANIFEST_COLUMNS,
                               manifest_hash(canonical_struct(cols)).alias("manifest_hash"))
+    if by_session:
+        return hashed.repartition("session_id").dropDuplicates(["session_id", "manifest_hash"])
     return hashed.dropDuplicates(["manifest_hash"])
 
 

@@ -19,7 +19,7 @@ from folderflow.operators.manifests import hash_stored_manifests
 from folderflow.plans.context import DEFAULT_NOW, DEFAULT_PREFIX, Tables
 from folderflow.plans.manifests import DEFAULT_LAB_ID
 from folderflow.plans.sql_common import IDS_CTE, META_BLOBS_CTE, RULES_CTE
-from folderflow.session import fresh_dir
+from folderflow.session import fresh_dir, materialize
 from folderflow.sinks.objects import commit_objects
 from folderflow.sinks.tables import append_new
 
@@ -83,10 +83,11 @@ def commit_sessions(spark: SparkSession, tables_dir: str, dest: str | None = Non
     one, else a list of the copied files.
     """
     t = Tables(spark, tables_dir)
-    plan = ops.commit_plan(t.transfer_outcomes)
+    # Each step of the commit reads the plan, which has one short row per session.
+    plan = materialize(ops.commit_plan(t.transfer_outcomes))
     current = t.session_ledger.select("session_id", F.col("manifest_hash").alias("current"))
     row = F.struct("machine_id", "lab_id", "session_path", "files", "file_count", "total_bytes", "schema_version", "manifest_hash")
-    saved = (hash_stored_manifests(t.manifest_cache).join(current, "session_id", "left").groupBy("session_id")
+    saved = (hash_stored_manifests(t.manifest_cache, by_session=True).join(current, "session_id", "left").groupBy("session_id")
              .agg(F.min_by(row, F.struct(~F.col("manifest_hash").eqNullSafe(F.col("current")), "manifest_hash")).alias("m")))
     copied = ops.copied_files_manifest(t.transfer_outcomes, DEFAULT_LAB_ID)
     manifests = copied.join(saved, "session_id", "left").select(

@@ -11,7 +11,7 @@ from folderflow import schemas
 from folderflow.operators import discovery, inventory, manifests, publish, store
 from folderflow.operators.ledger import route_candidates
 from folderflow.operators.spread import join_spread
-from folderflow.plans import cycle
+from folderflow.plans import cycle, publish as publish_jobs
 from folderflow.session import materialize
 from folderflow.sinks.manifest_files import FIELDS, write_manifest_files
 
@@ -177,3 +177,39 @@ def test_checksums_meet_listed_files_without_being_collected(spark):
     found = manifests.listed_checksums(sums, files, named)
     assert not broadcast_joins(found)
     assert sorted(r.sha256 for r in found.collect()) == ["d"] * 5 + ["n"] * 295
+
+
+def saved_manifest(session_id, size, **more):
+    return {"session_id": session_id, "machine_id": "m", "lab_id": "l", "session_path": "/r/s", "file_count": 1,
+            "files": [("a.csv", size, "x", None)], "total_bytes": size, "schema_version": "1.0"} | more
+
+
+def test_saved_manifests_of_a_session_are_moved_once(spark):
+    kind = schemas.TABLES["manifest_cache"]
+    rows = [saved_manifest("s", 1), saved_manifest("s", 1), saved_manifest("s", 2), saved_manifest("t", 1),
+            saved_manifest(None, 1), saved_manifest(None, 1)]
+    saved = spark.createDataFrame([tuple(row[c] for c in kind.fieldNames()) for row in rows], kind)
+    placed = manifests.hash_stored_manifests(saved, by_session=True)
+    versions = placed.groupBy("session_id").agg(F.min_by("files", "manifest_hash").alias("files"))
+    assert plan_of(versions).count("Exchange") == 1
+    assert sorted(map(str, placed.collect())) == sorted(map(str, manifests.hash_stored_manifests(saved).collect()))
+    assert placed.count() == 4
+
+
+def test_commits_read_the_copy_outcomes_before_they_write(spark, tmp_path):
+    outcomes = [{"session_id": s, "relative_path": path, "size": 3, "ok": ok} for s, path, ok in [
+        ("saved", "a.csv", True), ("saved", "a.csv", True), ("unsaved", "b.csv", True), ("partly", "a.csv", True),
+        ("partly", "b.csv", False), ("failed", "a.csv", False)]]
+    versions = [saved_manifest("saved", size) for size in (1, 2, 3, 3)] + [saved_manifest(None, 9)]
+    hashes = {r.total_bytes: r.manifest_hash for r in manifests.hash_stored_manifests(spark.createDataFrame(
+        [tuple(v[c] for c in schemas.TABLES["manifest_cache"].fieldNames()) for v in versions],
+        schemas.TABLES["manifest_cache"])).collect()}
+    ledger = [{"session_id": "saved", "manifest_hash": hashes[2]}]
+    tables = one_session(spark, tmp_path / "tables", transfer_outcomes=outcomes, manifest_cache=versions, session_ledger=ledger)
+    written = publish_jobs.commit_sessions(spark, tables, str(tmp_path / "store"))
+    assert "transfer_outcomes" not in plan_of(written)
+    assert {tuple(r) for r in written.collect()} == {
+        ("saved", True, True), ("unsaved", True, True), ("partly", True, False), ("failed", False, False)}
+    docs = {p.parent.name: json.loads(p.read_text()) for p in (tmp_path / "store").rglob("manifest.json")}
+    assert {s: [(f["relative_path"], f["size"]) for f in doc["files"]] for s, doc in docs.items()} == {
+        "saved": [("a.csv", 2)], "unsaved": [("b.csv", 3)], "partly": [("a.csv", 3)]}
