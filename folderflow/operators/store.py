session_content_overlap: only shared checksums are followed

Symptom: session_content_overlap read 8.05 million rows and shuffled 510 MB for a file log of 690,898 rows.
Evidence: Every checksum was joined with its holders twice and its sessions were then compared, although a checksum with one holder can neither be covered nor cover anything; the log was also read again at the end to list its sessions.
Fix: Checksums with one holder are counted as exclusive bytes right away, and only those with several holders are joined and compared. Sessions without content stay in the first table, so the log is read once.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 560 -> 306 s, shuffle 5.32 -> 1.21 GB, spill 0.00 -> 0.00 GB, read 5.00 -> 1.29 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 252 -> 134 MB; at 6 GB of input CPU 2043 -> 745 s, shuffle 36.07 -> 7.58 GB, spill 0.00 -> 0.00 GB, read 29.12 -> 7.82 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 268 -> 302 MB; with hot keys, at 1 GB of input CPU 575 -> 367 s, shuffle 5.27 -> 1.21 GB, spill 0.00 -> 0.00 GB, read 5.00 -> 1.85 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 252 -> 134 MB.

@@ -179,26 +179,40 @@ def join_holders(content: DataFrame, digests: DataFrame) -> DataFrame:
 def session_content_overlap(uploaded: DataFrame) -> DataFrame:
     """Per session: bytes of its content, bytes no other session holds, and a session that covers it.
 
-    Content is the set of checksums of non-empty files. Sessions with equal sets
-    are first reduced to the one with the smallest id, so a folder copied many
-    times is compared once. A set can only be covered by sessions that hold its
-    rarest checksum; these are then compared checksum by checksum.
+    Content is the set of checksums of non-empty files. Most checksums have one
+    holder. They count as exclusive bytes and rule out that their session is
+    covered, so only checksums with several holders are looked at any further.
+    Sessions with equal sets are first reduced to the one with the smallest id, so
+    a folder copied many times is compared once. A set can only be covered by
+    sessions that hold its rarest checksum; these are then compared checksum by checksum.
     """
-    logged = uploaded.filter(F.col("upload_status") == STATUS_UPLOADED)
-    content = materialize(logged.filter("size > 0").groupBy("session_id", "sha256").agg(F.max("size").alias("size")))
+    # Empty files have no size here: they are no content, but their sessions are reported too.
+    logged = materialize(uploaded.filter(F.col("upload_status") == STATUS_UPLOADED).groupBy("session_id", "sha256").agg(
+        F.max(F.when((F.col("size") > 0) & F.col("sha256").isNotNull(), F.col("size"))).alias("size")))
+    content = logged.filter("size is not null")
     digests = content.groupBy("sha256").agg(F.max("size").alias("largest"), F.count("*").alias("holders"))
-    sets = materialize(join_holders(content, digests).groupBy("session_id").agg(
-        F.count("*").alias("n"), F.sum("largest").alias("total"),
-        F.sum(F.when(F.col("holders") == 1, F.col("largest")).otherwise(0)).alias("exclusive"),
+    shared = materialize(join_holders(content, digests.filter("holders > 1")))
+    filled = F.col("size").isNotNull()
+    own = logged.groupBy("session_id").agg(
+        F.count("size").alias("n"), F.sum("size").alias("bytes"),
         # Two independent hashes of the set name it, whatever the order of its checksums.
-        F.bit_xor(F.xxhash64("sha256")).alias("h1"), F.bit_xor(F.xxhash64(F.lit(1), "sha256")).alias("h2")))
+        F.bit_xor(F.when(filled, F.xxhash64("sha256"))).alias("h1"),
+        F.bit_xor(F.when(filled, F.xxhash64(F.lit(1), "sha256"))).alias("h2"))
+    others = shared.groupBy("session_id").agg(
+        F.count("*").alias("n_shared"), F.sum("size").alias("shared_bytes"), F.sum("largest").alias("shared_largest"))
+    exclusive = F.col("bytes") - F.coalesce("shared_bytes", F.lit(0))
     same = ["n", "h1", "h2"]
-    first = materialize(sets.groupBy(*same).agg(F.min("session_id").alias("first")))
-
-    held = materialize(content.join(
-        first.select(F.col("first").alias("session_id"), "n"), "session_id").select("session_id", "n", "sha256"))
-    counted = join_holders(held, held.groupBy("sha256").agg(F.count("*").alias("holders")))
-    rarest = counted.groupBy("session_id", "n").agg(F.min(F.struct("holders", "sha256"))["sha256"].alias("sha256"))
+    sets = materialize(own.join(others, "session_id", "left").select(
+        "session_id", *same, exclusive.alias("exclusive"),
+        (exclusive + F.coalesce("shared_largest", F.lit(0))).alias("total"),
+        F.col("n").eqNullSafe(F.col("n_shared")).alias("all_shared")))
+    first = materialize(sets.groupBy(*same).agg(F.min("session_id").alias("first"), F.max("all_shared").alias("all_shared")))
+
+    held = materialize(shared.join(first.select(F.col("first").alias("session_id"), "n", "all_shared"), "session_id").select(
+        "session_id", "n", "all_shared", "sha256"))
+    counted = join_holders(held.filter("all_shared"), held.groupBy("sha256").agg(F.count("*").alias("holders")))
+    rarest = counted.groupBy("session_id", "n").agg(F.min(F.struct("holders", "sha256")).alias("rarest")).filter(
+        "rarest.holders > 1").select("session_id", "n", "rarest.sha256")
     larger = held.select(F.col("session_id").alias("other"), F.col("n").alias("other_n"), "sha256")
     pairs = rarest.join(larger, "sha256").filter("other_n > n").select("session_id", "n", "other", "other_n")
     covering = (pairs.join(held.select("session_id", "sha256"), "session_id")
@@ -206,9 +220,10 @@ def session_content_overlap(uploaded: DataFrame) -> DataFrame:
                 .groupBy("session_id", "n", "other", "other_n").agg(F.count("*").alias("common"))
                 .filter("common = n").groupBy(F.col("session_id").alias("first"))
                 .agg(F.min(F.struct(-F.col("other_n"), "other"))["other"].alias("larger")))
-    judged = join_spread(sets, first.join(covering, "first", "left"), same, ["session_id"])
-    return (logged.select("session_id").distinct().join(judged, "session_id", "left")
-            .select("session_id", F.coalesce("total", F.lit(0)).cast("long").alias("total_bytes"),
-                    F.coalesce("exclusive", F.lit(0)).cast("long").alias("exclusive_bytes"),
-                    F.coalesce("larger", F.when(F.col("first") != F.col("session_id"), F.col("first")))
-                    .alias("covered_by")))
+    judged = join_spread(sets, first.drop("all_shared").join(covering, "first", "left"), same, ["session_id"], "left")
+    # Rows without a session id hold content that others can share, but have no figures of their own.
+    named = F.col("session_id").isNotNull()
+    return judged.select(
+        "session_id", F.coalesce(F.when(named, F.col("total")), F.lit(0)).cast("long").alias("total_bytes"),
+        F.coalesce(F.when(named, F.col("exclusive")), F.lit(0)).cast("long").alias("exclusive_bytes"),
+        F.when(named, F.coalesce("larger", F.when(F.col("first") != F.col("session_id"), F.col("first")))).alias("covered_by"))

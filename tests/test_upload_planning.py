@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from folderflow.operators import store
 from folderflow.operators.completion import compare_windows
 from folderflow.operators.store import resume_uploads, session_content_overlap
 
@@ -20,6 +21,21 @@ def test_copied_and_partial_sessions_are_covered(spark):
                      "e": (12, 0, "a"), "empty": (0, 0, None)}
 
 
+def test_only_shared_checksums_are_followed(spark, monkeypatch):
+    looked_up, join_holders = [], store.join_holders
+    monkeypatch.setattr(store, "join_holders", lambda content, digests: (
+        looked_up.append({r.sha256 for r in digests.collect()}), join_holders(content, digests))[1])
+    rows = [("a", "x", 10), ("a", "own", 5), ("a", "own", 7), ("b", "x", 12), ("b", "n", 3), ("c", "x", 10),
+            (None, "n", 3), (None, "lone", 4), (None, "x", 1), ("d", None, 8), ("d", "0", 0), ("e", None, 8), ("e", "x", 1),
+            ("f", "x", None), ("b", "x", 12)]
+    table = spark.createDataFrame([(*row, "uploaded") for row in rows],
+                                  "session_id string, sha256 string, size long, upload_status string")
+    found = {r[0]: tuple(r[1:]) for r in session_content_overlap(table).collect()}
+    assert found == {"a": (19, 7, None), "b": (15, 0, None), "c": (12, 0, "a"), "e": (12, 0, "a"), "d": (0, 0, None),
+                     "f": (0, 0, None), None: (0, 0, None)}
+    assert looked_up[0] == {"x", "n"}
+
+
 def test_only_files_missing_or_changed_in_the_store_are_copied(spark):
     later = T0 + dt.timedelta(hours=1)
     ledger = spark.createDataFrame(
