session_content_overlap: figures of sessions are written before they are joined

Symptom: Where most checksums are shared, one task of session_content_overlap took up to 135 MB of execution memory, against 106 MB before shared checksums were followed alone.
Evidence: Two groupings and the sorts of the join between them ran in one stage (Spark's event log, 947,000 logged files).
Fix: The figures of each session, one short row each, are written first and then joined.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 560 -> 306 s, shuffle 5.32 -> 1.21 GB, spill 0.00 -> 0.00 GB, read 5.00 -> 1.29 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 252 -> 134 MB; at 6 GB of input CPU 2043 -> 745 s, shuffle 36.07 -> 7.58 GB, spill 0.00 -> 0.00 GB, read 29.12 -> 7.82 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 268 -> 302 MB; with hot keys, at 1 GB of input CPU 575 -> 367 s, shuffle 5.27 -> 1.21 GB, spill 0.00 -> 0.00 GB, read 5.00 -> 1.85 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 252 -> 134 MB.

@@ -193,11 +193,11 @@ def session_content_overlap(uploaded: DataFrame) -> DataFrame:
     digests = content.groupBy("sha256").agg(F.max("size").alias("largest"), F.count("*").alias("holders"))
     shared = materialize(join_holders(content, digests.filter("holders > 1")))
     filled = F.col("size").isNotNull()
-    own = logged.groupBy("session_id").agg(
+    own = materialize(logged.groupBy("session_id").agg(
         F.count("size").alias("n"), F.sum("size").alias("bytes"),
         # Two independent hashes of the set name it, whatever the order of its checksums.
         F.bit_xor(F.when(filled, F.xxhash64("sha256"))).alias("h1"),
-        F.bit_xor(F.when(filled, F.xxhash64(F.lit(1), "sha256"))).alias("h2"))
+        F.bit_xor(F.when(filled, F.xxhash64(F.lit(1), "sha256"))).alias("h2")))
     others = shared.groupBy("session_id").agg(
         F.count("*").alias("n_shared"), F.sum("size").alias("shared_bytes"), F.sum("largest").alias("shared_largest"))
     exclusive = F.col("bytes") - F.coalesce("shared_bytes", F.lit(0))
